@@ -45,7 +45,7 @@ NEWS_CUT = "2025-02-01 00:00:00"
 NEWS_SOURCE = "vendor"
 NEWS_RUN_DATE = "2025-03-07"
 NEWS_BATCH = 20
-FINANCIALS_RUN_DATE = "2025-01-01"
+FINANCIALS_RUN_DATE = "2025-04-01"
 HISTORY_SYMBOL = "QVIX"
 HISTORY_START = "2025-01-10"
 HISTORY_END = "2025-02-20"
