@@ -93,7 +93,8 @@ def news_archive_rows(tickers: DataFrame, feed: DataFrame, pages: DataFrame,
     firsts = first_arrivals(news_items(responses))
     if archived_keys is not None:
         firsts = firsts.join(archived_keys.select(*ITEM_KEY), list(ITEM_KEY), "left_anti")
-    return attach_text(firsts, page_texts(pages)).select(*ITEM_COLUMNS)
+    needed = pages.join(firsts.select(F.col("link").alias("url")).distinct(), "url", "left_semi")
+    return attach_text(firsts, page_texts(needed)).select(*ITEM_COLUMNS)
 
 
 def archive_keys(feed: DataFrame, kind: str, source: str) -> DataFrame:

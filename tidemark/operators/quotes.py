@@ -86,7 +86,14 @@ def quote_snapshot(polls: DataFrame, as_of) -> tuple[DataFrame, DataFrame, DataF
     round's payloads that are not JSON objects, and the requested symbols
     that produced no row.
     """
-    round_polls = poll_round(polls, as_of)
+    return round_snapshot(poll_round(polls, as_of), as_of)
+
+
+def round_snapshot(round_polls: DataFrame, as_of) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The snapshot of one poll round already selected, stamped with ``as_of``.
+
+    Returns ``(snapshot, quarantined, missing)`` as ``quote_snapshot`` does.
+    """
     parsed = parse_payloads(round_polls)
     quarantined = parsed.where(~F.col("ok")).select("requested", "polled_at", "payload")
     rows = quote_normalize(parsed).withColumn("timestamp", new_york_stamp(as_of))

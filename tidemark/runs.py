@@ -58,7 +58,8 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
-def _article_pages(pages: DataFrame) -> DataFrame:
+def article_pages(pages: DataFrame) -> DataFrame:
+    """Fetched pages other than the rate site's."""
     return pages.where(~F.col("url").startswith(RATE_SITE))
 
 
@@ -117,7 +118,7 @@ def job_factors(spark: SparkSession, base: str) -> DataFrame:
 def job_news_archive(spark: SparkSession, base: str) -> DataFrame:
     """News items archived by one run into an empty archive."""
     result = jobs.news_archive_job(_t(spark, base, "tickers"), _t(spark, base, "news_feed"),
-                                   _article_pages(_t(spark, base, "web_pages")),
+                                   article_pages(_t(spark, base, "web_pages")),
                                    scratch_path(spark, "archive"), NEWS_SOURCE,
                                    scratch_path(spark, "ledger"))
     return result.rows
@@ -416,11 +417,11 @@ def rows_after_watermark(spark: SparkSession, base: str) -> DataFrame:
 # -- news and statements --------------------------------------------------------------------
 
 def article_text_extract(spark: SparkSession, base: str) -> DataFrame:
-    return _article_text_extract(_article_pages(_t(spark, base, "web_pages")))
+    return _article_text_extract(article_pages(_t(spark, base, "web_pages")))
 
 
 def news_normalize(spark: SparkSession, base: str) -> DataFrame:
-    return news.news_normalize(_t(spark, base, "news_feed"), _article_pages(_t(spark, base, "web_pages")))
+    return news.news_normalize(_t(spark, base, "news_feed"), article_pages(_t(spark, base, "web_pages")))
 
 
 def archive_key(spark: SparkSession, base: str) -> DataFrame:

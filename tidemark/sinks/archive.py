@@ -58,7 +58,11 @@ def json_archive(lines: DataFrame, base: str, overwrite: bool = False) -> DataFr
     fresh = lines.where(F.col("document").isNotNull() & (F.col("document") != "{}"))
     stored = read_archive(spark, base)
     if not overwrite:
-        new = fresh.join(stored.select("path"), "path", "left_anti")
+        # Only the run dates being written can hold a clashing key: read just
+        # those partitions.  The list is bounded by the days in one write.
+        days = [r[0] for r in fresh.select("run_date").distinct().collect()]
+        clashing = stored.where(F.col("run_date").isin(days)).select("path")
+        new = fresh.join(clashing, "path", "left_anti")
         new.write.mode("append").option("encoding", "UTF-8").partitionBy(*PARTITIONS).json(base)
         return read_archive(spark, base).join(new.select("path"), "path", "left_semi")
     from ..session import checkpoint_root
