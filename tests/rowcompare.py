@@ -70,3 +70,19 @@ def diff(got: list[tuple], want: list[tuple], limit: int = 5) -> str:
         return ""
     return (f"{len(got)} rows vs {len(want)} expected; {len(extra)} unexpected, {len(missing)} missing\n"
             f"unexpected: {extra[:limit]}\nmissing: {missing[:limit]}")
+
+
+def duck_rows_with_text(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+    """Like ``duck_rows`` with the plain-Python ``article_text`` registered as a SQL function."""
+    from .textref import article_text
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.create_function("article_text", lambda h: article_text(h), ["VARCHAR"], "VARCHAR",
+                        null_handling="special")
+    for f in os.listdir(folder):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, f)}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, [tuple(norm(x) for x in r) for r in cur.fetchall()]

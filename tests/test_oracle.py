@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tidemark import runs
-from tidemark.sql import reference_sql, reference_sql_all
+from tidemark.sql import reference_sql, reference_sql_all, text_sql_all
 
-from .rowcompare import diff, duck_rows, spark_rows
+from .rowcompare import diff, duck_rows, duck_rows_with_text, spark_rows
 
 NAMES = sorted(reference_sql_all())
 
@@ -21,3 +21,14 @@ def test_run_matches_sql(spark, request, folder, name):
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     problem = diff(spark_rows(df), want)
     assert not problem, problem
+
+
+@pytest.mark.parametrize("name", sorted(text_sql_all()))
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_text_run_matches_sql(spark, request, folder, name):
+    base = request.getfixturevalue(folder)
+    df = getattr(runs, name)(spark, base)
+    cols, want = duck_rows_with_text(text_sql_all()[name], base)
+    assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
+    problem = diff(spark_rows(df), want)
+    assert not problem, problem

@@ -1,7 +1,9 @@
 """DuckDB SQL that states what each ready-made run returns.
 
 One ``<query>.sql`` file per run in ``tidemark.runs``, written against the
-landed tables as views under their own names.  ``${NAME}`` placeholders are
+landed tables as views under their own names.  Files in ``with_text/`` also
+call ``article_text(html)``, the plain-Python text rule the tests register
+with DuckDB, so they are not part of the plain-SQL set.  ``${NAME}`` placeholders are
 filled with the run clock constants of ``tidemark.runs`` so that the SQL and
 the Spark run use the same parameters.  The tests compare each run with its
 SQL; queries whose result SQL cannot state (HTML text extraction, JSON
@@ -22,12 +24,17 @@ def _parameters() -> dict[str, str]:
             if k.isupper() and isinstance(v, (str, int, float))}
 
 
-def reference_sql(name: str) -> str:
+def reference_sql(name: str, folder: str = "") -> str:
     """The SQL of one query with its run parameters filled in."""
-    text = (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+    text = (_HERE / folder / f"{name}.sql").read_text(encoding="utf-8")
     return Template(text).substitute(_parameters())
 
 
 def reference_sql_all() -> dict[str, str]:
     """Every query that has SQL, by name."""
     return {p.stem: reference_sql(p.stem) for p in sorted(_HERE.glob("*.sql"))}
+
+
+def text_sql_all() -> dict[str, str]:
+    """The queries whose SQL needs the ``article_text`` function, by name."""
+    return {p.stem: reference_sql(p.stem, "with_text") for p in sorted((_HERE / "with_text").glob("*.sql"))}
