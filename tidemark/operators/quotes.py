@@ -118,8 +118,10 @@ def tagged_snapshot(messages: DataFrame, as_of) -> DataFrame:
     run time.
     """
     decoded = tagged_message_decode(
-        messages.where(F.col("received_at") <= F.lit(as_of).cast("timestamp")))
-    complete = decoded.na.drop("any", subset=list(REQUIRED_TAGS))
+        messages.where(F.col("received_at") <= F.lit(as_of).cast("timestamp")), with_tags=True)
+    numbers = {name: tag for tag, name in TAG_NAMES.items()}
+    required = F.array(*[F.lit(numbers[name]) for name in REQUIRED_TAGS])
+    complete = decoded.where(F.size(F.array_except(required, F.col("tags"))) == 0)
     stamped = complete.withColumn("timestamp", run_stamp(F.col("timestamp"), as_of))
     return latest_per_key(stamped, "Symbol", "seq", TAGGED_COLUMNS)
 

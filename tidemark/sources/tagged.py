@@ -34,8 +34,14 @@ def tag_value(pairs: F.Column, tag: str) -> F.Column:
 
 
 def tagged_message_decode(messages: DataFrame, tag_names: dict[str, str] | None = None,
-                          keep: tuple[str, ...] = ("seq",)) -> DataFrame:
-    """One row per message: kept columns, header, subject and one text column per named tag."""
+                          keep: tuple[str, ...] = ("seq",), with_tags: bool = False) -> DataFrame:
+    """One row per message: kept columns, header, subject and one text column per named tag.
+
+    ``with_tags`` adds ``tags``, the tag numbers the message carries, so a
+    completeness test is one expression over one array instead of a null
+    test per tag column (which the optimizer would inline into as many
+    copies of the decoding).
+    """
     names = tag_names or TAG_NAMES
     tokens = F.split(F.col("message"), r"\|", -1)
     with_pairs = messages.select(
@@ -44,7 +50,9 @@ def tagged_message_decode(messages: DataFrame, tag_names: dict[str, str] | None
         F.get(tokens, 1).alias("subject"),
         decode_pairs(F.col("message")).alias("__pairs"),
     )
+    tags = [F.transform(F.col("__pairs"), lambda p: p["tag"]).alias("tags")] if with_tags else []
     return with_pairs.select(
         *keep, "header", "subject",
         *[tag_value(F.col("__pairs"), tag).alias(name) for tag, name in names.items()],
+        *tags,
     )
