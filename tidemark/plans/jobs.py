@@ -108,21 +108,17 @@ def factors_job(factor_rows: DataFrame, stored_max, target: str) -> JobResult:
 
 
 def news_archive_job(tickers, feed, pages, archive: str, source: str, ledger: str) -> JobResult:
-    """Archive news items once per (run_date, ticker, id) and record processed tickers."""
-    from ..sinks.archive import read_archive
-    spark = feed.sparkSession
-    stored = read_archive(spark, archive, "news")
-    stored_keys = stored.select(
-        F.col("run_date"),
-        F.get_json_object("document", "$.ticker").alias("ticker"),
-        F.get_json_object("document", "$.id").alias("id"))
-    rows = news.news_archive_rows(tickers, feed, pages, stored_keys)
+    """Archive news items once per (run_date, ticker, id) and record processed tickers.
+
+    The archive path encodes the key, so items already stored are skipped by
+    the archive writer itself.
+    """
+    rows = news.news_archive_rows(tickers, feed, pages)
     written = json_archive(document_rows(rows, "news", source, name_col="id"), archive)
     processed = (feed.join(news.news_tickers(tickers).select("ticker").distinct(), "ticker", "left_semi")
                  .select("run_date", "ticker").distinct())
     append_sink(processed, ledger)
-    doc_schema = rows.schema
-    items = written.select(F.from_json("document", doc_schema).alias("d")).select("d.*")
+    items = written.select(F.from_json("document", rows.schema).alias("d")).select("d.*")
     return JobResult(items.select(*news.ITEM_COLUMNS), {"processed": processed})
 
 

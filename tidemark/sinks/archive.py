@@ -45,32 +45,36 @@ def document_rows(docs: DataFrame, kind: str, source: str, name: str | None = No
 
 
 def json_archive(lines: DataFrame, base: str, overwrite: bool = False) -> DataFrame:
-    """Write archive lines; return the lines that are new or replaced.
+    """Write archive lines; return the lines that were new or replaced.
 
     Without ``overwrite`` keys already stored are skipped (an anti join with
-    the stored keys) and the rest are appended.  With ``overwrite`` the
-    touched run-date partitions are rewritten: new documents replace stored
-    ones of the same key, other stored documents stay.  The merge is
-    checkpointed to the shared checkpoint folder first, so the partitions
-    being replaced are no longer read while they are written.
+    the stored keys of the run dates being written) and the rest are
+    appended.  The new lines are checkpointed to the shared checkpoint
+    folder first, so the documents are computed once, the write survives a
+    lost executor without recomputing them, and the returned rows are fixed
+    before the archive changes.  With ``overwrite`` the touched run-date
+    partitions are rewritten: new documents replace stored ones of the same
+    key, other stored documents stay.
     """
+    from ..session import checkpoint_root
     spark = lines.sparkSession
+    checkpoint_root(spark)
     fresh = lines.where(F.col("document").isNotNull() & (F.col("document") != "{}"))
     stored = read_archive(spark, base)
+    # Only the run dates being written can hold a clashing key: read just
+    # those partitions.  The list is bounded by the days in one write, and
+    # needs only the key columns of the lines, not their documents.
+    days = [r[0] for r in lines.select("run_date").distinct().collect()]
+    same_days = stored.where(F.col("run_date").isin(days))
     if not overwrite:
-        # Only the run dates being written can hold a clashing key: read just
-        # those partitions.  The list is bounded by the days in one write.
-        days = [r[0] for r in fresh.select("run_date").distinct().collect()]
-        clashing = stored.where(F.col("run_date").isin(days)).select("path")
-        new = fresh.join(clashing, "path", "left_anti")
+        new = fresh.join(same_days.select("path"), "path", "left_anti").checkpoint()
         new.write.mode("append").option("encoding", "UTF-8").partitionBy(*PARTITIONS).json(base)
-        return read_archive(spark, base).join(new.select("path"), "path", "left_semi")
-    from ..session import checkpoint_root
-    checkpoint_root(spark)
+        return new
+    fresh = fresh.checkpoint()
     touched = fresh.select(*PARTITIONS).distinct()
-    kept = (stored.join(touched, list(PARTITIONS), "left_semi")
+    kept = (same_days.join(touched, list(PARTITIONS), "left_semi")
             .join(fresh.select("path"), "path", "left_anti"))
     merged = fresh.select(*kept.columns).unionByName(kept).checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("encoding", "UTF-8").partitionBy(*PARTITIONS).json(base))
-    return read_archive(spark, base).join(fresh.select("path"), "path", "left_semi")
+    return fresh
