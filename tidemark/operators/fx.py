@@ -47,3 +47,37 @@ def fx_snapshot(bars: DataFrame, day, as_of) -> DataFrame:
     rows = fx_identity_row(fx_last_rate(bars, day))
     return rows.select("base_cur", "target_cur", "last_updated", "rate",
                        new_york_stamp(as_of).alias("server_time"))
+
+
+def fx_bar_normalize(bars: DataFrame, tickers: DataFrame, start, end) -> DataFrame:
+    """Daily bars of the listed tickers dated in ``[start, end)``, with base and target currency.
+
+    ``start`` and ``end`` are dates or date columns (such as a one-row mark
+    joined in).  A daily bar's date is the UTC date of ``bar_time`` + 12 hours.
+    """
+    date = F.to_date(F.col("bar_time") + F.expr("INTERVAL 12 HOURS"))
+    daily = (bars.where(F.col("interval") == "1d")
+             .join(tickers.select("ticker").distinct(), "ticker", "left_semi")
+             .withColumn("Date", date))
+    start_c = start if isinstance(start, F.Column) else F.lit(start).cast("date")
+    end_c = end if isinstance(end, F.Column) else F.lit(end).cast("date")
+    return daily.where((F.col("Date") >= start_c) & (F.col("Date") < end_c)).select(
+        "Date", F.lit(BASE).alias("base_cur"), fx_currency(F.col("ticker")).alias("target_cur"),
+        F.col("open").alias("Open"), F.col("high").alias("High"), F.col("low").alias("Low"),
+        F.col("close").alias("Close"), F.col("adj_close").alias("AdjClose"), F.col("volume").alias("Volume"))
+
+
+def fx_history(bars: DataFrame, tickers: DataFrame, stored: DataFrame, as_of, first_date) -> DataFrame:
+    """Daily FX rows a history load appends.
+
+    The range starts the day after the stored table's newest date (one mark
+    for the whole table), else at ``first_date``, and ends before the FX
+    business date of ``as_of``.  The mark is a one-row aggregate broadcast
+    to the bars; rows carry the New York run stamp.
+    """
+    from ..functions import fx_business_date
+    mark = stored.agg(F.max("Date").alias("__mark")).select(
+        F.coalesce(F.date_add(F.col("__mark"), 1), F.lit(first_date).cast("date")).alias("__start"))
+    end = fx_business_date(F.lit(as_of).cast("timestamp"))
+    picked = fx_bar_normalize(bars.crossJoin(F.broadcast(mark)), tickers, F.col("__start"), end)
+    return picked.withColumn("server_time", new_york_stamp(as_of))

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .. import functions as fn
 from ..functions import new_york_stamp
 from ..operators import bars, fx, news, options, quotes, rates, universe
 from ..sinks import append_sink, json_archive, read_snapshot, snapshot_replace
@@ -130,4 +131,65 @@ def financials_archive_job(cells: DataFrame, run_date, archive: str, source: str
     return JobResult(items)
 
 
-__all__ = ["JobResult", "new_york_stamp"]
+def fx_history_job(fx_bars: DataFrame, tickers: DataFrame, stored_path: str, as_of, first_date) -> JobResult:
+    """Append daily FX bars dated after the stored history's newest date to ``stored_path``."""
+    from ..sinks.files import read_or_empty
+    spark = fx_bars.sparkSession
+    stored = read_or_empty(spark, stored_path, "Date DATE")
+    rows = fx.fx_history(fx_bars, tickers, stored, as_of, first_date).checkpoint()
+    append_sink(rows, stored_path)
+    return JobResult(rows)
+
+
+def news_fundamentals_job(tickers: DataFrame, feed: DataFrame, pages: DataFrame, cells: DataFrame,
+                          polls: DataFrame, run_date, archive: str, source: str, ledger: str,
+                          batch_size: int = 20, start: int | None = None,
+                          quarter_start: bool | None = None) -> JobResult:
+    """One hourly news run over the next batch of news tickers not yet done today.
+
+    The batch is the next ``batch_size`` cleaned news lines, from ``start``
+    (default: the first line not done), whose ticker the ledger does not list
+    for ``run_date``.  Their news items of the run date are archived; on the
+    first day of a quarter (or when forced) their statements and key
+    statistics are archived too.  The ledger records the batch, and the
+    result is the run's response: run date, status, processed tickers,
+    quarter flag, next index and total.
+    """
+    from ..sinks.files import read_or_empty
+    spark = feed.sparkSession
+    day = F.lit(run_date).cast("date")
+    done = read_or_empty(spark, ledger, "run_date DATE, ticker STRING").where(F.col("run_date") == day)
+    lines = news.news_lines(tickers)
+    pending = lines.join(done.select("ticker").distinct(), "ticker", "left_anti")
+    if start is not None:
+        pending = pending.where(F.col("position") >= start)
+    batch = pending.orderBy("position").limit(batch_size).checkpoint()
+    names = batch.select("ticker").distinct()
+    responses = feed.where(F.col("run_date") == day).join(names, "ticker", "left_semi")
+    rows = news.news_archive_rows(None, responses, pages, ticker_filter=False)
+    json_archive(document_rows(rows, "news", source, name_col="id"), archive)
+    quarterly = quarter_start
+    if quarterly is None:
+        quarterly = spark.range(1).select(fn.calendar_flags(day.cast("timestamp"))["quarter_start"]).first()[0]
+    if quarterly:
+        fin = news.financials_documents(cells.join(names, "ticker", "left_semi"), run_date)
+        json_archive(document_rows(fin, "financials", source, name="financials.json"), archive)
+        stats = news.key_statistics(polls, run_date).join(names, "ticker", "left_semi")
+        stat_docs = stats.withColumnRenamed("date", "run_date")
+        json_archive(document_rows(stat_docs, "statistics", source, name="statistics.json"), archive)
+    append_sink(batch.select(day.alias("run_date"), "ticker"), ledger)
+    total = lines.agg(F.count(F.lit(1)).alias("total_tickers"))
+    summary = batch.agg(
+        F.sort_array(F.collect_list(F.struct("position", "ticker"))).alias("__done"),
+        F.max("position").alias("__last"))
+    response = summary.crossJoin(total).select(
+        day.alias("run_date"),
+        F.when(F.size("__done") > 0, F.lit("success")).otherwise(F.lit("no_tickers_processed")).alias("status"),
+        F.transform("__done", lambda x: x["ticker"]).alias("processed_tickers"),
+        F.lit(bool(quarterly)).alias("quarter_start"),
+        F.when(F.col("__last") + 1 < F.col("total_tickers"), F.col("__last") + 1).alias("next_index"),
+        "total_tickers")
+    return JobResult(response, {"batch": batch})
+
+
+__all__ = ["JobResult", "fx_history_job", "news_fundamentals_job", "new_york_stamp"]

@@ -52,6 +52,11 @@ HISTORY_END = "2025-02-20"
 PRICE_START = "2025-01-15"
 PRICE_END = "2025-02-28"
 GLOBAL_LIST = "global"
+FX_START = "2025-01-15"
+FX_END = "2025-03-01"
+FX_STORED_BEFORE = "2025-02-01"
+FX_FIRST_DATE = "2010-01-01"
+SCAN_DESK = "etf"
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -466,3 +471,40 @@ def json_archive(spark: SparkSession, base: str) -> DataFrame:
     write_archive(lines, archive)
     return sink.read_archive(spark, archive).select("path", "document")
 
+
+
+def fx_bar_normalize(spark: SparkSession, base: str) -> DataFrame:
+    """Daily FX bars of every landed currency from FX_START up to (not including) FX_END."""
+    bars = _t(spark, base, "fx_bars")
+    return fx.fx_bar_normalize(bars, bars.select("ticker"), FX_START, FX_END)
+
+
+def job_fx_history(spark: SparkSession, base: str) -> DataFrame:
+    """Daily FX history appended after a stored history that ends before FX_STORED_BEFORE."""
+    bars = _t(spark, base, "fx_bars")
+    tickers = bars.select("ticker")
+    target = scratch_path(spark, "fx-history")
+    stored = fx.fx_bar_normalize(bars, tickers, FX_FIRST_DATE, FX_STORED_BEFORE)
+    stored.withColumn("server_time", fn.new_york_stamp(FX_STORED_BEFORE)).write.parquet(target)
+    return jobs.fx_history_job(bars, tickers, target, FX_AS_OF, FX_FIRST_DATE).rows
+
+
+def sql_table_scan(spark: SparkSession, base: str) -> DataFrame:
+    """One desk's live positions read through parameterized SQL."""
+    import datetime as dt
+    from .sources import sql_table_scan as scan
+    query = ("SELECT seq, Symbol, PnC, strike, Expiration FROM option_positions "
+             "WHERE source = :desk AND Expiration >= :today ORDER BY seq")
+    return scan(spark, query, {"desk": SCAN_DESK, "today": dt.date.fromisoformat(OPTION_TODAY)},
+                {"option_positions": _t(spark, base, "option_positions")})
+
+
+def job_news_fundamentals(spark: SparkSession, base: str) -> DataFrame:
+    """Two consecutive hourly runs of the news and fundamentals job on a forced quarter start."""
+    archive, ledger = scratch_path(spark, "archive"), scratch_path(spark, "ledger")
+    args = (_t(spark, base, "tickers"), _t(spark, base, "news_feed"),
+            article_pages(_t(spark, base, "web_pages")), _t(spark, base, "statement_cells"),
+            _t(spark, base, "quote_polls"), NEWS_RUN_DATE, archive, NEWS_SOURCE, ledger)
+    first = jobs.news_fundamentals_job(*args, batch_size=NEWS_BATCH, quarter_start=True).rows.checkpoint()
+    second = jobs.news_fundamentals_job(*args, batch_size=NEWS_BATCH, quarter_start=True).rows
+    return first.unionByName(second)

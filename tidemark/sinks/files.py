@@ -57,3 +57,13 @@ def read_keyed_json(spark: SparkSession, path: str, key: str = "Symbol") -> Data
     """Read a keyed JSON-lines export back as ``(key, json)``."""
     lines = spark.read.text(path)
     return lines.select(F.get_json_object("value", f"$.{key}").alias(key), F.col("value").alias("json"))
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """A table that may not exist yet: its rows, or no rows of ``schema``."""
+    try:
+        return spark.read.format(fmt).load(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)

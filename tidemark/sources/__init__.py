@@ -3,10 +3,11 @@
 from .html import article_text_extract, html_table_extract, html_text, unescape_html
 from .lists import feed_union, lookup_scan, symbol_list_scan
 from .payloads import QUOTE_FIELDS, vendor_feed_scan
+from .sql import jdbc_table_scan, sql_table_scan
 from .tagged import TAG_NAMES, tagged_message_decode
 
 __all__ = [
     "QUOTE_FIELDS", "TAG_NAMES", "article_text_extract", "feed_union", "html_table_extract",
-    "html_text", "lookup_scan", "symbol_list_scan", "tagged_message_decode", "unescape_html",
+    "html_text", "jdbc_table_scan", "lookup_scan", "sql_table_scan", "symbol_list_scan", "tagged_message_decode", "unescape_html",
     "vendor_feed_scan",
 ]
