@@ -42,15 +42,13 @@ def intraday_bars_rows(tickers: DataFrame, zones: DataFrame, feed: DataFrame, li
 def intraday_bars_job(tickers, zones, feed, list_name: str, cut, as_of, target: str) -> JobResult:
     """Append each regional symbol's bars past its high-water mark to ``target``.
 
-    Rows land in ``target/load=<as_of>`` so a rerun of the same load replaces
-    its own folder instead of appending twice.
+    The new rows are checkpointed first, so the append writes exactly the
+    rows returned and a lost executor does not recompute the load.
     """
     rows, rejected = intraday_bars_rows(tickers, zones, feed, list_name, cut, as_of)
-    load = str(as_of).replace(" ", "T").replace(":", "")
-    path = f"{target.rstrip('/')}/load={load}"
-    rows.write.mode("overwrite").parquet(path)
-    spark = feed.sparkSession
-    return JobResult(spark.read.parquet(path), {"rejected": rejected})
+    new = rows.checkpoint()
+    append_sink(new, target)
+    return JobResult(new, {"rejected": rejected})
 
 
 def quote_snapshot_job(polls: DataFrame, as_of, target: str) -> JobResult:
@@ -93,19 +91,18 @@ def fx_snapshot_job(fx_bars: DataFrame, day, as_of, target: str) -> JobResult:
 def us_rates_job(pages: DataFrame, prefix: str, stored_max, target: str) -> JobResult:
     """Append rate dates after ``stored_max`` to the wide rates table."""
     wide, rejected = rates.us_rates(pages, prefix, stored_max)
-    out = wide.select("Date", *rates.RATE_SERIES)
-    batch = f"{target.rstrip('/')}/after={stored_max or 'none'}"
-    out.write.mode("overwrite").parquet(batch)
-    return JobResult(pages.sparkSession.read.parquet(batch), {"rejected": rejected})
+    new = wide.select("Date", *rates.RATE_SERIES).checkpoint()
+    append_sink(new, target)
+    return JobResult(new, {"rejected": rejected})
 
 
 def factors_job(factor_rows: DataFrame, stored_max, target: str) -> JobResult:
     """Append monthly factor rows dated after ``stored_max``."""
     rows = rates.rows_after_mark(factor_rows, "date_ff_factors", stored_max).select(
         F.col("date_ff_factors").alias("Date"), "mkt_rf", "smb", "hml", "rf")
-    batch = f"{target.rstrip('/')}/after={stored_max or 'none'}"
-    rows.write.mode("overwrite").parquet(batch)
-    return JobResult(factor_rows.sparkSession.read.parquet(batch))
+    new = rows.checkpoint()
+    append_sink(new, target)
+    return JobResult(new)
 
 
 def news_archive_job(tickers, feed, pages, archive: str, source: str, ledger: str) -> JobResult:

@@ -34,8 +34,11 @@ def append_sink(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def csv_export(df: DataFrame, path: str, partition_by: str | None = "Symbol") -> None:
-    """CSV files with a header row, one folder per value of ``partition_by``."""
-    writer = (df.write.mode("overwrite").option("header", True)
+    """CSV files with a header row, one folder per value of ``partition_by``.
+
+    The export folder must not exist yet.
+    """
+    writer = (df.write.mode("errorifexists").option("header", True)
               .option("timestampFormat", TIME_FORMAT).option("timestampNTZFormat", TIME_FORMAT))
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -49,8 +52,8 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
 
 
 def keyed_json_export(keyed: DataFrame, path: str) -> None:
-    """One JSON line per key, the ``json`` column written as is."""
-    keyed.select("json").write.mode("overwrite").text(path)
+    """One JSON line per key, the ``json`` column written as is, into a new folder."""
+    keyed.select("json").write.mode("errorifexists").text(path)
 
 
 def read_keyed_json(spark: SparkSession, path: str, key: str = "Symbol") -> DataFrame:

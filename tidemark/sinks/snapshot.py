@@ -75,6 +75,10 @@ def snapshot_replace(new: DataFrame, path: str, keep: str = "symbol", version: i
         rows = kept.unionByName(new.select(*old.columns))
     elif keep not in ("symbol", "all"):
         raise ValueError(f"keep must be 'symbol' or 'all', not {keep!r}")
-    target = version if version is not None else (versions[-1] + 1 if versions else 1)
-    rows.write.mode("overwrite").parquet(version_path(path, target))
+    if version is not None:
+        # A replayed stream batch rewrites the version it wrote itself.
+        rows.write.mode("overwrite").parquet(version_path(path, version))
+        return version
+    target = versions[-1] + 1 if versions else 1
+    rows.write.mode("errorifexists").parquet(version_path(path, target))
     return target
