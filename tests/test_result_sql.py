@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from tidemark import runs
-from tidemark.sql import reference_sql, reference_sql_all, text_sql_all
+from tidemark.sql import result_sql, result_sql_all, text_sql_all
 
 from .rowcompare import diff, duck_rows, duck_rows_with_text, spark_rows
 
-NAMES = sorted(reference_sql_all())
+NAMES = sorted(result_sql_all())
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -17,7 +17,7 @@ NAMES = sorted(reference_sql_all())
 def test_run_matches_sql(spark, request, folder, name):
     base = request.getfixturevalue(folder)
     df = getattr(runs, name)(spark, base)
-    cols, want = duck_rows(reference_sql(name), base)
+    cols, want = duck_rows(result_sql(name), base)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     problem = diff(spark_rows(df), want)
     assert not problem, problem

@@ -24,17 +24,17 @@ def _parameters() -> dict[str, str]:
             if k.isupper() and isinstance(v, (str, int, float))}
 
 
-def reference_sql(name: str, folder: str = "") -> str:
+def result_sql(name: str, folder: str = "") -> str:
     """The SQL of one query with its run parameters filled in."""
     text = (_HERE / folder / f"{name}.sql").read_text(encoding="utf-8")
     return Template(text).substitute(_parameters())
 
 
-def reference_sql_all() -> dict[str, str]:
+def result_sql_all() -> dict[str, str]:
     """Every query that has SQL, by name."""
-    return {p.stem: reference_sql(p.stem) for p in sorted(_HERE.glob("*.sql"))}
+    return {p.stem: result_sql(p.stem) for p in sorted(_HERE.glob("*.sql"))}
 
 
 def text_sql_all() -> dict[str, str]:
     """The queries whose SQL needs the ``article_text`` function, by name."""
-    return {p.stem: reference_sql(p.stem, "with_text") for p in sorted((_HERE / "with_text").glob("*.sql"))}
+    return {p.stem: result_sql(p.stem, "with_text") for p in sorted((_HERE / "with_text").glob("*.sql"))}

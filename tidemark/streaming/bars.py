@@ -5,10 +5,10 @@ is later than every bar of the same symbol landed before it, that is later
 than the symbol's high-water mark at the time it arrives; the first arrival
 of a new bar wins and later or corrected copies are dropped.
 
-State is the per-symbol mark.  Each micro-batch writes its bars and the
-marks it reached to its own folders; the marks of all earlier batches are
-one small aggregate (one row per symbol per batch), so no bar table is
-rescanned.  Inside a batch, landings are first reduced to one row per
+State is the per-symbol mark.  Each micro-batch writes its bars, and the
+full mark table it reached (one row per symbol), to its own folders; the
+next batch reads only the last committed mark table, so neither the bars
+nor the history of batches is rescanned.  Inside a batch, landings are first reduced to one row per
 (symbol, landing) before the per-symbol running maximum, so a symbol that
 holds a large share of the rows still costs one row per landing there.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import bars, universe
-from .common import batch_path, batches_before, landed_stream
+from .common import batch_path, landed_stream, state_before
 
 MARK_SCHEMA = "symbol STRING, mark TIMESTAMP"
 
@@ -52,7 +52,7 @@ def incremental_bars_stream(spark: SparkSession, landing: str, tickers: DataFram
                             available_now: bool = True) -> StreamingQuery:
     """Start the stream that appends each regional symbol's new bars to ``target/bars``.
 
-    ``target/marks`` keeps the marks reached by each batch.  Symbols outside
+    ``target/marks`` keeps the mark table reached by each batch.  Symbols outside
     the regional universe, or without an exchange or zone, are not stored.
     """
     zoned, _ = universe.regional_symbols(tickers, zones, list_name)
@@ -62,12 +62,12 @@ def incremental_bars_stream(spark: SparkSession, landing: str, tickers: DataFram
     def load(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.where(F.col("interval") == "30m")
                 .join(zoned.select("symbol"), "symbol", "left_semi"))
-        marks = (batches_before(spark, marks_path, MARK_SCHEMA, batch_id)
-                 .groupBy("symbol").agg(F.max("mark").alias("mark")))
+        marks = state_before(spark, marks_path, MARK_SCHEMA, batch_id)
         out = bars.bar_normalize(new_bars_in_batch(rows, marks), zoned).select(*bars.BARS_COLUMNS)
         out.write.mode("overwrite").parquet(batch_path(bars_path, batch_id))
-        written = spark.read.parquet(batch_path(bars_path, batch_id))
-        (written.groupBy(F.col("Symbol").alias("symbol")).agg(F.max("UTCDatetime").alias("mark"))
+        reached = spark.read.parquet(batch_path(bars_path, batch_id)).select(
+            F.col("Symbol").alias("symbol"), F.col("UTCDatetime").alias("mark"))
+        (marks.unionByName(reached).groupBy("symbol").agg(F.max("mark").alias("mark"))
          .write.mode("overwrite").parquet(batch_path(marks_path, batch_id)))
 
     stream = landed_stream(spark, "bar_feed", landing, max_files_per_trigger)

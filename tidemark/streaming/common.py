@@ -34,8 +34,8 @@ def _top_level_fields(schema: str) -> list[str]:
 
 def landed_stream(spark: SparkSession, feed: str, landing: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over the Parquet files landed for one feed."""
-    reader = spark.readStream.schema(LANDED_SCHEMAS[feed])
+    """A file stream over the Parquet files landed for one feed, in folders of any depth."""
+    reader = spark.readStream.schema(LANDED_SCHEMAS[feed]).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     columns = [f.split(" ", 1)[0] for f in _top_level_fields(LANDED_SCHEMAS[feed])]
@@ -53,20 +53,37 @@ def run_available_now(query: StreamingQuery, timeout_s: float | None = None) ->
         raise RuntimeError(f"stream {query.name or query.id} failed: {error}")
 
 
-def batches_before(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
-    """Rows a stream wrote under ``path/batch=N`` for every ``N < batch_id``.
+def latest_committed_batch(spark: SparkSession, path: str, before: int) -> int | None:
+    """The highest batch id below ``before`` whose folder under ``path`` was committed.
 
-    Earlier attempts of the current batch (a replay) and anything later are
-    excluded; a folder never written reads as empty.
+    Only folder names are listed (one entry per batch); a folder counts
+    once its ``_SUCCESS`` marker exists, so a crashed attempt is never read.
     """
-    full = f"{schema}, batch BIGINT"
-    try:
-        rows = spark.read.schema(full).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], full)
-    return rows.where(F.col("batch") < batch_id)
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch="):
+            batch = int(name[len("batch="):])
+            if batch < before and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(batch)
+    return max(found) if found else None
+
+
+def state_before(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """The state a stream committed in its last batch before ``batch_id`` (no rows if none).
+
+    Each batch writes the whole state it reached into its own folder, so
+    only one folder is read however long the stream has run.
+    """
+    last = latest_committed_batch(spark, path, batch_id)
+    if last is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batch_path(path, last))
 
 
 def batch_path(path: str, batch_id: int) -> str:

@@ -1,9 +1,10 @@
 """The equity quote snapshot as a stream of poll rounds.
 
 A round is the UTC hour of ``polled_at``.  Each micro-batch adds its polls
-to a buffer partitioned by round, then rebuilds the snapshot from every
-poll of the newest round seen so far, so a round split across micro-batches
-is still read whole.  The snapshot is a new table version per batch
+to a buffer partitioned by batch and round, records the newest round seen
+so far (one row, carried from batch to batch), then rebuilds the snapshot
+from every buffered poll of that round, so a round split across
+micro-batches is still read whole.  Only that round's folders are read.  The snapshot is a new table version per batch
 (pinned to the batch id, so a replay rewrites its own version); symbols
 absent from the newest round disappear with the old version.
 """
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import quotes
 from ..sinks import read_snapshot, snapshot_replace
-from .common import LANDED_SCHEMAS, batch_path, batches_before, landed_stream
+from .common import LANDED_SCHEMAS, batch_path, landed_stream, state_before
 
 ROUND_SCHEMA = "round STRING"
 ROUND_FORMAT = "yyyyMMddHH"
@@ -35,14 +36,15 @@ def quote_snapshot_stream(spark: SparkSession, landing: str, target: str, checkp
     def replace(batch: DataFrame, batch_id: int) -> None:
         polls = batch.withColumn("round", F.date_format("polled_at", ROUND_FORMAT))
         polls.write.mode("overwrite").partitionBy("round").parquet(batch_path(buffer_path, batch_id))
-        (polls.agg(F.max("round").alias("round")).where(F.col("round").isNotNull())
-         .write.mode("overwrite").parquet(batch_path(rounds_path, batch_id)))
-        newest = (batches_before(spark, rounds_path, ROUND_SCHEMA, batch_id + 1)
-                  .agg(F.max("round")).first()[0])
+        seen = state_before(spark, rounds_path, ROUND_SCHEMA, batch_id)
+        newest_row = (seen.unionByName(polls.select("round")).agg(F.max("round").alias("round")))
+        newest_row.write.mode("overwrite").parquet(batch_path(rounds_path, batch_id))
+        newest = spark.read.parquet(batch_path(rounds_path, batch_id)).first()[0]
         if newest is None:
             return
-        round_polls = (spark.read.schema(BUFFER_SCHEMA).parquet(buffer_path)
-                       .where((F.col("round") == newest) & (F.col("batch") <= batch_id))
+        round_glob = f"{buffer_path}/batch=*/round={newest}"
+        round_polls = (spark.read.schema(BUFFER_SCHEMA).option("basePath", buffer_path).parquet(round_glob)
+                       .where(F.col("batch") <= batch_id)
                        .select("requested", "polled_at", "payload"))
         as_of = dt.datetime.strptime(newest, "%Y%m%d%H") + dt.timedelta(hours=1)
         snapshot, _, _ = quotes.round_snapshot(round_polls, as_of.strftime("%Y-%m-%d %H:%M:%S"))
