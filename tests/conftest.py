@@ -26,7 +26,7 @@ def spark():
     work = tempfile.mkdtemp(prefix="tidemark-test-")
     session = (SparkSession.builder.master("local[8]").appName("tidemark-tests")
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.session.timeZone", os.environ.get("TEST_SESSION_TIME_ZONE", "UTC"))
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.checkpoint.dir", os.path.join(work, "checkpoints"))

@@ -1,7 +1,10 @@
 """Instants, exchange-local wall-clock times and run gates.
 
-Instants are ``TIMESTAMP`` values read in a UTC session; wall-clock times are
-``TIMESTAMP_NTZ`` values that belong with a zone column.
+Instants are ``TIMESTAMP`` values; wall-clock times are ``TIMESTAMP_NTZ``
+values that belong with a zone column.  Every function here gives the same
+answer whatever the session time zone: run times given as text or naive
+``datetime`` are read as UTC, and wall-clock times are taken with
+``convert_timezone`` from the instant itself.
 """
 
 from __future__ import annotations
@@ -15,31 +18,57 @@ NEW_YORK = "America/New_York"
 STAMP_FORMAT = "yyyy/MM/dd-HH:mm:ss"
 
 
-def _as_column(value) -> Column:
+def instant(value) -> Column:
+    """An instant from a column, a UTC ``datetime`` or text such as '2025-03-07 21:00:00'.
+
+    Text or a naive ``datetime`` without an offset is read as UTC.
+    """
     if isinstance(value, Column):
         return value
-    if isinstance(value, str):
-        return F.lit(value).cast("timestamp")
     if isinstance(value, dt.datetime):
-        return F.lit(value).cast("timestamp")
-    raise TypeError(f"not an instant: {value!r}")
+        aware = value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+        value = aware.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f") + "Z"
+    elif isinstance(value, dt.date):
+        value = value.isoformat() + " 00:00:00Z"
+    elif isinstance(value, str):
+        text = value.strip()
+        has_offset = text.endswith("Z") or (len(text) > 19 and text[19:].lstrip(".0123456789")[:1] in ("+", "-"))
+        value = text if has_offset else (text + (" 00:00:00" if len(text) == 10 else "") + "Z")
+    else:
+        raise TypeError(f"not an instant: {value!r}")
+    return F.lit(value).cast("timestamp")
+
+
+def wall_clock(instant_col: Column, zone: Column | str) -> Column:
+    """Wall-clock time (``TIMESTAMP_NTZ``) of an instant in an IANA zone."""
+    zone_c = F.lit(zone) if isinstance(zone, str) else zone
+    return F.convert_timezone(None, zone_c, instant_col)
+
 
+def utc_date(instant_col: Column) -> Column:
+    """The UTC calendar date of an instant."""
+    return F.to_date(wall_clock(instant_col, "UTC"))
 
-def utc_to_local(instant: Column, zone: Column | str) -> Column:
+
+def utc_to_local(instant_col: Column, zone: Column | str) -> Column:
     """Wall-clock time of an instant in a per-row IANA zone (microseconds kept)."""
-    zone_c = F.lit(zone) if isinstance(zone, str) else zone
-    return F.convert_timezone(F.lit("UTC"), zone_c, instant)
+    return wall_clock(instant_col, zone)
 
 
 def local_to_utc(local: Column, zone: Column | str) -> Column:
     """The instant of a wall-clock time read in a per-row IANA zone."""
     zone_c = F.lit(zone) if isinstance(zone, str) else zone
-    return F.convert_timezone(zone_c, F.lit("UTC"), local).cast("timestamp")
+    return F.convert_timezone(zone_c, F.current_timezone(), local).cast("timestamp")
 
 
-def new_york_stamp(instant) -> Column:
+def new_york_stamp(value) -> Column:
     """New York wall time of an instant as ``yyyy/MM/dd-HH:mm:ss`` (fraction dropped)."""
-    return F.date_format(F.from_utc_timestamp(_as_column(instant), NEW_YORK), STAMP_FORMAT)
+    return F.date_format(wall_clock(instant(value), NEW_YORK), STAMP_FORMAT)
+
+
+def new_york_date(value) -> Column:
+    """The New York calendar date of an instant."""
+    return F.to_date(wall_clock(instant(value), NEW_YORK))
 
 
 def run_stamp(feed_time: Column, as_of) -> Column:
@@ -47,25 +76,25 @@ def run_stamp(feed_time: Column, as_of) -> Column:
     return F.concat(feed_time, F.lit("-"), new_york_stamp(as_of))
 
 
-def fx_business_date(instant: Column) -> Column:
+def fx_business_date(instant_col: Column) -> Column:
     """FX business date: the New York date, one day earlier before 17:00 New York time."""
-    ny = F.from_utc_timestamp(instant, NEW_YORK)
+    ny = wall_clock(instant(instant_col), NEW_YORK)
     day = F.to_date(ny)
     return F.when(F.hour(ny) < 17, F.date_sub(day, 1)).otherwise(day)
 
 
-def calendar_flags(instant: Column) -> dict[str, Column]:
+def calendar_flags(instant_col: Column) -> dict[str, Column]:
     """Run-gate flags of an instant.
 
     ``in_session``: 09:30 <= New York time < 16:00; ``weekday``: the New York
     date is Monday to Friday; ``quarter_start``: the UTC date is the first day
     of January, April, July or October.
     """
-    ny = F.from_utc_timestamp(instant, NEW_YORK)
+    ny = wall_clock(instant(instant_col), NEW_YORK)
     minutes = F.hour(ny) * 60 + F.minute(ny)
-    utc_day = F.to_date(instant)
+    day = utc_date(instant(instant_col))
     return {
         "in_session": (minutes >= 9 * 60 + 30) & (minutes < 16 * 60),
         "weekday": F.weekday(F.to_date(ny)) < 5,
-        "quarter_start": utc_day == F.trunc(utc_day, "quarter"),
+        "quarter_start": day == F.trunc(day, "quarter"),
     }

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import price_2dp, utc_to_local
+from ..functions import instant, price_2dp, utc_date, utc_to_local
 
 BARS_COLUMNS = ("Datetime", "Symbol", "Exchange", "Close", "Open", "High", "Low", "Volume",
                 "AdjClose", "UTCDatetime", "timezone")
@@ -23,7 +23,7 @@ FIRST_DATE = dt.date(2010, 1, 1)
 
 
 def _ts(value):
-    return F.lit(value).cast("timestamp") if not isinstance(value, F.Column) else value
+    return instant(value)
 
 
 def stored_bars(feed: DataFrame, cut, interval: str = "30m") -> DataFrame:
@@ -125,7 +125,7 @@ def daily_prices(feed: DataFrame) -> DataFrame:
     """
     daily = latest_landing(feed.where(F.col("interval") == "1d"))
     return daily.select(
-        F.to_date(F.col("bar_time") + F.expr("INTERVAL 12 HOURS")).alias("Date"),
+        utc_date(F.col("bar_time") + F.expr("INTERVAL 12 HOURS")).alias("Date"),
         F.col("symbol").alias("Symbol"),
         F.col("adj_close").alias("AdjClose"),
         F.col("close").alias("Close"), F.col("open").alias("Open"),
@@ -154,7 +154,7 @@ def eod_price_range(daily: DataFrame, symbol: str, start, end) -> DataFrame:
 def resume_point(universe: DataFrame, stored_daily: DataFrame, first=FIRST_DATE) -> DataFrame:
     """Per universe symbol the day after its newest stored daily bar, else ``first``."""
     marks = symbol_marks(stored_daily)
-    day_after = F.date_add(F.to_date(F.col("max_time") + F.expr("INTERVAL 12 HOURS")), 1)
+    day_after = F.date_add(utc_date(F.col("max_time") + F.expr("INTERVAL 12 HOURS")), 1)
     return (universe.select("symbol").distinct().join(marks, "symbol", "left")
             .select("symbol", F.coalesce(day_after, F.lit(first)).alias("resume")))
 

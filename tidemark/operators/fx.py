@@ -6,10 +6,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import fx_currency, new_york_stamp
+from ..functions import fx_currency, instant, new_york_stamp, utc_date
 
 BASE = "USD"
 
@@ -25,7 +27,9 @@ def fx_last_rate(bars: DataFrame, day) -> DataFrame:
     one-row aggregate that is broadcast to the per-ticker rows.  A ticker
     whose closes are all missing keeps a null rate.
     """
-    rows = bars.where((F.col("interval") == "5m") & (F.to_date("bar_time") == F.lit(day).cast("date")))
+    first = dt.date.fromisoformat(str(day))
+    rows = bars.where((F.col("interval") == "5m") & (F.col("bar_time") >= instant(first))
+                      & (F.col("bar_time") < instant(first + dt.timedelta(days=1))))
     per_ticker = rows.groupBy("ticker").agg(
         F.max_by("close", F.when(_valid_close(), F.col("bar_time"))).alias("rate"))
     last = rows.agg(F.max("bar_time").alias("last_updated"))
@@ -55,7 +59,7 @@ def fx_bar_normalize(bars: DataFrame, tickers: DataFrame, start, end) -> DataFra
     ``start`` and ``end`` are dates or date columns (such as a one-row mark
     joined in).  A daily bar's date is the UTC date of ``bar_time`` + 12 hours.
     """
-    date = F.to_date(F.col("bar_time") + F.expr("INTERVAL 12 HOURS"))
+    date = utc_date(F.col("bar_time") + F.expr("INTERVAL 12 HOURS"))
     daily = (bars.where(F.col("interval") == "1d")
              .join(tickers.select("ticker").distinct(), "ticker", "left_semi")
              .withColumn("Date", date))
@@ -78,6 +82,6 @@ def fx_history(bars: DataFrame, tickers: DataFrame, stored: DataFrame, as_of, fi
     from ..functions import fx_business_date
     mark = stored.agg(F.max("Date").alias("__mark")).select(
         F.coalesce(F.date_add(F.col("__mark"), 1), F.lit(first_date).cast("date")).alias("__start"))
-    end = fx_business_date(F.lit(as_of).cast("timestamp"))
+    end = fx_business_date(instant(as_of))
     picked = fx_bar_normalize(bars.crossJoin(F.broadcast(mark)), tickers, F.col("__start"), end)
     return picked.withColumn("server_time", new_york_stamp(as_of))

@@ -8,10 +8,12 @@ items by link.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import archive_key, ticker_clean
+from ..functions import archive_key, instant, ticker_clean
 from ..sources.html import article_text
 from .ordering import zero_based_positions
 
@@ -220,7 +222,7 @@ def key_statistics(polls: DataFrame, run_date) -> DataFrame:
     Ten valuation fields are picked and relabelled; an absent field is null.
     """
     from ..sources.payloads import VALUATION_FIELDS, parse_payloads
-    end = F.date_add(F.lit(run_date).cast("date"), 1).cast("timestamp")
+    end = instant(dt.date.fromisoformat(str(run_date)) + dt.timedelta(days=1))
     parsed = parse_payloads(polls.where(F.col("polled_at") < end), number_fields=VALUATION_FIELDS)
     valid = parsed.where(F.col("ok") & F.col("symbol").isNotNull())
     latest = valid.groupBy("symbol").agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import new_york_stamp, run_stamp
+from ..functions import instant, new_york_stamp, run_stamp
 from ..sources import TAG_NAMES, tagged_message_decode
 from ..sources.payloads import parse_payloads
 
@@ -20,7 +20,7 @@ REQUIRED_TAGS = ("Symbol", "bid", "ask", "last", "bidvol", "volume", "askvol", "
 
 def poll_round(polls: DataFrame, as_of) -> DataFrame:
     """Polls of the round ending at ``as_of``: ``polled_at`` in ``(as_of - 1 hour, as_of]``."""
-    end = F.lit(as_of).cast("timestamp")
+    end = instant(as_of)
     return polls.where((F.col("polled_at") > end - F.expr("INTERVAL 1 HOUR"))
                        & (F.col("polled_at") <= end))
 
@@ -118,7 +118,7 @@ def tagged_snapshot(messages: DataFrame, as_of) -> DataFrame:
     run time.
     """
     decoded = tagged_message_decode(
-        messages.where(F.col("received_at") <= F.lit(as_of).cast("timestamp")), with_tags=True)
+        messages.where(F.col("received_at") <= instant(as_of)), with_tags=True)
     numbers = {name: tag for tag, name in TAG_NAMES.items()}
     required = F.array(*[F.lit(numbers[name]) for name in REQUIRED_TAGS])
     complete = decoded.where(F.size(F.array_except(required, F.col("tags"))) == 0)

@@ -28,7 +28,7 @@ class JobResult:
 
 
 def _today_new_york(as_of: str) -> F.Column:
-    return F.to_date(F.from_utc_timestamp(F.lit(as_of).cast("timestamp"), "America/New_York"))
+    return fn.new_york_date(as_of)
 
 
 def intraday_bars_rows(tickers: DataFrame, zones: DataFrame, feed: DataFrame, list_name: str,
@@ -167,7 +167,7 @@ def news_fundamentals_job(tickers: DataFrame, feed: DataFrame, pages: DataFrame,
     json_archive(document_rows(rows, "news", source, name_col="id"), archive)
     quarterly = quarter_start
     if quarterly is None:
-        quarterly = spark.range(1).select(fn.calendar_flags(day.cast("timestamp"))["quarter_start"]).first()[0]
+        quarterly = spark.range(1).select(fn.calendar_flags(fn.instant(str(run_date)))["quarter_start"]).first()[0]
     if quarterly:
         fin = news.financials_documents(cells.join(names, "ticker", "left_semi"), run_date)
         json_archive(document_rows(fin, "financials", source, name="financials.json"), archive)

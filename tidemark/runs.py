@@ -242,7 +242,7 @@ def append_sink(spark: SparkSession, base: str) -> DataFrame:
     cols = [F.col("symbol").alias("Symbol"), F.col("bar_time").alias("UTCDatetime"),
             F.col("close").alias("Close"), F.col("open").alias("Open"), F.col("high").alias("High"),
             F.col("low").alias("Low"), F.col("volume").alias("Volume"), F.col("adj_close").alias("AdjClose")]
-    cut = F.lit(LOAD_CUT).cast("timestamp")
+    cut = fn.instant(LOAD_CUT)
     target = scratch_path(spark, "append")
     feed.where(F.col("fetched_at") < cut).select(*cols).write.parquet(target)
     sink.append_sink(feed.where(F.col("fetched_at") >= cut).select(*cols), target)
@@ -435,7 +435,7 @@ def archive_key(spark: SparkSession, base: str) -> DataFrame:
 
 def archive_new_only(spark: SparkSession, base: str) -> DataFrame:
     feed = _t(spark, base, "news_feed")
-    cut = F.lit(NEWS_CUT).cast("timestamp")
+    cut = fn.instant(NEWS_CUT)
     archived = news.news_items(feed.where(F.col("polled_at") < cut)).select(*news.ITEM_KEY)
     batch = news.news_items(feed.where(F.col("polled_at") >= cut))
     return news.archive_new_only(batch, archived).select("run_date", "ticker", "id", "polled_at")

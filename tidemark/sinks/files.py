@@ -36,9 +36,15 @@ def append_sink(df: DataFrame, path: str, partition_by: list[str] | None = None,
 def csv_export(df: DataFrame, path: str, partition_by: str | None = "Symbol") -> None:
     """CSV files with a header row, one folder per value of ``partition_by``.
 
-    The export folder must not exist yet.
+    Instants are written as UTC wall-clock text whatever the session time
+    zone.  The export folder must not exist yet.
     """
-    writer = (df.write.mode("errorifexists").option("header", True)
+    from pyspark.sql.types import TimestampType
+
+    from ..functions import wall_clock
+    cols = [wall_clock(F.col(f.name), "UTC").alias(f.name) if isinstance(f.dataType, TimestampType)
+            else F.col(f.name) for f in df.schema.fields]
+    writer = (df.select(*cols).write.mode("errorifexists").option("header", True)
               .option("timestampFormat", TIME_FORMAT).option("timestampNTZFormat", TIME_FORMAT))
     if partition_by:
         writer = writer.partitionBy(partition_by)

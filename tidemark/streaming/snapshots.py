@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions import wall_clock
 from ..operators import quotes
 from ..sinks import read_snapshot, snapshot_replace
 from .common import LANDED_SCHEMAS, batch_path, landed_stream, state_before
@@ -34,7 +35,7 @@ def quote_snapshot_stream(spark: SparkSession, landing: str, target: str, checkp
     buffer_path, rounds_path, snapshot_path = f"{root}/polls", f"{root}/rounds", f"{root}/snapshot"
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        polls = batch.withColumn("round", F.date_format("polled_at", ROUND_FORMAT))
+        polls = batch.withColumn("round", F.date_format(wall_clock(F.col("polled_at"), "UTC"), ROUND_FORMAT))
         polls.write.mode("overwrite").partitionBy("round").parquet(batch_path(buffer_path, batch_id))
         seen = state_before(spark, rounds_path, ROUND_SCHEMA, batch_id)
         newest_row = (seen.unionByName(polls.select("round")).agg(F.max("round").alias("round")))
