@@ -51,9 +51,15 @@ def intraday_bars_job(tickers, zones, feed, list_name: str, cut, as_of, target:
     return JobResult(new, {"rejected": rejected})
 
 
-def quote_snapshot_job(polls: DataFrame, as_of, target: str) -> JobResult:
-    """Replace the equity quote snapshot from the poll round ending at ``as_of``."""
+def quote_snapshot_job(polls: DataFrame, as_of, target: str, quarantine: str | None = None) -> JobResult:
+    """Replace the equity quote snapshot from the poll round ending at ``as_of``.
+
+    Payloads that are not JSON objects are appended to ``quarantine`` when
+    given (and returned as a side output either way).
+    """
     snapshot, quarantined, missing = quotes.quote_snapshot(polls, as_of)
+    if quarantine is not None:
+        append_sink(quarantined, quarantine)
     version = snapshot_replace(snapshot, target, keep="symbol")
     spark = polls.sparkSession
     written = read_snapshot(spark, target, version) if version else snapshot.limit(0)

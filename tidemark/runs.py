@@ -81,7 +81,7 @@ def job_intraday_bars(spark: SparkSession, base: str) -> DataFrame:
 def job_quote_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """Equity quote snapshot of the latest poll round."""
     result = jobs.quote_snapshot_job(_t(spark, base, "quote_polls"), QUOTE_AS_OF,
-                                     scratch_path(spark, "quotes"))
+                                     scratch_path(spark, "quotes"), scratch_path(spark, "quarantine"))
     return result.rows.select(*quotes.SNAPSHOT_COLUMNS)
 
 
@@ -340,8 +340,9 @@ def contract_limit(spark: SparkSession, base: str) -> DataFrame:
 
 def option_chain_match(spark: SparkSession, base: str) -> DataFrame:
     positions = _t(spark, base, "option_positions").withColumn("side", fn.contract_side(F.col("PnC")))
-    matched = options.option_chain_match(positions.select("seq", "Symbol", "Expiration", "side", "strike"),
-                                         options.newest_quotes(_t(spark, base, "option_chains")))
+    wanted = positions.select("seq", "Symbol", "Expiration", "side", "strike")
+    chains = options.wanted_chains(_t(spark, base, "option_chains"), wanted)
+    matched = options.option_chain_match(wanted, options.newest_quotes(chains))
     return matched.select("seq", "side", "contractSymbol", "quoted_at", "lastPrice", "bid", "ask")
 
 
