@@ -75,11 +75,15 @@ def tagged_snapshot_job(messages: DataFrame, as_of, target: str) -> JobResult:
     return JobResult(written)
 
 
-def option_snapshot_job(positions, chains, feed, as_of, target: str) -> JobResult:
-    """Replace the option snapshot and report duplicate position keys."""
+def option_snapshot_job(positions, chains, feed, as_of, target: str,
+                        fallback_quotes: DataFrame | None = None) -> JobResult:
+    """Replace the option snapshot and report duplicate position keys.
+
+    ``fallback_quotes`` opts in to filling unmatched contracts from a second vendor.
+    """
     today = _today_new_york(as_of)
     closes = bars.last_close(feed, as_of)
-    snapshot, duplicates = options.option_snapshot(positions, chains, closes, today, as_of)
+    snapshot, duplicates = options.option_snapshot(positions, chains, closes, today, as_of, fallback_quotes)
     version = snapshot_replace(snapshot, target, keep="symbol")
     spark = positions.sparkSession
     written = read_snapshot(spark, target, version) if version else snapshot.limit(0)
