@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from tidemark.operators import quotes
 from tidemark.sources import tagged_message_decode, vendor_feed_scan

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import functions as fn
-from ..functions import new_york_stamp
 from ..operators import bars, fx, news, options, quotes, rates, universe
 from ..sinks import append_sink, json_archive, read_snapshot, snapshot_replace
 from ..sinks.archive import document_rows
@@ -199,4 +198,6 @@ def news_fundamentals_job(tickers: DataFrame, feed: DataFrame, pages: DataFrame,
     return JobResult(response, {"batch": batch})
 
 
-__all__ = ["JobResult", "fx_history_job", "news_fundamentals_job", "new_york_stamp"]
+__all__ = ["JobResult", "factors_job", "financials_archive_job", "fx_history_job", "fx_snapshot_job",
+           "intraday_bars_job", "intraday_bars_rows", "news_archive_job", "news_fundamentals_job",
+           "option_snapshot_job", "quote_snapshot_job", "tagged_snapshot_job", "us_rates_job"]

@@ -60,6 +60,7 @@ SCAN_DESK = "etf"
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read one landed table of the folder."""
     return read_table(spark, base, name)
 
 
@@ -139,48 +140,58 @@ def job_financials_archive(spark: SparkSession, base: str) -> DataFrame:
 # -- universe and lookups -----------------------------------------------------------------
 
 def symbol_list_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of the 'global' symbol list as (symbol, seq), unchanged."""
     return _symbol_list_scan(_t(spark, base, "tickers"), GLOBAL_LIST)
 
 
 def lookup_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Symbol to exchange code; the last exchange_map line of a symbol wins."""
     return _lookup_scan(_t(spark, base, "tickers"))
 
 
 def feed_union(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of the 'us', 'asia' and 'global' lists stacked, duplicates kept."""
     return _feed_union(_t(spark, base, "tickers"), ["us", "asia", "global"])
 
 
 def symbol_universe(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct 'global' symbols with their first position, sorted."""
     return universe.symbol_universe(_t(spark, base, "tickers"), GLOBAL_LIST)
 
 
 def universe_minus_blacklist(spark: SparkSession, base: str) -> DataFrame:
+    """The regional universe without blacklisted symbols, sorted."""
     return universe.universe_minus_blacklist(_t(spark, base, "tickers"), REGION)
 
 
 def exchange_resolve(spark: SparkSession, base: str) -> DataFrame:
+    """Exchange of each 'global' symbol: the lookup's, else its ticker suffix."""
     tickers = _t(spark, base, "tickers")
     glob = tickers.where(F.col("list_name") == GLOBAL_LIST).select("symbol").distinct()
     return universe.exchange_resolve(glob, tickers)
 
 
 def timezone_attach(spark: SparkSession, base: str) -> DataFrame:
+    """Resolved 'global' symbols with the IANA zone of their exchange."""
     zoned, _ = universe.timezone_attach(exchange_resolve(spark, base), _t(spark, base, "exchange_zones"))
     return zoned
 
 
 def ticker_suffix(spark: SparkSession, base: str) -> DataFrame:
+    """Exchange suffix of every distinct symbol text."""
     symbols = _t(spark, base, "tickers").select("symbol").distinct()
     return symbols.select("symbol", fn.ticker_suffix(F.col("symbol")).alias("suffix"))
 
 
 def ticker_clean(spark: SparkSession, base: str) -> DataFrame:
+    """Hand-typed news lines without white space, upper-cased, blanks dropped."""
     return news.news_tickers(_t(spark, base, "tickers"))
 
 
 # -- bars -----------------------------------------------------------------------------------
 
 def _zoned_all(spark: SparkSession, base: str) -> DataFrame:
+    """Every bar_feed symbol resolved to an exchange and a zone."""
     tickers = _t(spark, base, "tickers")
     symbols = _t(spark, base, "bar_feed").select("symbol").distinct()
     zoned, _ = universe.timezone_attach(universe.exchange_resolve(symbols, tickers),
@@ -189,30 +200,36 @@ def _zoned_all(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bar_normalize(spark: SparkSession, base: str) -> DataFrame:
+    """Every landed 30-minute bar of a zoned symbol in the stored bars schema."""
     feed = _t(spark, base, "bar_feed").where(F.col("interval") == "30m")
     return bars.bar_normalize(feed, _zoned_all(spark, base)).select(*bars.BARS_COLUMNS)
 
 
 def utc_to_local(spark: SparkSession, base: str) -> DataFrame:
+    """Wall-clock time of each normalized bar in its exchange's zone."""
     return bar_normalize(spark, base).select("Symbol", "UTCDatetime", F.col("Datetime").alias("local"))
 
 
 def local_to_utc(spark: SparkSession, base: str) -> DataFrame:
+    """Stored wall-clock bar times read back as instants."""
     normalized = bar_normalize(spark, base)
     return normalized.select("Symbol", F.col("Datetime").alias("local"),
                              fn.local_to_utc(F.col("Datetime"), F.col("timezone")).alias("instant"))
 
 
 def high_water_mark(spark: SparkSession, base: str) -> DataFrame:
+    """Newest bar time stored before LOAD_CUT, per symbol and overall."""
     return bars.high_water_mark(bars.stored_bars(_t(spark, base, "bar_feed"), LOAD_CUT))
 
 
 def incremental_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Bars landed from LOAD_CUT on past each symbol's mark, up to LOAD_AS_OF + 1 minute."""
     kept = bars.incremental_bars(_t(spark, base, "bar_feed"), LOAD_CUT, LOAD_AS_OF)
     return kept.select("symbol", "bar_time", "fetched_at", "close")
 
 
 def resume_point(spark: SparkSession, base: str) -> DataFrame:
+    """Day after each 'global' symbol's newest daily bar stored before LOAD_CUT."""
     tickers = _t(spark, base, "tickers")
     glob = tickers.where(F.col("list_name") == GLOBAL_LIST).select("symbol")
     stored = bars.stored_bars(_t(spark, base, "bar_feed"), LOAD_CUT, interval="1d")
@@ -220,19 +237,23 @@ def resume_point(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_row(spark: SparkSession, base: str) -> DataFrame:
+    """The newest daily bar row per symbol."""
     return bars.latest_row(_t(spark, base, "bar_feed")).select("symbol", "bar_time", "close", "fetched_at")
 
 
 def price_history(spark: SparkSession, base: str) -> DataFrame:
+    """Daily prices of every symbol between PRICE_START and PRICE_END, by date."""
     return bars.price_history(bars.daily_prices(_t(spark, base, "bar_feed")), None, PRICE_START, PRICE_END)
 
 
 def eod_price_range(spark: SparkSession, base: str) -> DataFrame:
+    """Daily prices of HISTORY_SYMBOL between HISTORY_START and HISTORY_END."""
     return bars.eod_price_range(bars.daily_prices(_t(spark, base, "bar_feed")), HISTORY_SYMBOL,
                                 HISTORY_START, HISTORY_END)
 
 
 def bar_restatement_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Bars landed more than once whose close changed between landings."""
     return bars.bar_restatement_audit(_t(spark, base, "bar_feed"))
 
 
@@ -261,39 +282,47 @@ def csv_export(spark: SparkSession, base: str) -> DataFrame:
 # -- quotes ---------------------------------------------------------------------------------
 
 def vendor_feed_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Every landed quote payload parsed, with bad payloads marked."""
     return _vendor_feed_scan(_t(spark, base, "quote_polls"))
 
 
 def _normalized_quotes(spark: SparkSession, base: str) -> DataFrame:
+    """Every usable quote payload as a snapshot row."""
     from .sources.payloads import parse_payloads
     return quotes.quote_normalize(parse_payloads(_t(spark, base, "quote_polls")))
 
 
 def quote_normalize(spark: SparkSession, base: str) -> DataFrame:
+    """Every usable quote payload as a snapshot row, by quote type."""
     return _normalized_quotes(spark, base)
 
 
 def drop_incomplete(spark: SparkSession, base: str) -> DataFrame:
+    """Normalized quote rows without a null or NaN field."""
     cols = [c for c in quotes.SNAPSHOT_COLUMNS if c != "timestamp"]
     return quotes.drop_incomplete(_normalized_quotes(spark, base), cols)
 
 
 def missing_symbols(spark: SparkSession, base: str) -> DataFrame:
+    """Requested symbols of the QUOTE_AS_OF round that produced no snapshot row."""
     _, _, missing = quotes.quote_snapshot(_t(spark, base, "quote_polls"), QUOTE_AS_OF)
     return missing
 
 
 def calendar_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Run-gate flags of every poll time."""
     times = _t(spark, base, "quote_polls").select("polled_at").distinct()
     flags = fn.calendar_flags(F.col("polled_at"))
     return times.select("polled_at", *[c.alias(n) for n, c in flags.items()])
 
 
 def tagged_message_decode(spark: SparkSession, base: str) -> DataFrame:
+    """Every feed message decoded into header, subject and named tags."""
     return _tagged_message_decode(_t(spark, base, "tagged_messages"))
 
 
 def run_stamp(spark: SparkSession, base: str) -> DataFrame:
+    """Feed time plus the New York TAGGED_AS_OF stamp for each message with a time tag."""
     decoded = _tagged_message_decode(_t(spark, base, "tagged_messages"))
     return (decoded.where(F.col("timestamp").isNotNull())
             .select("seq", fn.run_stamp(F.col("timestamp"), TAGGED_AS_OF).alias("stamp")))
@@ -310,35 +339,42 @@ def keyed_json_export(spark: SparkSession, base: str) -> DataFrame:
 # -- options --------------------------------------------------------------------------------
 
 def contract_union(spark: SparkSession, base: str) -> DataFrame:
+    """Both desks' positions with a desk rank."""
     return options.contract_union(_t(spark, base, "option_positions"))
 
 
 def unexpired_contracts(spark: SparkSession, base: str) -> DataFrame:
+    """Positions expiring on OPTION_TODAY or later."""
     positions = _t(spark, base, "option_positions")
     return options.unexpired_contracts(positions, OPTION_TODAY).select(*positions.columns)
 
 
 def contract_key(spark: SparkSession, base: str) -> DataFrame:
+    """Contract key text of every position."""
     p = _t(spark, base, "option_positions")
     return p.select("seq", fn.contract_key(F.col("Symbol"), F.col("PnC"), F.col("strike"),
                                            F.col("Expiration")).alias("key"))
 
 
 def price_2dp(spark: SparkSession, base: str) -> DataFrame:
+    """Every position's strike as two-decimal text."""
     return _t(spark, base, "option_positions").select("seq", fn.price_2dp(F.col("strike")).alias("s2"))
 
 
 def dedup_contracts(spark: SparkSession, base: str) -> DataFrame:
+    """First position per contract key, with the number of duplicates."""
     union = options.contract_union(_t(spark, base, "option_positions"))
     return options.dedup_contracts(union).select("key", "seq", "dup_count")
 
 
 def contract_limit(spark: SparkSession, base: str) -> DataFrame:
+    """Test mode: the first CONTRACT_LIMIT live positions, then deduplicated."""
     return options.contract_limit(_t(spark, base, "option_positions"), OPTION_TODAY,
                                   CONTRACT_LIMIT).select("seq")
 
 
 def option_chain_match(spark: SparkSession, base: str) -> DataFrame:
+    """Every position matched to the newest chain quote of its contract."""
     positions = _t(spark, base, "option_positions").withColumn("side", fn.contract_side(F.col("PnC")))
     wanted = positions.select("seq", "Symbol", "Expiration", "side", "strike")
     chains = options.wanted_chains(_t(spark, base, "option_chains"), wanted)
@@ -347,19 +383,23 @@ def option_chain_match(spark: SparkSession, base: str) -> DataFrame:
 
 
 def last_close(spark: SparkSession, base: str) -> DataFrame:
+    """Each symbol's last daily close in the 31 days before OPTION_AS_OF."""
     return bars.last_close(_t(spark, base, "bar_feed"), OPTION_AS_OF)
 
 
 def underlying_close_attach(spark: SparkSession, base: str) -> DataFrame:
+    """Each position underlying's last close, or -0.001 without one."""
     closes = bars.last_close(_t(spark, base, "bar_feed"), OPTION_AS_OF)
     return options.underlying_close_attach(_t(spark, base, "option_positions"), closes)
 
 
 def option_snapshot_project(spark: SparkSession, base: str) -> DataFrame:
+    """Every chain row in the 17 option snapshot columns."""
     return options.option_snapshot_project(_t(spark, base, "option_chains"))
 
 
 def latest_option_section(spark: SparkSession, base: str) -> DataFrame:
+    """Newest date and section of the daily option-chain history."""
     history = options.chain_history(_t(spark, base, "option_chains"))
     return options.latest_option_section(history)
 
@@ -367,20 +407,24 @@ def latest_option_section(spark: SparkSession, base: str) -> DataFrame:
 # -- FX -------------------------------------------------------------------------------------
 
 def fx_currency(spark: SparkSession, base: str) -> DataFrame:
+    """Currency code of every FX ticker."""
     tickers = _t(spark, base, "fx_bars").select("ticker").distinct()
     return tickers.select("ticker", fn.fx_currency(F.col("ticker")).alias("currency"))
 
 
 def fx_business_date(spark: SparkSession, base: str) -> DataFrame:
+    """FX business date of every FX bar time."""
     times = _t(spark, base, "fx_bars").select("bar_time").distinct()
     return times.select("bar_time", fn.fx_business_date(F.col("bar_time")).alias("bdate"))
 
 
 def fx_last_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Last non-null 5-minute close per currency on FX_DAY."""
     return fx.fx_last_rate(_t(spark, base, "fx_bars"), FX_DAY)
 
 
 def fx_identity_row(spark: SparkSession, base: str) -> DataFrame:
+    """FX_DAY's last rates as USD pairs plus the USD-to-USD row."""
     return fx.fx_identity_row(fx.fx_last_rate(_t(spark, base, "fx_bars"), FX_DAY)).select(
         "base_cur", "target_cur", "rate", "last_updated")
 
@@ -388,33 +432,40 @@ def fx_identity_row(spark: SparkSession, base: str) -> DataFrame:
 # -- rates ----------------------------------------------------------------------------------
 
 def _rate_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Pages of the rate site."""
     return rates.rate_pages(_t(spark, base, "web_pages"), RATE_SITE)
 
 
 def html_table_extract(spark: SparkSession, base: str) -> DataFrame:
+    """Every body cell of every page's h15table."""
     return _html_table_extract(_t(spark, base, "web_pages"))
 
 
 def rate_label_attach(spark: SparkSession, base: str) -> DataFrame:
+    """Body rows of 38-row rate tables named by position."""
     labelled, _ = rates.rate_label_attach(_rate_pages(spark, base))
     return labelled
 
 
 def rate_cell_filter(spark: SparkSession, base: str) -> DataFrame:
+    """Value cells of the rate tables, heading rows and starred columns dropped."""
     return rates.rate_cell_filter(rates.rate_cells(_rate_pages(spark, base)))
 
 
 def rate_cell_parse(spark: SparkSession, base: str) -> DataFrame:
+    """Rate cells as doubles under their column dates."""
     parsed = rates.rate_cell_parse(rates.rate_cell_filter(rates.rate_cells(_rate_pages(spark, base))))
     return parsed.select("url", "row_pos", "Date", "value")
 
 
 def rates_pivot(spark: SparkSession, base: str) -> DataFrame:
+    """Every date of the rate pages with the 30 series as columns."""
     wide, _ = rates.us_rates(_t(spark, base, "web_pages"), RATE_SITE, None)
     return wide.select("Date", *rates.RATE_SERIES)
 
 
 def rows_after_watermark(spark: SparkSession, base: str) -> DataFrame:
+    """Factor rows after the newest date of those before FACTORS_SPLIT."""
     factors = _t(spark, base, "factor_rows")
     target = factors.where(F.col("date_ff_factors") < F.lit(FACTORS_SPLIT).cast("date"))
     return rates.rows_after_watermark(factors, target, "date_ff_factors")
@@ -423,18 +474,22 @@ def rows_after_watermark(spark: SparkSession, base: str) -> DataFrame:
 # -- news and statements --------------------------------------------------------------------
 
 def article_text_extract(spark: SparkSession, base: str) -> DataFrame:
+    """Body text of every fetched article page."""
     return _article_text_extract(article_pages(_t(spark, base, "web_pages")))
 
 
 def news_normalize(spark: SparkSession, base: str) -> DataFrame:
+    """One row per news item per response, with article text."""
     return news.news_normalize(_t(spark, base, "news_feed"), article_pages(_t(spark, base, "web_pages")))
 
 
 def archive_key(spark: SparkSession, base: str) -> DataFrame:
+    """Archive path of every distinct news item key."""
     return news.archive_keys(_t(spark, base, "news_feed"), "news", NEWS_SOURCE)
 
 
 def archive_new_only(spark: SparkSession, base: str) -> DataFrame:
+    """News items polled from NEWS_CUT on whose key was not archived before it."""
     feed = _t(spark, base, "news_feed")
     cut = fn.instant(NEWS_CUT)
     archived = news.news_items(feed.where(F.col("polled_at") < cut)).select(*news.ITEM_KEY)
@@ -443,23 +498,28 @@ def archive_new_only(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Progress of the news list per run date."""
     return news.run_summary(_t(spark, base, "tickers"), _t(spark, base, "news_feed"))
 
 
 def pending_batch(spark: SparkSession, base: str) -> DataFrame:
+    """The next NEWS_BATCH news lines not yet done on NEWS_RUN_DATE."""
     return news.pending_batch(_t(spark, base, "tickers"), _t(spark, base, "news_feed"),
                               NEWS_RUN_DATE, NEWS_BATCH, 0)
 
 
 def statement_nest(spark: SparkSession, base: str) -> DataFrame:
+    """Each ticker's statements nested as quarter to line item to value."""
     return news.statement_nest(_t(spark, base, "statement_cells"))
 
 
 def latest_quarter(spark: SparkSession, base: str) -> DataFrame:
+    """Newest income-statement quarter per ticker as month and year."""
     return news.latest_quarter(_t(spark, base, "statement_cells"))
 
 
 def key_statistics(spark: SparkSession, base: str) -> DataFrame:
+    """Key statistics per symbol from its newest payload up to FINANCIALS_RUN_DATE."""
     return news.key_statistics(_t(spark, base, "quote_polls"), FINANCIALS_RUN_DATE)
 
 
