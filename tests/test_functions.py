@@ -99,3 +99,17 @@ def test_rate_cells(spark):
                                   ("x", "2024 Dec 31")], "c string, h string")
     got = [tuple(r) for r in rows.select(fn.rate_cell_value(F.col("c")), fn.rate_header_date(F.col("h"))).collect()]
     assert got == [(4.25, dt.date(2025, 1, 6)), (None, None), (None, None), (None, dt.date(2024, 12, 31))]
+
+
+def test_local_to_utc_reads_a_repeated_hour_as_standard_time(spark):
+    cases = [  # New York wall time -> UTC instant
+        (dt.datetime(2024, 11, 3, 0, 30), dt.datetime(2024, 11, 3, 4, 30)),
+        (dt.datetime(2024, 11, 3, 1, 30), dt.datetime(2024, 11, 3, 6, 30)),   # occurs twice
+        (dt.datetime(2024, 11, 3, 2, 30), dt.datetime(2024, 11, 3, 7, 30)),
+        (dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 10, 7, 30)),   # does not occur
+        (dt.datetime(2024, 3, 10, 3, 30), dt.datetime(2024, 3, 10, 7, 30)),
+        (dt.datetime(2025, 1, 2, 9, 30), dt.datetime(2025, 1, 2, 14, 30)),
+    ]
+    rows = spark.createDataFrame([(local,) for local, _ in cases], "local timestamp_ntz")
+    got = [r[0] for r in rows.select(fn.local_to_utc(F.col("local"), "America/New_York")).collect()]
+    assert got == [want for _, want in cases]

@@ -56,9 +56,24 @@ def utc_to_local(instant_col: Column, zone: Column | str) -> Column:
 
 
 def local_to_utc(local: Column, zone: Column | str) -> Column:
-    """The instant of a wall-clock time read in a per-row IANA zone."""
+    """The instant of a wall-clock time read in a per-row IANA zone.
+
+    A wall time that occurs twice (the hour repeated when clocks go back) is
+    read as standard time, the later of the two instants; a wall time that
+    does not occur (skipped when clocks go forward) is read with the offset
+    before the change.
+    """
     zone_c = F.lit(zone) if isinstance(zone, str) else zone
-    return F.convert_timezone(zone_c, F.current_timezone(), local).cast("timestamp")
+    first = _instant_of_utc_wall(F.convert_timezone(zone_c, F.lit("UTC"), local))
+    later = first + F.expr("INTERVAL 1 HOUR")
+    return F.when(wall_clock(later, zone_c) == local, later).otherwise(first)
+
+
+def _instant_of_utc_wall(wall: Column) -> Column:
+    """The instant whose UTC wall-clock time is ``wall``, built from epoch microseconds."""
+    days = F.datediff(F.to_date(wall), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = days * 86400 + F.hour(wall) * 3600 + F.minute(wall) * 60 + F.second(wall)
+    return F.timestamp_micros(seconds * 1000000 + F.date_format(wall, "SSSSSS").cast("long"))
 
 
 def new_york_stamp(value) -> Column:
