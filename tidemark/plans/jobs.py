@@ -132,7 +132,7 @@ def news_archive_job(tickers, feed, pages, archive: str, source: str, ledger: st
 def financials_archive_job(cells: DataFrame, run_date, archive: str, source: str) -> JobResult:
     """Archive each ticker's quarterly statements once per run date."""
     docs = news.financials_documents(cells, run_date)
-    written = json_archive(document_rows(docs, "financials", source, name="financials.json"), archive)
+    written = json_archive(document_rows(docs, "financials", source, name="financials"), archive)
     items = written.select(F.from_json("document", docs.schema).alias("d")).select("d.*")
     return JobResult(items)
 
@@ -179,10 +179,10 @@ def news_fundamentals_job(tickers: DataFrame, feed: DataFrame, pages: DataFrame,
         quarterly = spark.range(1).select(fn.calendar_flags(fn.instant(str(run_date)))["quarter_start"]).first()[0]
     if quarterly:
         fin = news.financials_documents(cells.join(names, "ticker", "left_semi"), run_date)
-        json_archive(document_rows(fin, "financials", source, name="financials.json"), archive)
+        json_archive(document_rows(fin, "financials", source, name="financials"), archive)
         stats = news.key_statistics(polls, run_date).join(names, "ticker", "left_semi")
         stat_docs = stats.withColumnRenamed("date", "run_date")
-        json_archive(document_rows(stat_docs, "statistics", source, name="statistics.json"), archive)
+        json_archive(document_rows(stat_docs, "statistics", source, name="statistics"), archive)
     append_sink(batch.select(day.alias("run_date"), "ticker"), ledger)
     total = lines.agg(F.count(F.lit(1)).alias("total_tickers"))
     summary = batch.agg(

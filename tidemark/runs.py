@@ -527,7 +527,7 @@ def json_archive(spark: SparkSession, base: str) -> DataFrame:
     """Financials documents written twice into one archive (the second write is skipped)."""
     archive = scratch_path(spark, "archive")
     docs = news.financials_documents(_t(spark, base, "statement_cells"), FINANCIALS_RUN_DATE)
-    lines = document_rows(docs, "financials", NEWS_SOURCE, name="financials.json")
+    lines = document_rows(docs, "financials", NEWS_SOURCE, name="financials")
     write_archive(lines, archive)
     write_archive(lines, archive)
     return sink.read_archive(spark, archive).select("path", "document")

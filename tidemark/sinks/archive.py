@@ -33,7 +33,8 @@ def document_rows(docs: DataFrame, kind: str, source: str, name: str | None = No
                   name_col: str | None = None) -> DataFrame:
     """Archive lines for documents that carry ``run_date`` and ``ticker`` columns.
 
-    The file name is ``name`` for every document, or the ``name_col`` value.
+    The file name is ``name`` for every document, or the ``name_col`` value,
+    given without its extension (``.json`` is added).
     The document holds every column, nulls written as JSON null.
     """
     file_name = F.lit(name) if name else F.col(name_col)
