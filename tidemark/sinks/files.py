@@ -12,21 +12,26 @@ def append_sink(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 fmt: str = "parquet") -> None:
     """Append rows by column name, without deduplication.
 
-    Columns are written in the order of an existing table so that appends
-    line up by name; each task commits its own files, so a lost executor's
-    task is simply rerun.
+    Parquet, ORC, JSON and Avro files name their columns, and readers match
+    them by name, so rows are appended as they are.  For positional formats
+    (CSV, text) the batch is reordered to the existing table's columns
+    first.  Each task commits its own files, so a lost executor's task is
+    simply rerun.
     """
     spark = df.sparkSession
     out = df
-    try:
-        existing = spark.read.format(fmt).load(path).columns
-    except Exception:
-        existing = None
-    if existing:
-        missing = [c for c in existing if c not in df.columns]
-        if missing:
-            raise ValueError(f"batch lacks columns of {path}: {missing}")
-        out = df.select(*existing)
+    if fmt not in ("parquet", "orc", "json", "avro"):
+        try:
+            existing = spark.read.format(fmt).option("header", True).load(path).columns
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            existing = None
+        if existing:
+            missing = [c for c in existing if c not in df.columns]
+            if missing:
+                raise ValueError(f"batch lacks columns of {path}: {missing}")
+            out = df.select(*existing)
     writer = out.write.mode("append").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
