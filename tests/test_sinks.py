@@ -77,7 +77,7 @@ def test_append_lines_up_by_name_and_keeps_duplicates(spark, workdir):
     batch = spark.createDataFrame([("AAA", 1.0)], "Symbol string, Close double")
     append_sink(batch, path)
     append_sink(batch.select("Close", "Symbol"), path)
-    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [("AAA", 1.0), ("AAA", 1.0)]
+    assert sorted((r.Symbol, r.Close) for r in spark.read.parquet(path).collect()) == [("AAA", 1.0), ("AAA", 1.0)]
 
 
 def test_csv_export_round_trip_and_refuses_an_existing_folder(spark, workdir):
