@@ -50,3 +50,9 @@ def test_loads_in_two_steps_keep_each_bar_once(spark, sf001):
     two, _ = intraday_bars_rows(t("tickers"), t("exchange_zones"), t("bar_feed"), "us", mid, runs.LOAD_AS_OF)
     keys = one.select("Symbol", "UTCDatetime").unionByName(two.select("Symbol", "UTCDatetime"))
     assert keys.count() == keys.distinct().count()
+
+
+def test_shuffle_partitions_grow_with_the_input():
+    from tidemark.session import shuffle_partitions_for
+    assert shuffle_partitions_for(10 * 1024 ** 2, 8) == 24
+    assert shuffle_partitions_for(100 * 1024 ** 4, 8000) == 819200

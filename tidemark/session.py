@@ -11,12 +11,29 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, cores: int, partition_bytes: int = PARTITION_BYTES) -> int:
+    """A starting shuffle partition count for an input of ``input_bytes``.
+
+    AQE can merge small shuffle partitions but never splits large ones
+    (except skewed join sides), so the count it starts from must be large
+    enough for the biggest shuffle: about one partition per
+    ``partition_bytes`` of input, and at least three per core.  Most shuffles
+    here follow a partial aggregate and are far smaller; AQE coalesces them.
+    """
+    return max(3 * cores, -(-input_bytes // partition_bytes))
+
+
 def build_session(master: str | None = None, app_name: str = "tidemark",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Return a SparkSession configured for these jobs.
 
-    All instants are handled in UTC, AQE re-plans joins and coalesces small
-    shuffle partitions at run time, and skewed join partitions are split.
+    AQE re-plans joins (broadcasting a side only when its measured size is
+    under the threshold), coalesces small shuffle partitions toward 128 MB
+    and splits skewed join partitions.  ``shuffle_partitions`` is the count
+    shuffles start from; size it with ``shuffle_partitions_for``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,6 +43,7 @@ def build_session(master: str | None = None, app_name: str = "tidemark",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(PARTITION_BYTES))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
