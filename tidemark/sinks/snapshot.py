@@ -64,15 +64,16 @@ def snapshot_replace(new: DataFrame, path: str, keep: str = "symbol", version: i
     replayed stream batch rewrite its own version instead of adding one.
     """
     spark = new.sparkSession
-    # The new rows are computed once, into the shared checkpoint folder: the
-    # emptiness test and the write then read them instead of re-running the
-    # plan that produced them.  A snapshot holds one row per key, so this
-    # copy is small next to the inputs.
-    from ..session import checkpoint_root
-    checkpoint_root(spark)
-    new = new.checkpoint()
-    if not allow_empty and new.isEmpty():
-        return current_version(spark, path)
+    if not allow_empty:
+        # The new rows are computed once, into the shared checkpoint folder:
+        # the emptiness test and the write then read them instead of
+        # re-running the plan that produced them.  A snapshot holds one row
+        # per key, so this copy is small next to the inputs.
+        from ..session import checkpoint_root
+        checkpoint_root(spark)
+        new = new.checkpoint()
+        if new.isEmpty():
+            return current_version(spark, path)
     versions = committed_versions(spark, path)
     base = [v for v in versions if version is None or v < version]
     old = read_snapshot(spark, path, base[-1]) if base else None

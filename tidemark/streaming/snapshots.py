@@ -1,10 +1,11 @@
 """The equity quote snapshot as a stream of poll rounds.
 
-A round is the UTC hour of ``polled_at``.  Each micro-batch adds its polls
-to a buffer partitioned by batch and round, records the newest round seen
-so far (one row, carried from batch to batch), then rebuilds the snapshot
-from every buffered poll of that round, so a round split across
-micro-batches is still read whole.  Only that round's folders are read.  The snapshot is a new table version per batch
+A round is the UTC hour of ``polled_at``.  Each micro-batch records the
+newest round seen so far (one row, carried from batch to batch), buffers its
+own polls of that round (older rounds can never become the snapshot again),
+then rebuilds the snapshot from every buffered poll of the round, so a round
+split across micro-batches is still read whole.  Only that round's folders
+are read.  The snapshot is a new table version per batch
 (pinned to the batch id, so a replay rewrites its own version); symbols
 absent from the newest round disappear with the old version.
 """
@@ -36,13 +37,15 @@ def quote_snapshot_stream(spark: SparkSession, landing: str, target: str, checkp
 
     def replace(batch: DataFrame, batch_id: int) -> None:
         polls = batch.withColumn("round", F.date_format(wall_clock(F.col("polled_at"), "UTC"), ROUND_FORMAT))
-        polls.write.mode("overwrite").partitionBy("round").parquet(batch_path(buffer_path, batch_id))
         seen = state_before(spark, rounds_path, ROUND_SCHEMA, batch_id)
-        newest_row = (seen.unionByName(polls.select("round")).agg(F.max("round").alias("round")))
-        newest_row.write.mode("overwrite").parquet(batch_path(rounds_path, batch_id))
+        (seen.unionByName(polls.select("round")).agg(F.max("round").alias("round"))
+         .write.mode("overwrite").parquet(batch_path(rounds_path, batch_id)))
         newest = spark.read.parquet(batch_path(rounds_path, batch_id)).first()[0]
         if newest is None:
             return
+        # Only the newest round can become the snapshot again, so only its polls are kept.
+        (polls.where(F.col("round") == newest)
+         .write.mode("overwrite").partitionBy("round").parquet(batch_path(buffer_path, batch_id)))
         round_glob = f"{buffer_path}/batch=*/round={newest}"
         round_polls = (spark.read.schema(BUFFER_SCHEMA).option("basePath", buffer_path).parquet(round_glob)
                        .where(F.col("batch") <= batch_id)
