@@ -554,7 +554,7 @@ def sql_table_scan(spark: SparkSession, base: str) -> DataFrame:
     """One desk's live positions read through parameterized SQL."""
     import datetime as dt
     from .sources import sql_table_scan as scan
-    query = ("SELECT seq, Symbol, PnC, strike, Expiration FROM option_positions "
+    query = ("SELECT seq, Symbol, PnC, strike, Expiration FROM {option_positions} "
              "WHERE source = :desk AND Expiration >= :today ORDER BY seq")
     return scan(spark, query, {"desk": SCAN_DESK, "today": dt.date.fromisoformat(OPTION_TODAY)},
                 {"option_positions": _t(spark, base, "option_positions")})

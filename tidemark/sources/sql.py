@@ -1,4 +1,4 @@
-"""Tables read through SQL: parameterized Spark SQL over registered views, and JDBC.
+"""Tables read through SQL: parameterized Spark SQL over DataFrames, and JDBC.
 
 Parameters are bound by name (``:name`` markers), never pasted into the
 query text.
@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def sql_table_scan(spark: SparkSession, query: str, args: dict | None = None,
-                   views: dict[str, DataFrame] | None = None) -> DataFrame:
-    """The result of a SQL query over the given DataFrames, registered as temporary views."""
-    for name, df in (views or {}).items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query, args=args or {})
+                   tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    """The result of a SQL query over the given DataFrames.
+
+    The query names each DataFrame as ``{name}``; Spark substitutes a view
+    of its own for it, so no view is left registered in the session.
+    Values are bound to ``:name`` markers from ``args``.
+    """
+    return spark.sql(query, args=args or {}, **(tables or {}))
 
 
 def jdbc_table_scan(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
