@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import fx_currency, instant, new_york_stamp, utc_date
+from ..functions import fx_business_date, fx_currency, instant, new_york_stamp, utc_date
 
 BASE = "USD"
 
@@ -79,7 +79,6 @@ def fx_history(bars: DataFrame, tickers: DataFrame, stored: DataFrame, as_of, fi
     business date of ``as_of``.  The mark is a one-row aggregate broadcast
     to the bars; rows carry the New York run stamp.
     """
-    from ..functions import fx_business_date
     mark = stored.agg(F.max("Date").alias("__mark")).select(
         F.coalesce(F.date_add(F.col("__mark"), 1), F.lit(first_date).cast("date")).alias("__start"))
     end = fx_business_date(instant(as_of))
