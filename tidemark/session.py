@@ -39,8 +39,7 @@ def build_session(master: str | None = None, app_name: str = "tidemark",
     if master:
         builder = builder.master(master)
     builder = (
-        builder.config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
+        builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(PARTITION_BYTES))
