@@ -11,8 +11,8 @@ WITH parsed AS (
            TRY_CAST(payload ->> 'enterpriseToRevenue' AS DOUBLE) AS enterpriseToRevenue,
            TRY_CAST(payload ->> 'enterpriseToEbitda' AS DOUBLE) AS enterpriseToEbitda,
            TRY_CAST(payload ->> 'ebitda' AS DOUBLE) AS ebitda
-    FROM quote_polls
-    WHERE coalesce(json_valid(payload) AND json_type(payload) = 'OBJECT', false)
+    FROM (SELECT requested, polled_at, CASE WHEN coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false) THEN payload END AS payload FROM quote_polls) AS polls
+    WHERE coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false)
       AND polled_at < TIMESTAMPTZ '${FINANCIALS_RUN_DATE} 00:00:00+00' + INTERVAL 1 DAY
 ), latest AS (
     SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY polled_at DESC) AS rn

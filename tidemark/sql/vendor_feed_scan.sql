@@ -1,7 +1,7 @@
 -- Landed quote payloads parsed, with payloads that are not JSON objects marked.
 WITH flagged AS (
     SELECT requested, polled_at, payload,
-           coalesce(json_valid(payload) AND json_type(payload) = 'OBJECT', false) AS ok
+           coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false) AS ok
     FROM quote_polls
 )
 SELECT requested, polled_at, ok,
