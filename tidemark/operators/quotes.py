@@ -68,15 +68,18 @@ def drop_incomplete(rows: DataFrame, columns) -> DataFrame:
     return rows.select(*columns).na.drop("any")
 
 
-def latest_per_key(rows: DataFrame, key: str, order: str, columns) -> DataFrame:
-    """One row per key: the row with the highest ``order`` value (ties any).
+def latest_per_key(rows: DataFrame, key: str, order, columns) -> DataFrame:
+    """One row per key: the row with the highest ``order`` (a column name or expression; ties any).
 
-    A partial aggregate, so a hot key is reduced inside each task before the
-    shuffle instead of landing whole in one partition.
+    Rows whose order is null do not count, and a key with no counted row is
+    left out.  A partial aggregate, so a hot key is reduced inside each task
+    before the shuffle instead of landing whole in one partition.
     """
     others = [c for c in columns if c != key]
-    best = F.max_by(F.struct(*others), F.col(order)).alias("__b")
-    return rows.groupBy(key).agg(best).select(key, *[F.col("__b")[c].alias(c) for c in others])
+    order_c = F.col(order) if isinstance(order, str) else order
+    best = F.max_by(F.struct(*others), order_c).alias("__b")
+    return (rows.groupBy(key).agg(best).where(F.col("__b").isNotNull())
+            .select(key, *[F.col("__b")[c].alias(c) for c in others]))
 
 
 def quote_snapshot(polls: DataFrame, as_of) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -113,17 +116,18 @@ def missing_symbols(round_polls: DataFrame, snapshot: DataFrame) -> DataFrame:
 def tagged_snapshot(messages: DataFrame, as_of) -> DataFrame:
     """Quote snapshot from tagged feed messages received by ``as_of``.
 
-    Messages missing a required tag drop; of the rest the highest ``seq``
-    per Symbol wins.  ``timestamp`` is the feed time, '-', then the New York
-    run time.
+    Messages missing a required tag do not count; of the rest the highest
+    ``seq`` per Symbol wins.  ``timestamp`` is the feed time, '-', then the
+    New York run time.  Completeness is part of the ordering of one partial
+    aggregate (incomplete messages have no order), so each message is
+    decoded once and no filter is pushed under the decoding.
     """
-    decoded = tagged_message_decode(
-        messages.where(F.col("received_at") <= instant(as_of)), with_tags=True)
+    decoded = tagged_message_decode(messages.where(F.col("received_at") <= instant(as_of)), with_tags=True)
     numbers = {name: tag for tag, name in TAG_NAMES.items()}
     required = F.array(*[F.lit(numbers[name]) for name in REQUIRED_TAGS])
-    complete = decoded.where(F.size(F.array_except(required, F.col("tags"))) == 0)
-    stamped = complete.withColumn("timestamp", run_stamp(F.col("timestamp"), as_of))
-    return latest_per_key(stamped, "Symbol", "seq", TAGGED_COLUMNS)
+    complete = F.size(F.array_except(required, F.col("tags"))) == 0
+    stamped = decoded.withColumn("timestamp", run_stamp(F.col("timestamp"), as_of))
+    return latest_per_key(stamped, "Symbol", F.when(complete, F.col("seq")), TAGGED_COLUMNS)
 
 
 def keyed_json(decoded: DataFrame) -> DataFrame:
@@ -132,6 +136,6 @@ def keyed_json(decoded: DataFrame) -> DataFrame:
     The object holds the message's non-null decoded fields as text.
     """
     fields = ["header", "subject"] + list(TAG_NAMES.values())
-    latest = latest_per_key(decoded.where(F.col("Symbol").isNotNull()), "Symbol", "seq",
+    latest = latest_per_key(decoded, "Symbol", F.when(F.col("Symbol").isNotNull(), F.col("seq")),
                             ["Symbol", "seq"] + [f for f in fields if f != "Symbol"])
     return latest.select("Symbol", F.to_json(F.struct(*fields)).alias("json"))
