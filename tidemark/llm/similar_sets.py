@@ -8,12 +8,13 @@ segment.  Two relations between sets keep the index lists short:
 
 * Lists are divided by set size, and a probe skips the blocks of sizes that
   cannot reach the threshold.
-* A list is not compared pair by pair.  All members are compared with one pivot
-  first; members found similar inherit the pivot's group and need no comparison
-  among themselves.  Only lists that still hold several groups are searched on,
-  with further pivots.
+* All members of a list are compared with one pivot first.  Members found similar
+  inherit the pivot's group and need no comparison among themselves; only lists
+  that still hold several groups are searched on.
 
-A pair that no filter excludes is decided on the full sets.
+That search runs inside tasks on short sketches, whose distance is a lower bound
+of the sets' own, and reports only pairs that the bound leaves open.  These are
+decided on the full sets.
 """
 
 from __future__ import annotations
@@ -31,9 +32,11 @@ from .words import Texts, Words, groups_by_bytes, mix
 NGRAM_WORDS = 5
 MIN_PERCENT = 80
 #: 64-bit words of the parity sketch that bounds how many members two sets differ in.
-SKETCH_WORDS = 8
-#: Pivots compared in each further pass over a list.
-PIVOTS = 32
+SKETCH_WORDS = 16
+#: Rows of a list that are compared in one place; longer lists are compared block by block.
+BLOCK_ROWS = 2048
+#: Open pairs reported per set in the first search of a list; each further search reports eight times as many.
+FIRST_PARTNERS = 16
 SIZE_BITS = (1 << 31) - 1
 #: Comparisons that one copy of a pivot's set serves.
 PIVOT_ROWS = 2000
@@ -196,6 +199,69 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return whole.mapInArrow(decided, "a long, b long")
 
 
+def several_groups(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(key, id, component, block, blocks)`` of the lists whose members are not all in one group."""
+    by_key = Window.partitionBy("key")
+    rows = lists.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    block = F.floor((F.row_number().over(by_key.orderBy("id")) - 1) / BLOCK_ROWS).cast("int")
+    rows = rows.withColumns({"least": F.min("component").over(by_key), "most": F.max("component").over(by_key),
+                             "block": block, "blocks": F.ceil(F.count("*").over(by_key) / BLOCK_ROWS).cast("int")})
+    return rows.where("least <> most").select("key", "id", "component", "block", "blocks")
+
+
+def search(lists: DataFrame, sets: DataFrame, percent: int, partners: int) -> DataFrame:
+    """``(a, b, more)``: pairs of different groups in one list that size and sketch leave open.
+
+    Every set reports its ``partners`` nearest; ``more`` marks one that has others.
+    Each pair of blocks of a list meets in one place.
+    """
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    placed = lists.select("key", "id", "component", "block", other.alias("other")).select(
+        F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("place"), "id", "component")
+    rows = placed.join(sets.select("id", "size", "sketch"), "id").select("place", "id", "component", "size", "sketch")
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, groups, sizes, sketch in _places(batches):
+            order = np.argsort(sizes, kind="stable")
+            ids, groups, sizes = ids[order], groups[order], sizes[order]
+            signs = np.unpackbits(sketch[order].view(np.uint8), axis=1).astype(np.float32) * 2 - 1
+            reach = np.searchsorted(sizes, sizes * 100 // percent, side="right")
+            for start in range(0, len(ids), 256):
+                stop = min(start + 256, len(ids))
+                near = slice(start, reach[stop - 1])  # larger sets out of reach are skipped as a block
+                distance = (signs.shape[1] - signs[start:stop] @ signs[near].T) / 2
+                allowed = (100 - percent) * (sizes[start:stop, None] + sizes[None, near])
+                may = ((100 + percent) * distance <= allowed) & (groups[start:stop, None] != groups[None, near])
+                may &= np.arange(start, near.stop)[None] > np.arange(start, stop)[:, None]
+                more = may.sum(axis=1) > partners
+                for row in np.flatnonzero(more):
+                    far = np.argsort(np.where(may[row], distance[row], np.inf), kind="stable")[partners:]
+                    may[row, far] = False
+                one, two = np.nonzero(may)
+                if len(one):
+                    yield pa.record_batch([pa.array(ids[start + one]), pa.array(ids[start + two]), pa.array(more[one])], names=["a", "b", "more"])
+
+    return (rows.repartition("place").sortWithinPartitions("place")
+            .mapInArrow(compared, "a long, b long, more boolean"))
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The rows of each place, from batches sorted by it: ids, groups, sizes and sketches."""
+    held: list[np.ndarray] | None = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        now = [batch[c].to_numpy() for c in ("place", "id", "component", "size")]
+        now.append(batch["sketch"].flatten().to_numpy().reshape(len(batch), SKETCH_WORDS))
+        held = now if held is None else [np.concatenate(x) for x in zip(held, now, strict=True)]
+        ends = np.flatnonzero(held[0][1:] != held[0][:-1]) + 1
+        for start, end in zip(np.concatenate([[0], ends[:-1]]), ends, strict=True) if len(ends) else ():
+            yield tuple(x[start:end] for x in held[1:])
+        held = [x[ends[-1]:] for x in held] if len(ends) else held
+    if held is not None:
+        yield tuple(held[1:])
+
+
 def similar_groups(documents: DataFrame, words_per_ngram: int = NGRAM_WORDS, percent: int = MIN_PERCENT,
                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row.
@@ -221,20 +287,14 @@ def similar_groups(documents: DataFrame, words_per_ngram: int = NGRAM_WORDS, per
     sets = stored(set_rows(named.join(wanted, "id", "left_semi"), words_per_ngram), "sets").dropDuplicates(["id"])
     links = stored(links.union(linked(pairs, sets, percent)), "links")
     groups = stored(components(links), "groups")
-    open_lists = open_lists.where("id <> pivot").select("key", "id")
-    while True:
-        grouped = open_lists.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-        by_key = Window.partitionBy("key")
-        open_lists = stored(grouped.withColumns({"least": F.min("component").over(by_key), "most": F.max("component").over(by_key),
-                                                 "turn": F.row_number().over(by_key.orderBy("id"))})
-                            .where("least <> most").select("key", "id", "component", "turn"), "open-lists")
-        if open_lists.isEmpty():
-            break
-        pivots = open_lists.where(F.col("turn") <= PIVOTS).select("key", F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("turn").alias("turn_a"))
-        pairs = (open_lists.join(pivots, "key").where("turn > turn_a AND component <> of_a").select("a", F.col("id").alias("b")).distinct())
-        links = stored(links.union(linked(pairs, sets, percent)), "links")
+    open_lists, partners, more = open_lists.where("id <> pivot").select("key", "id"), FIRST_PARTNERS, True
+    while more:
+        open_lists = stored(several_groups(open_lists, groups), "open-lists")
+        found = stored(search(open_lists, sets, percent, partners), "open-pairs")
+        more, partners = not found.where("more").isEmpty(), partners * 8
+        links = stored(links.union(linked(found.select("a", "b").distinct(), sets, percent)), "links")
         groups = stored(components(links), "groups")
-        open_lists = open_lists.where(F.col("turn") > PIVOTS).select("key", "id")
+        open_lists = open_lists.select("key", "id")
     sizes = (shared.where("whole <> 0").groupBy("id").agg(F.max(F.col("whole").bitwiseAND(SIZE_BITS)).alias("size"))
              .join(groups, "id", "left").withColumnRenamed("id", "at"))
     return rows.select("id").join(sizes, F.col("id") == F.col("at"), "left").select(
