@@ -37,6 +37,8 @@ SKETCH_WORDS = 16
 BLOCK_ROWS = 2048
 #: Open pairs reported per set in the first search of a list; each further search reports eight times as many.
 FIRST_PARTNERS = 16
+#: Bits of the map of wanted ids that is sent to every task (16 MB).
+MAX_MAP_BITS = 1 << 27
 SIZE_BITS = (1 << 31) - 1
 #: Comparisons that one copy of a pivot's set serves.
 PIVOT_ROWS = 2000
@@ -145,10 +147,24 @@ def index_rows(documents: DataFrame, words_per_ngram: int, percent: int) -> Data
     return documents.mapInArrow(indexed, "key long, whole long, id long")
 
 
-def set_rows(documents: DataFrame, words_per_ngram: int) -> DataFrame:
-    """``(id, size, sketch, members)``: each document's set and a parity sketch of it."""
+def set_rows(documents: DataFrame, wanted: DataFrame, words_per_ngram: int) -> DataFrame:
+    """``(id, size, sketch, members)``: the wanted documents' sets with a parity sketch of each.
+
+    The wanted ids are sent as a bit map of their hashes, which needs no shuffle of the
+    texts.  It never exceeds ``MAX_MAP_BITS``; ids that share a bit with a wanted one
+    bring along a set that nobody asks for.
+    """
+    bits = min(1 << max(16, (16 * wanted.count()).bit_length()), MAX_MAP_BITS)
+    place = F.pmod(F.xxhash64("id"), F.lit(bits))
+    marks = (wanted.select(place.alias("place")).groupBy(F.expr("place div 64").alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))").alias("marks")).toArrow())
+    bitmap = np.zeros(bits // 64, dtype=np.int64)
+    bitmap[marks["word"].to_numpy()] = marks["marks"].to_numpy()
+
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            at = batch["place"].to_numpy()
+            batch = batch.filter(pa.array((bitmap[at // 64] >> (at % 64) & 1).astype(bool)))
             for group in groups_by_bytes(batch, "text"):
                 value, sizes = ngram_sets(group["text"], words_per_ngram)
                 owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -161,7 +177,7 @@ def set_rows(documents: DataFrame, words_per_ngram: int) -> DataFrame:
                      pa.array([value[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())],
                     names=["id", "size", "sketch", "members"])
 
-    return documents.mapInArrow(described, "id long, size long, sketch array<long>, members binary")
+    return documents.select("id", "text", place.alias("place")).mapInArrow(described, "id long, size long, sketch array<long>, members binary")
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -284,7 +300,7 @@ def similar_groups(documents: DataFrame, words_per_ngram: int = NGRAM_WORDS, per
     links = copies.select(F.col("id").alias("a"), F.col("first").alias("b"))
     pairs = stored(open_lists.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
-    sets = stored(set_rows(named.join(wanted, "id", "left_semi"), words_per_ngram), "sets").dropDuplicates(["id"])
+    sets = stored(set_rows(named, wanted, words_per_ngram), "sets").dropDuplicates(["id"])
     links = stored(links.union(linked(pairs, sets, percent)), "links")
     groups = stored(components(links), "groups")
     open_lists, partners, more = open_lists.where("id <> pivot").select("key", "id"), FIRST_PARTNERS, True
