@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
 
 from tidemark.operators import quotes
 from tidemark.sources import tagged_message_decode, vendor_feed_scan
-from tidemark.sources.payloads import parse_payloads
+from tidemark.sources.payloads import is_json_object, parse_payloads
 
 T0 = dt.datetime(2025, 3, 7, 15, 0)
 
@@ -71,3 +73,11 @@ def test_quote_snapshot_keeps_the_newest_complete_poll(spark):
     assert [(r.Symbol, r.bid) for r in snap.collect()] == [("AAA", 2.0)]
     assert quarantined.count() == 1
     assert missing.collect()[0].requested == "R"
+
+
+@pytest.mark.parametrize("payload,ok", [
+    ('{"a":1}', True), ('{"a":1}\n', True), (' {} ', True), ('{"a":{"b":[1]}}', True), ('{"a":1}}', False), ('{"a":1} x}', False),
+    ('{"a":1}]', False), ('{"a":1}] [{"b":2}', False), ('{"a":1},{"b":2}', False), ('{"a":', False), ('[1]', False), ("1", False), ("", False), (None, False),
+])
+def test_only_one_complete_json_object_is_accepted(spark, payload, ok):
+    assert spark.createDataFrame([(payload,)], "payload string").select(is_json_object(F.col("payload"))).first()[0] is ok

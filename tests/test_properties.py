@@ -20,6 +20,17 @@ def test_positions_are_contiguous_whatever_the_partitioning(spark, parts):
     assert [s for s, _ in got] == sorted(s for s, _ in got)
 
 
+def test_long_news_lists_keep_every_line(spark):
+    """Made-up list of 250,000 lines, of which 1,000 are done."""
+    lines = spark.range(250_000).select(F.format_string("TICKER-WITH-A-LONG-NAME-%06d", "id").alias("symbol"),
+                                        F.lit("news").alias("list_name"), F.col("id").alias("seq"), F.lit(None).cast("string").alias("exchange"))
+    feed = lines.where("seq < 1000").select(F.col("symbol").alias("ticker"), F.lit("2025-03-07").cast("date").alias("run_date"))
+    assert news.news_lines(lines).agg(F.count_distinct("position"), F.max("position")).first()[:] == (250_000, 249_999)
+    summary = news.run_summary(lines, feed).first()
+    assert (summary.processed, summary.total, summary.next_index) == (1000, 250_000, 1000)
+    assert [r.position for r in news.pending_batch(lines, feed, "2025-03-07", 20, 249_990).collect()] == list(range(249_990, 250_000))
+
+
 @pytest.mark.parametrize("parts", [1, 7])
 def test_first_wins_results_survive_repartitioning(spark, sf001, parts):
     positions = read_table(spark, sf001, "option_positions")

@@ -36,12 +36,13 @@ def test_failed_write_leaves_the_old_snapshot_current(spark, workdir):
     assert [r.Symbol for r in read_snapshot(spark, path).collect()] == ["AAA"]
 
 
-def test_empty_result_keeps_the_old_snapshot_unless_allowed(spark, workdir):
+def test_empty_result_replaces_the_old_snapshot(spark, workdir):
     path = os.path.join(workdir, "snap")
-    snapshot_replace(spark.createDataFrame([("AAA", 1.0)], SNAP), path, keep="all")
+    snapshot_replace(spark.createDataFrame([("AAA", 1.0), ("1", 2.0), (None, 3.0)], SNAP), path, keep="all")
     empty = spark.createDataFrame([], SNAP)
-    assert snapshot_replace(empty, path, keep="all") == 1
-    assert snapshot_replace(empty, path, keep="all", allow_empty=True) == 2
+    assert snapshot_replace(empty, path) == 2
+    assert sorted(r.last for r in read_snapshot(spark, path).collect()) == [2.0, 3.0]
+    assert snapshot_replace(empty, path, keep="all") == 3
     assert read_snapshot(spark, path).count() == 0
 
 
@@ -82,12 +83,14 @@ def test_append_lines_up_by_name_and_keeps_duplicates(spark, workdir):
 
 def test_csv_export_round_trip_and_refuses_an_existing_folder(spark, workdir):
     path = os.path.join(workdir, "csv")
-    rows = spark.createDataFrame([("AAA", dt.datetime(2025, 1, 2, 9, 30), 0.1 + 0.2), ("BBB", dt.datetime(2025, 1, 2, 10, 0), None)],
+    rows = spark.createDataFrame([("AAA", dt.datetime(2025, 1, 2, 9, 30), 0.1 + 0.2), ("", dt.datetime(2025, 1, 2), 1.0),
+                                  ("BBB", dt.datetime(2025, 1, 2, 10, 0, 0, 123456), None)],
                                  "Symbol string, Datetime timestamp, Close double")
     csv_export(rows, path)
-    assert sorted(d for d in os.listdir(path) if d.startswith("Symbol=")) == ["Symbol=AAA", "Symbol=BBB"]
-    back = {r.Symbol: r for r in read_csv_text(spark, path, ["Datetime", "Close", "Symbol"]).collect()}
+    assert {"folder=AAA", "folder=BBB"} <= set(os.listdir(path))
+    back = {r.Symbol: r for r in read_csv_text(spark, path, ["Symbol", "Datetime", "Close"]).collect()}
     assert back["AAA"].Close == repr(0.1 + 0.2) and back["AAA"].Datetime == "2025-01-02 09:30:00"
-    assert back["BBB"].Close is None
+    assert back["BBB"].Close is None and back["BBB"].Datetime == "2025-01-02 10:00:00.123456"
+    assert back[""].Close == "1.0"
     with pytest.raises(Exception):
         csv_export(rows, path)

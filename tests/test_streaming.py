@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.streaming import (LANDED_SCHEMAS, incremental_bars_stream, quote_snapshot_stream,
                                 read_stream_bars, read_stream_snapshot, run_available_now)
-from tidemark.streaming.bars import new_bars_in_batch
+from tidemark.streaming.bars import MARK_SCHEMA, RECENT_SCHEMA, new_bars_in_batch
 
 D = dt.datetime
 
@@ -39,11 +39,33 @@ def test_new_bars_follow_each_symbols_mark(spark):
         _bar("BBB", t1, f2, 9.0),                              # below BBB's stored mark: dropped
         _bar("BBB", t3, f2, 9.5),
     ], schema)
-    marks = spark.createDataFrame([("BBB", t2)], "symbol string, mark timestamp")
-    got = sorted((r.symbol, r.bar_time, r.close) for r in new_bars_in_batch(batch, marks).collect())
+    marks = spark.createDataFrame([("BBB", f1, None, t2)], MARK_SCHEMA)
+    recent = spark.createDataFrame([], RECENT_SCHEMA)
+    got = sorted((r.symbol, r.bar_time, r.close) for r in new_bars_in_batch(batch, marks, recent).collect())
     assert got == [("AAA", t1, 1.0), ("AAA", t2, 2.0), ("AAA", t3, 3.0), ("BBB", t3, 9.5)]
 
 
+def test_landing_split_over_batches_stores_every_new_bar(spark, workdir):
+    landing, target, ckpt = (os.path.join(workdir, n) for n in ("landing", "target", "ckpt"))
+    tickers = spark.createDataFrame([("AAA", "us", 0, None), ("AAA", "exchange_map", 1, "NMS")],
+                                    "symbol string, list_name string, seq bigint, exchange string")
+    zones = spark.createDataFrame([("NMS", "America/New_York")], "exchange string, timezone string")
+    schema = LANDED_SCHEMAS["bar_feed"]
+    times = [D(2025, 3, 3, 14, 30) + dt.timedelta(minutes=30 * i) for i in range(5)]
+    first, second = D(2025, 3, 4), D(2025, 3, 5)
+    files = [[_bar("AAA", times[0], first, 1.0)],
+             [_bar("AAA", times[3], second, 4.0)],
+             [_bar("AAA", times[1], second, 2.0), _bar("AAA", times[3], second, 9.0)],   # lower bars and a repeat of the same landing
+             [_bar("AAA", times[2], second, 3.0), _bar("AAA", times[0], second, 9.0)]]   # at the earlier landing's mark: dropped
+    base = time.time() - 3600
+    for i, rows in enumerate(files):
+        _land(spark, rows, schema, landing, f"f{i}", base + i)
+        if i != 1:  # one restart per file but for two files that the same start reads in two batches
+            run_available_now(incremental_bars_stream(spark, landing, tickers, zones, "us", target, ckpt, 1))
+    got = sorted((r.UTCDatetime, r.Close) for r in read_stream_bars(spark, target).collect())
+    assert got == [(times[0], 1.0), (times[1], 2.0), (times[2], 3.0), (times[3], 4.0)]
+
+
 def test_bar_stream_restarts_where_it_stopped(spark, workdir):
     landing, target, ckpt = (os.path.join(workdir, n) for n in ("landing", "target", "ckpt"))
     tickers = spark.createDataFrame([("AAA", "us", 0, None), ("AAA", "exchange_map", 1, "NMS")],

@@ -76,8 +76,8 @@ def latest_landing(feed: DataFrame, keys=("symbol", "interval", "bar_time")) ->
             .select(*keys, *[F.col("__b")[c].alias(c) for c in others]))
 
 
-def bar_normalize(bars: DataFrame, zoned: DataFrame) -> DataFrame:
-    """Shape landed bars into the stored 11-column bars schema.
+def bar_normalize(bars: DataFrame, zoned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Shape landed bars into the stored 11-column bars schema, followed by the columns in ``keep``.
 
     ``zoned`` is ``(symbol, exchange, timezone)``; bars of symbols without a
     zone drop.  ``Datetime`` is the exchange-local wall-clock time.
@@ -95,6 +95,7 @@ def bar_normalize(bars: DataFrame, zoned: DataFrame) -> DataFrame:
         F.col("adj_close").alias("AdjClose"),
         F.col("bar_time").alias("UTCDatetime"),
         "timezone",
+        *keep,
     )
 
 

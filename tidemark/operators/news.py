@@ -56,9 +56,12 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
 
 def attach_text(items: DataFrame, texts: DataFrame) -> DataFrame:
-    """Attach article text by link; no page or a null link gives ''."""
-    t = texts.withColumnRenamed("url", "link")
-    return (items.join(t, "link", "left")
+    """Attach article text by link; no page or a null link gives ''.
+
+    Items without a link take no part in the join, where they would all meet in one task.
+    """
+    found = items.where("link IS NOT NULL").join(texts.withColumnRenamed("url", "link"), "link", "left")
+    return (found.unionByName(items.where("link IS NULL"), allowMissingColumns=True)
             .withColumn("full_text", F.coalesce(F.col("full_text"), F.lit(""))))
 
 
@@ -83,19 +86,22 @@ def archive_new_only(batch_items: DataFrame, archived_keys: DataFrame, keys=ITEM
 
 
 def news_archive_rows(tickers: DataFrame, feed: DataFrame, pages: DataFrame,
-                      archived_keys: DataFrame | None = None, ticker_filter: bool = True) -> DataFrame:
+                      archived_paths: DataFrame | None = None, source: str | None = None,
+                      ticker_filter: bool = True) -> DataFrame:
     """New archive rows of a news run, with article text attached.
 
     Responses are limited to the cleaned news tickers (a semi join) unless
     ``ticker_filter`` is false; items are deduplicated to their first
-    arrival before the text join, so each key is joined once.
+    arrival before the text join, so each key is joined once.  Items whose path
+    is in ``archived_paths`` are dropped before any text is extracted.
     """
     responses = feed
     if ticker_filter:
         responses = feed.join(news_tickers(tickers).select("ticker").distinct(), "ticker", "left_semi")
     firsts = first_arrivals(news_items(responses))
-    if archived_keys is not None:
-        firsts = firsts.join(archived_keys.select(*ITEM_KEY), list(ITEM_KEY), "left_anti")
+    if archived_paths is not None:
+        path = archive_key("news", source, F.col("run_date"), F.col("ticker"), F.col("id"))
+        firsts = firsts.withColumn("path", path).join(archived_paths.select("path"), "path", "left_anti").drop("path")
     needed = pages.join(firsts.select(F.col("link").alias("url")).distinct(), "url", "left_semi")
     return attach_text(firsts, page_texts(needed)).select(*ITEM_COLUMNS)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .. import functions as fn
 from ..operators import bars, fx, news, options, quotes, rates, universe
 from ..sinks import append_sink, json_archive, read_snapshot, snapshot_replace
-from ..sinks.archive import document_rows
+from ..sinks.archive import document_rows, read_archive
 from ..sinks.files import read_or_empty
 
 
@@ -62,7 +62,7 @@ def quote_snapshot_job(polls: DataFrame, as_of, target: str, quarantine: str | N
         append_sink(quarantined, quarantine)
     version = snapshot_replace(snapshot, target, keep="symbol")
     spark = polls.sparkSession
-    written = read_snapshot(spark, target, version) if version else snapshot.limit(0)
+    written = read_snapshot(spark, target, version)
     return JobResult(written, {"quarantined": quarantined, "missing": missing})
 
 
@@ -71,7 +71,7 @@ def tagged_snapshot_job(messages: DataFrame, as_of, target: str) -> JobResult:
     snapshot = quotes.tagged_snapshot(messages, as_of)
     version = snapshot_replace(snapshot, target, keep="symbol")
     spark = messages.sparkSession
-    written = read_snapshot(spark, target, version) if version else snapshot.limit(0)
+    written = read_snapshot(spark, target, version)
     return JobResult(written)
 
 
@@ -86,7 +86,7 @@ def option_snapshot_job(positions, chains, feed, as_of, target: str,
     snapshot, duplicates = options.option_snapshot(positions, chains, closes, today, as_of, fallback_quotes)
     version = snapshot_replace(snapshot, target, keep="symbol")
     spark = positions.sparkSession
-    written = read_snapshot(spark, target, version) if version else snapshot.limit(0)
+    written = read_snapshot(spark, target, version)
     return JobResult(written, {"duplicates": duplicates})
 
 
@@ -95,7 +95,7 @@ def fx_snapshot_job(fx_bars: DataFrame, day, as_of, target: str) -> JobResult:
     snapshot = fx.fx_snapshot(fx_bars, day, as_of)
     version = snapshot_replace(snapshot, target, keep="all")
     spark = fx_bars.sparkSession
-    return JobResult(read_snapshot(spark, target, version) if version else snapshot.limit(0))
+    return JobResult(read_snapshot(spark, target, version))
 
 
 def us_rates_job(pages: DataFrame, prefix: str, stored_max, target: str) -> JobResult:
@@ -121,7 +121,7 @@ def news_archive_job(tickers, feed, pages, archive: str, source: str, ledger: st
     The archive path encodes the key, so items already stored are skipped by
     the archive writer itself.
     """
-    rows = news.news_archive_rows(tickers, feed, pages)
+    rows = news.news_archive_rows(tickers, feed, pages, read_archive(feed.sparkSession, archive, "news"), source)
     written = json_archive(document_rows(rows, "news", source, name_col="id"), archive)
     processed = (feed.join(news.news_tickers(tickers).select("ticker").distinct(), "ticker", "left_semi")
                  .select("run_date", "ticker").distinct())
@@ -171,7 +171,7 @@ def news_fundamentals_job(tickers: DataFrame, feed: DataFrame, pages: DataFrame,
     batch = pending.orderBy("position").limit(batch_size).checkpoint()
     names = batch.select("ticker").distinct()
     responses = feed.where(F.col("run_date") == day).join(names, "ticker", "left_semi")
-    rows = news.news_archive_rows(None, responses, pages, ticker_filter=False)
+    rows = news.news_archive_rows(None, responses, pages, read_archive(spark, archive, "news"), source, ticker_filter=False)
     json_archive(document_rows(rows, "news", source, name_col="id"), archive)
     quarterly = quarter_start
     if quarterly is None:

@@ -65,7 +65,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="tidemark-")
-        spark.conf.set(CHECKPOINT_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root

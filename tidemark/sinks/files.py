@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from ..functions import wall_clock
 
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+FOLDER_COLUMN = "folder"
 
 
 def append_sink(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -44,22 +44,31 @@ def append_sink(df: DataFrame, path: str, partition_by: list[str] | None = None,
 def csv_export(df: DataFrame, path: str, partition_by: str | None = "Symbol") -> None:
     """CSV files with a header row, one folder per value of ``partition_by``.
 
-    Instants are written as UTC wall-clock text whatever the session time
-    zone.  The export folder must not exist yet.
+    Times are written as text with as many fractional digits as they have;
+    instants as UTC wall-clock whatever the session time zone.  ``partition_by``
+    stays a data column, because a folder name cannot tell an empty text from
+    null.  Rows of one folder are brought together first, and a folder that
+    outgrows a task is split.  The export folder must not exist yet.
     """
-    cols = [wall_clock(F.col(f.name), "UTC").alias(f.name) if isinstance(f.dataType, TimestampType)
-            else F.col(f.name) for f in df.schema.fields]
-    writer = (df.select(*cols).write.mode("errorifexists").option("header", True)
-              .option("timestampFormat", TIME_FORMAT).option("timestampNTZFormat", TIME_FORMAT))
+    def text(field) -> F.Column:
+        column = F.col(field.name)
+        if isinstance(field.dataType, TimestampType):
+            column = wall_clock(column, "UTC")
+        return column.cast("string").alias(field.name) if isinstance(field.dataType, TimestampType | TimestampNTZType) else column
+
+    rows = df.select(*[text(f) for f in df.schema.fields])
+    if partition_by:
+        rows = rows.withColumn(FOLDER_COLUMN, F.col(partition_by)).hint("rebalance", F.col(FOLDER_COLUMN))
+    writer = rows.write.mode("errorifexists").option("header", True)
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        writer = writer.partitionBy(FOLDER_COLUMN)
     writer.csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read an exported CSV folder back with every column as text."""
+    """Read an exported CSV folder back as text; ``columns`` are its data columns in file order."""
     schema = ", ".join(f"`{c}` STRING" for c in columns)
-    return spark.read.option("header", True).schema(schema).csv(path)
+    return spark.read.option("header", True).schema(schema).csv(path).select(*columns)
 
 
 def keyed_json_export(keyed: DataFrame, path: str) -> None:

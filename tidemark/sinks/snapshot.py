@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
-
 _PREFIX = "version="
 
 
@@ -55,26 +53,15 @@ def read_snapshot(spark: SparkSession, path: str, version: int | None = None) ->
     return spark.read.parquet(version_path(path, v))
 
 
-def snapshot_replace(new: DataFrame, path: str, keep: str = "symbol", version: int | None = None,
-                     allow_empty: bool = False) -> int | None:
-    """Replace a snapshot with ``new`` rows; return the version now current.
+def snapshot_replace(new: DataFrame, path: str, keep: str = "symbol", version: int | None = None) -> int:
+    """Replace a snapshot with ``new`` rows, however few; return the version now current.
 
     ``keep='symbol'`` carries over old rows whose ``Symbol`` is '1' or null
     (quote and option tables); ``keep='all'`` keeps no old row (FX and
-    predictions).  An empty ``new`` keeps the old snapshot unless
-    ``allow_empty``.  ``version`` pins the version number, which makes a
+    predictions).  ``version`` pins the version number, which makes a
     replayed stream batch rewrite its own version instead of adding one.
     """
     spark = new.sparkSession
-    if not allow_empty:
-        # The new rows are computed once, into the shared checkpoint folder:
-        # the emptiness test and the write then read them instead of
-        # re-running the plan that produced them.  A snapshot holds one row
-        # per key, so this copy is small next to the inputs.
-        checkpoint_root(spark)
-        new = new.checkpoint()
-        if new.isEmpty():
-            return current_version(spark, path)
     versions = committed_versions(spark, path)
     base = [v for v in versions if version is None or v < version]
     old = read_snapshot(spark, path, base[-1]) if base else None

@@ -21,9 +21,14 @@ QUOTE_FIELDS = TEXT_FIELDS + NUMBER_FIELDS
 
 
 def is_json_object(text) -> F.Column:
-    """True when the text is one complete JSON object."""
-    return (F.coalesce(F.json_object_keys(text).isNotNull()
-                       & F.rtrim(text).endswith("}"), F.lit(False)))
+    """True when the text is one complete JSON object and nothing else.
+
+    Spark's JSON functions ignore what follows a complete value.  Set inside an
+    array and inside an object, the text must leave both well-formed.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    enclosed = F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(text.rlike(r"^\s*\{") & alone & enclosed, F.lit(False))
 
 
 def parse_payloads(polls: DataFrame, payload: str = "payload",

@@ -24,7 +24,7 @@ def news_archive_stream(spark: SparkSession, landing: str, pages: DataFrame, arc
     """Start the stream that stores each news item once per run date and ticker."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        rows = news.news_archive_rows(None, batch, pages, ticker_filter=False)
+        rows = news.news_archive_rows(None, batch, pages, read_archive(spark, archive, "news"), source, ticker_filter=False)
         json_archive(document_rows(rows, "news", source, name_col="id"), archive)
 
     stream = landed_stream(spark, "news_feed", landing, max_files_per_trigger)

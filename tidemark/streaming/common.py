@@ -55,7 +55,7 @@ def run_available_now(query: StreamingQuery, timeout_s: float | None = None) ->
 def latest_committed_batch(spark: SparkSession, path: str, before: int) -> int | None:
     """The highest batch id below ``before`` whose folder under ``path`` was committed.
 
-    Only folder names are listed (one entry per batch); a folder counts
+    Folder names are listed once and probed from the newest down; a folder counts
     once its ``_SUCCESS`` marker exists, so a crashed attempt is never read.
     """
     jvm = spark.sparkContext._jvm
@@ -63,14 +63,9 @@ def latest_committed_batch(spark: SparkSession, path: str, before: int) -> int |
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return None
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            batch = int(name[len("batch="):])
-            if batch < before and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(batch)
-    return max(found) if found else None
+    names = [status.getPath().getName() for status in fs.listStatus(root)]
+    batches = sorted((int(n.removeprefix("batch=")) for n in names if n.startswith("batch=")), reverse=True)
+    return next((b for b in batches if b < before and fs.exists(jvm.org.apache.hadoop.fs.Path(batch_path(path, b), "_SUCCESS"))), None)
 
 
 def state_before(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:

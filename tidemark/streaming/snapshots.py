@@ -52,7 +52,7 @@ def quote_snapshot_stream(spark: SparkSession, landing: str, target: str, checkp
                        .select("requested", "polled_at", "payload"))
         as_of = dt.datetime.strptime(newest, "%Y%m%d%H") + dt.timedelta(hours=1)
         snapshot, _, _ = quotes.round_snapshot(round_polls, as_of.strftime("%Y-%m-%d %H:%M:%S"))
-        snapshot_replace(snapshot, snapshot_path, keep="all", version=batch_id + 1, allow_empty=True)
+        snapshot_replace(snapshot, snapshot_path, keep="all", version=batch_id + 1)
 
     stream = landed_stream(spark, "quote_polls", landing, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(replace).option("checkpointLocation", checkpoint)
