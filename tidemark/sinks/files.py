@@ -68,7 +68,8 @@ def csv_export(df: DataFrame, path: str, partition_by: str | None = "Symbol") ->
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read an exported CSV folder back as text; ``columns`` are its data columns in file order."""
     schema = ", ".join(f"`{c}` STRING" for c in columns)
-    return spark.read.option("header", True).schema(schema).csv(path).select(*columns)
+    # Any text that no field holds: the reader then tells an empty field (null) from a quoted empty text.
+    return spark.read.option("header", True).option("nullValue", "\x00").schema(schema).csv(path).select(*columns)
 
 
 def keyed_json_export(keyed: DataFrame, path: str) -> None:
