@@ -21,7 +21,7 @@ from .samples import balanced_sample
 from .words import Texts, groups_by_bytes
 
 UNDETERMINED = "und"
-FEATURES = 4096
+FEATURES = 2048
 #: Texts used to fit, per language, and the characters read of each.
 FIT_ROWS = 1000
 FIT_CHARS = 4000
@@ -47,7 +47,7 @@ def features(column: pa.Array) -> np.ndarray:
         if not len(gram):
             break
         whole = owner[:len(gram)] == owner[n - 1:]
-        place = (gram + np.uint32(n << 28)) * np.uint32(2654435761) >> np.uint32(20)
+        place = (gram + np.uint32(n << 28)) * np.uint32(2654435761) >> np.uint32(21)
         counts += np.bincount((owner[:len(gram)] * FEATURES + place)[whole], minlength=len(counts))
     counts = counts.reshape(texts.n, FEATURES)
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)).astype(np.float32)
@@ -103,12 +103,15 @@ def fit(documents: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     if not languages:
         return LanguageCodes((), np.zeros((0, 1)), np.zeros((FEATURES, 1)))
     code = codewords(len(languages))
-    x = features(pa.array([text for _, _, text in found]))
+    texts = pa.record_batch([pa.array([text for _, _, text in found])], names=["text"])
+    x = np.concatenate([features(group["text"]) for group in groups_by_bytes(texts, "text")])
     y = code[[languages.index(language) for language, _, _ in found]]
     balance = np.sqrt(len(found) / np.bincount([languages.index(language) for language, _, _ in found]))
-    weight = np.array([balance[languages.index(language)] for language, _, _ in found])[:, None]
-    left = (x * weight).astype(np.float64)
-    weights = np.linalg.solve(left.T @ left + RIDGE * np.eye(FEATURES), left.T @ (y * weight))
+    weight = np.array([balance[languages.index(language)] for language, _, _ in found], dtype=np.float32)[:, None]
+    x *= weight
+    gram = (x.T @ x).astype(np.float64)
+    gram[np.diag_indices(FEATURES)] += RIDGE
+    weights = np.linalg.solve(gram, x.T @ (y * weight))
     return LanguageCodes(languages, code, weights.astype(np.float32))
 
 

@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 #: Texts are worked through in groups of about this many bytes; a longer text forms its own group.
 GROUP_BYTES = 2 * 1024 * 1024
+#: Most texts in a group, however short.
+GROUP_ROWS = 1024
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -45,7 +47,7 @@ def groups_by_bytes(batch: pa.RecordBatch, column: str, limit: int = GROUP_BYTES
     start = 0
     while start < len(sizes):
         done = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, done + limit, side="right")))
+        stop = min(max(start + 1, int(np.searchsorted(ends, done + limit, side="right"))), start + GROUP_ROWS)
         yield batch.slice(start, stop - start)
         start = stop
 
