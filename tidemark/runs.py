@@ -241,8 +241,9 @@ def resume_point(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_row(spark: SparkSession, base: str) -> DataFrame:
-    """The newest daily bar row per symbol."""
-    return bars.latest_row(_t(spark, base, "bar_feed")).select("symbol", "bar_time", "close", "fetched_at")
+    """The whole newest daily bar row per symbol."""
+    feed = _t(spark, base, "bar_feed")
+    return bars.latest_row(feed).select(*feed.columns)
 
 
 def price_history(spark: SparkSession, base: str) -> DataFrame:

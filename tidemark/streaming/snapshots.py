@@ -1,6 +1,7 @@
 """The equity quote snapshot as a stream of poll rounds.
 
-A round is the UTC hour of ``polled_at``.  Each micro-batch records the
+A round ends at a full UTC hour and holds the polls of the hour up to it, a poll
+exactly on the hour included.  Each micro-batch records the
 newest round seen so far (one row, carried from batch to batch), buffers its
 own polls of that round (older rounds can never become the snapshot again),
 then rebuilds the snapshot from every buffered poll of the round, so a round
@@ -36,7 +37,7 @@ def quote_snapshot_stream(spark: SparkSession, landing: str, target: str, checkp
     buffer_path, rounds_path, snapshot_path = f"{root}/polls", f"{root}/rounds", f"{root}/snapshot"
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        polls = batch.withColumn("round", F.date_format(wall_clock(F.col("polled_at"), "UTC"), ROUND_FORMAT))
+        polls = batch.withColumn("round", F.date_format(wall_clock(F.col("polled_at") - F.expr("INTERVAL 1 MICROSECOND"), "UTC"), ROUND_FORMAT))
         seen = state_before(spark, rounds_path, ROUND_SCHEMA, batch_id)
         (seen.unionByName(polls.select("round")).agg(F.max("round").alias("round"))
          .write.mode("overwrite").parquet(batch_path(rounds_path, batch_id)))
