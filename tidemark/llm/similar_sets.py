@@ -32,7 +32,9 @@ from .words import Texts, Words, groups_by_bytes, mix
 NGRAM_WORDS = 5
 MIN_PERCENT = 80
 #: 64-bit words of the parity sketch that bounds how many members two sets differ in.
-SKETCH_WORDS = 16
+SKETCH_WORDS = 64
+#: The search of long lists folds sketches to this many words.
+FOLDED_WORDS = 16
 #: Rows of a list that are compared in one place; longer lists are compared block by block.
 BLOCK_ROWS = 2048
 #: Open pairs reported per set in the first search of a list; each further search reports eight times as many.
@@ -189,7 +191,7 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     small = sets.select("id", "size", "sketch")
     side = lambda c: small.select(F.col("id").alias(c), F.struct("size", "sketch").alias(f"set_{c}"))
     sizes = F.col("set_a.size") + F.col("set_b.size")
-    differ = sum((F.bit_count(F.col("set_a.sketch")[i].bitwiseXOR(F.col("set_b.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    differ = F.aggregate(F.zip_with("set_a.sketch", "set_b.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
     near = (pairs.join(side("a"), "a").join(side("b"), "b")
             .where((100 * F.least("set_a.size", "set_b.size") >= percent * F.greatest("set_a.size", "set_b.size"))
                    & ((100 + percent) * differ <= (100 - percent) * sizes)).select("a", "b"))
@@ -268,7 +270,8 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...
         if not len(batch):
             continue
         now = [batch[c].to_numpy() for c in ("place", "id", "component", "size")]
-        now.append(batch["sketch"].flatten().to_numpy().reshape(len(batch), SKETCH_WORDS))
+        words = batch["sketch"].flatten().to_numpy().reshape(len(batch), -1, FOLDED_WORDS)
+        now.append(np.bitwise_xor.reduce(words, axis=1))
         held = now if held is None else [np.concatenate(x) for x in zip(held, now, strict=True)]
         ends = np.flatnonzero(held[0][1:] != held[0][:-1]) + 1
         for start, end in zip(np.concatenate([[0], ends[:-1]]), ends, strict=True) if len(ends) else ():
