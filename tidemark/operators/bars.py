@@ -110,12 +110,17 @@ def intraday_candidates(feed: DataFrame, cut, as_of) -> DataFrame:
     marks = symbol_marks(stored_bars(feed, cut))
     landed = feed.where((F.col("interval") == "30m") & (F.col("fetched_at") >= _ts(cut))
                         & (F.col("fetched_at") <= as_of_c))
+    return latest_landing(bars_past_marks(landed, marks, as_of))
+
+
+def bars_past_marks(landed: DataFrame, marks: DataFrame, as_of, time: str = "bar_time") -> DataFrame:
+    """Landed bars after their symbol's mark (default ``as_of`` minus 59 days) and up to ``as_of`` + 1 minute."""
+    as_of_c = _ts(as_of)
     start = F.coalesce(F.col("max_time"), as_of_c - F.expr(f"INTERVAL {BACKFILL_DAYS} DAYS"))
-    kept = (landed.join(marks, "symbol", "left")
-            .where((F.col("bar_time") > start)
-                   & (F.col("bar_time") <= as_of_c + F.expr("INTERVAL 1 MINUTE")))
+    return (landed.join(marks, "symbol", "left")
+            .where((F.col(time) > start)
+                   & (F.col(time) <= as_of_c + F.expr("INTERVAL 1 MINUTE")))
             .drop("max_time"))
-    return latest_landing(kept)
 
 
 def daily_prices(feed: DataFrame) -> DataFrame:

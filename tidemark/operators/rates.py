@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import rate_cell_value, rate_header_date
-from ..sources.html import explode_cells, table_rows
+from ..sources.html import explode_cells, table_row_count, table_rows
 
 # The 38 row labels of the rate table, in row order (heading rows included).
 RATE_INSTRUMENTS = (
@@ -47,6 +47,11 @@ def split_by_row_count(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
+def unusable_pages(pages: DataFrame) -> DataFrame:
+    """Pages without a rate table of exactly 38 body rows, a missing table or text included."""
+    return pages.where(~F.coalesce(table_row_count(F.col("html")) == len(RATE_INSTRUMENTS), F.lit(False)))
+
+
 def _labels(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(list(enumerate(RATE_INSTRUMENTS)), "row_pos int, instrument string")
 
@@ -81,8 +86,8 @@ def rate_cell_parse(cells: DataFrame) -> DataFrame:
                         rate_cell_value(F.col("cell")).alias("value"))
 
 
-def rates_pivot(parsed: DataFrame, stored_max=None) -> DataFrame:
-    """One row per date with the 30 series as double columns.
+def rates_pivot(parsed: DataFrame, stored_max=None, keys: tuple[str, ...] = ("Date",)) -> DataFrame:
+    """One row per date (or per ``keys``) with the 30 series as double columns.
 
     A date on several pages takes the value of the most recently fetched
     page.  This is one aggregation keyed by date with one conditional
@@ -94,7 +99,7 @@ def rates_pivot(parsed: DataFrame, stored_max=None) -> DataFrame:
         cells = cells.where(F.col("Date") > F.lit(stored_max).cast("date"))
     aggs = [F.max(F.when(F.col("instrument") == name, F.struct("fetched_at", "value")))["value"]
             .alias(name) for name in RATE_SERIES]
-    return cells.groupBy("Date").agg(*aggs)
+    return cells.groupBy(*keys).agg(*aggs)
 
 
 def us_rates(pages: DataFrame, prefix: str, stored_max=None) -> tuple[DataFrame, DataFrame]:

@@ -7,17 +7,24 @@ from the sink) and any side outputs such as rejected symbols.
 
 from __future__ import annotations
 
+import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import functions as fn
 from ..operators import bars, fx, news, options, quotes, rates, universe
 from ..sinks import append_sink, json_archive, read_snapshot, snapshot_replace
 from ..sinks.archive import document_rows, read_archive
+from ..session import scratch_path
 from ..sinks.files import read_or_empty
 
+#: Symbol lists with a daily load of intraday bars, in the order the loads run.
+REGIONS = ("asia", "us")
+
 
 @dataclass
 class JobResult:
@@ -197,6 +204,110 @@ def news_fundamentals_job(tickers: DataFrame, feed: DataFrame, pages: DataFrame,
     return JobResult(response, {"batch": batch})
 
 
-__all__ = ["JobResult", "factors_job", "financials_archive_job", "fx_history_job", "fx_snapshot_job",
+def reject_rows(tickers: DataFrame, zones: DataFrame, polls: DataFrame, positions: DataFrame, chains: DataFrame,
+                pages: DataFrame, prefix: str, as_of) -> DataFrame:
+    """``(reason, item)`` of everything the loads run at ``as_of`` leave out."""
+    def listed(rows: DataFrame, reason, item) -> DataFrame:
+        return rows.select((F.lit(reason) if isinstance(reason, str) else reason).alias("reason"), F.col(item).alias("item"))
+
+    why = F.when(F.col("exchange").isNull(), "no exchange").otherwise("no zone")
+    regions = [listed(universe.regional_symbols(tickers, zones, name)[1], why, "symbol") for name in REGIONS]
+    _, _, missing = quotes.quote_snapshot(polls, as_of)
+    live = options.unexpired_contracts(positions, _today_new_york(as_of))
+    kept = options.dedup_contracts(options.contract_union(live))
+    matched = options.option_chain_match(kept, options.newest_quotes(options.wanted_chains(chains, kept), as_of))
+    fetched = rates.rate_pages(pages, prefix).where(F.col("fetched_at") <= fn.instant(as_of))
+    parts = [*regions, listed(missing, "no quote", "requested"),
+             listed(kept.where("dup_count > 0"), "duplicate position", "key"),
+             listed(kept.join(matched.select("key"), "key", "left_anti"), "no option quote", "key"),
+             listed(rates.unusable_pages(fetched), "bad rate page", "url")]
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
+def reject_report_job(tickers, zones, polls, positions, chains, pages, prefix: str, as_of, target: str) -> JobResult:
+    """Write the report of rejected symbols, quotes, positions and pages as a new table at ``target``."""
+    reject_rows(tickers, zones, polls, positions, chains, pages, prefix, as_of).write.parquet(target)
+    return JobResult(tickers.sparkSession.read.parquet(target))
+
+
+def resumed_bars_load(staged: DataFrame, date: dt.date, target: str) -> None:
+    """Append ``date``'s staged bars past each symbol's newest bar in the table at ``target``."""
+    stored = read_or_empty(staged.sparkSession, target, "Symbol STRING, UTCDatetime TIMESTAMP")
+    marks = bars.symbol_marks(stored, "Symbol", "UTCDatetime")
+    today = staged.where(F.col("load_date") == F.lit(date))
+    append_sink(bars.bars_past_marks(today, marks, date + dt.timedelta(days=1), time="UTCDatetime"), target)
+
+
+def resumed_rates_load(staged: DataFrame, date: dt.date, target: str) -> None:
+    """Append ``date``'s staged rates after the newest date in the table at ``target``."""
+    stored = read_or_empty(staged.sparkSession, target, "Date DATE")
+    append_sink(rates.rows_after_watermark(staged.where(F.col("load_date") == F.lit(date)), stored, "Date"), target)
+
+
+def staged_by_day(rows: DataFrame) -> tuple[DataFrame, list[dt.date]]:
+    """``rows`` written once with a folder per ``load_date``, and these dates in order."""
+    path = scratch_path(rows.sparkSession, "staged")
+    rows.repartition("load_date").write.partitionBy("load_date").parquet(path)
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return staged, sorted(row.load_date for row in staged.select("load_date").distinct().collect())  # one row per calendar day
+
+
+def daily_loads_job(tickers: DataFrame, zones: DataFrame, feed: DataFrame, pages: DataFrame, prefix: str,
+                    bars_target: str, rates_target: str, report_target: str) -> JobResult:
+    """Run the loads of every day on which bars or rate pages landed, oldest day first.
+
+    Each load sees what landed on its day and resumes from its own stored
+    table, so a day that is run again adds nothing.  All days are parsed and
+    normalized at once; only the comparison with the stored table runs day by
+    day.  The regions share a table:
+    a symbol on both lists belongs to the first region, after whose load the
+    second would find nothing new, so one append per day serves both.  Bars and
+    rates have nothing in common and run side by side.  Stored rows carry the
+    day and the load that added them; the log returned is counted from them.
+    What the loads reject (symbols without exchange or zone, pages without a
+    whole rate table) is written to ``report_target``.
+    """
+    spark = feed.sparkSession
+    landed, rate_pages = feed.where(F.col("interval") == "30m"), rates.rate_pages(pages, prefix)
+    listed = []
+    for place, name in enumerate(REGIONS):
+        zoned, rejected = universe.regional_symbols(tickers, zones, name)
+        listed.append(zoned.select("symbol", F.struct(F.lit(place), "exchange", "timezone", F.lit(name).alias("load")).alias("region")))
+        append_sink(rejected.select(F.lit(name).alias("load"), F.col("symbol").alias("item")), report_target)
+    append_sink(rates.unusable_pages(rate_pages).select(F.lit("rates").alias("load"), F.col("url").alias("item")), report_target)
+    zoned = (reduce(DataFrame.union, listed).groupBy("symbol").agg(F.min("region").alias("region"))
+             .select("symbol", "region.exchange", "region.timezone", "region.load"))
+    day = fn.utc_date(F.col("fetched_at"))
+    newest = bars.latest_landing(landed.withColumn("load_date", day), ("symbol", "interval", "bar_time", "load_date"))
+    new_bars, bar_days = staged_by_day(bars.bar_normalize(newest, zoned, keep=("load", "load_date")))
+    cells = rates.rate_cell_parse(rates.rate_cell_filter(rates.rate_cells(rate_pages))).withColumn("load_date", day)
+    new_rates, rate_days = staged_by_day(rates.rates_pivot(cells, keys=("load_date", "Date")).withColumn("load", F.lit("rates")))
+
+    def load_rates() -> None:
+        for date in rate_days:
+            resumed_rates_load(new_rates, date, rates_target)
+
+    with ThreadPoolExecutor(1) as beside:
+        rates_done = beside.submit(load_rates)
+        for date in bar_days:
+            resumed_bars_load(new_bars, date, bars_target)
+        rates_done.result()
+
+    added = F.count("newest").alias("rows_added"), F.max("newest").alias("newest")
+    tags = "load_date DATE, load STRING"
+    stored = (read_or_empty(spark, bars_target, f"UTCDatetime TIMESTAMP, {tags}").select("load_date", "load", F.col("UTCDatetime").alias("newest"))
+              .unionByName(read_or_empty(spark, rates_target, f"Date DATE, {tags}").select(
+                  "load_date", "load", F.timestamp_seconds(F.unix_date("Date").cast("long") * 86400).alias("newest"))))
+    dates = landed.select(day.alias("load_date")).union(rate_pages.select(day)).where("load_date IS NOT NULL").distinct()
+    loads = dates.select("load_date", F.explode(F.array(*[F.lit(name) for name in (*REGIONS, "rates")])).alias("load"))
+    table = Window.partitionBy(F.col("load") == "rates").orderBy("load_date", "load")  # 'asia' runs before 'us'
+    log = loads.join(stored.groupBy("load_date", "load").agg(*added), ["load_date", "load"], "left").select(
+        "load_date", "load", F.coalesce("rows_added", F.lit(0)).alias("rows_added"),
+        F.coalesce(F.sum("rows_added").over(table), F.lit(0)).alias("rows_stored"),
+        F.max("newest").over(table).alias("newest_stored"))
+    return JobResult(log, {"rejected": spark.read.parquet(report_target)})
+
+
+__all__ = ["JobResult", "daily_loads_job", "factors_job", "financials_archive_job", "fx_history_job", "fx_snapshot_job",
            "intraday_bars_job", "intraday_bars_rows", "news_archive_job", "news_fundamentals_job",
-           "option_snapshot_job", "quote_snapshot_job", "tagged_snapshot_job", "us_rates_job"]
+           "option_snapshot_job", "quote_snapshot_job", "reject_report_job", "reject_rows", "tagged_snapshot_job", "us_rates_job"]

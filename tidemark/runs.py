@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import functions as fn
-from .operators import bars, fx, news, options, quotes, rates, universe
+from .operators import bars, fx, news, options, quotes, rates, reaction, universe
 from .plans import jobs
 from .session import scratch_path
 from . import sinks as sink
@@ -36,6 +36,7 @@ LOAD_AS_OF = "2025-03-15 00:00:00"
 QUOTE_AS_OF = "2025-03-07 22:30:00"
 EARLIER_QUOTE_AS_OF = "2025-03-06 22:30:00"
 TAGGED_AS_OF = "2025-03-08 00:00:00"
+REJECTS_AS_OF = "2025-02-03 09:00:00"
 OPTION_AS_OF = "2025-02-20 21:00:00"
 OPTION_TODAY = "2025-02-20"
 CONTRACT_LIMIT = 100
@@ -141,6 +142,30 @@ def job_financials_archive(spark: SparkSession, base: str) -> DataFrame:
     return result.rows
 
 
+def job_daily_loads(spark: SparkSession, base: str) -> DataFrame:
+    """Log of every day's bar and rate loads into tables that start empty."""
+    return jobs.daily_loads_job(_t(spark, base, "tickers"), _t(spark, base, "exchange_zones"), _t(spark, base, "bar_feed"),
+                                _t(spark, base, "web_pages"), RATE_SITE, scratch_path(spark, "bars"),
+                                scratch_path(spark, "rates"), scratch_path(spark, "rejected")).rows
+
+
+def job_reject_report(spark: SparkSession, base: str) -> DataFrame:
+    """What the loads run at REJECTS_AS_OF leave out, and why."""
+    names = ("tickers", "exchange_zones", "quote_polls", "option_positions", "option_chains", "web_pages")
+    return jobs.reject_report_job(*[_t(spark, base, n) for n in names], RATE_SITE, REJECTS_AS_OF,
+                                  scratch_path(spark, "rejects")).rows
+
+
+def job_position_marks(spark: SparkSession, base: str) -> DataFrame:
+    """Daily value of every option position from its first quote to its expiration."""
+    return options.position_marks(_t(spark, base, "option_positions"), _t(spark, base, "option_chains"))
+
+
+def job_news_reaction(spark: SparkSession, base: str) -> DataFrame:
+    """Price reaction to every article of a ticker with 30-minute bars."""
+    return reaction.news_reaction(_t(spark, base, "news_feed"), _t(spark, base, "bar_feed"))
+
+
 # -- universe and lookups -----------------------------------------------------------------
 
 def symbol_list_scan(spark: SparkSession, base: str) -> DataFrame:
