@@ -222,7 +222,9 @@ def read_captures(requests: DataFrame, index: DataFrame, id_column: str = "page_
                  ("record_type", pa.string()), ("refers_to", pa.int64())]))
 
     key = F.concat_ws(" ", capture_key(F.col(url_column)), F.coalesce(F.col(id_column).cast("string"), F.lit("-")))
-    wanted = requests.select(key.alias("key")).distinct().repartitionByRange("key").sortWithinPartitions("key")
+    # Keys are far smaller than the records they ask for: a stated number of tasks keeps Spark from merging them by size.
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = requests.select(key.alias("key")).distinct().repartitionByRange(tasks, "key").sortWithinPartitions("key")
     return wanted.mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
