@@ -48,6 +48,23 @@ def test_each_load_resumes_from_its_table(spark, tables, workdir):
     assert spark.read.parquet(paths[0]).count() == 4
 
 
+@pytest.mark.parametrize("region, closes", [("asia", [1.0, 2.0]), ("us", [2.0, 4.0, 5.0])])
+def test_a_repeated_bar_load_adds_nothing(spark, tables, workdir, region, closes):
+    tickers, zones, feed, _ = tables
+    load = lambda: jobs.intraday_bars_job(tickers, zones, feed, region, None, "2025-01-04 00:00:00", workdir + "/bars").rows
+    assert sorted(r.Close for r in load().collect()) == closes
+    assert load().count() == 0
+    assert spark.read.parquet(workdir + "/bars").count() == len(closes)
+
+
+def test_repeated_rate_and_factor_loads_add_nothing(spark, sf001, workdir):
+    pages, factors = read_table(spark, sf001, "web_pages"), read_table(spark, sf001, "factor_rows")
+    for load in (lambda: jobs.us_rates_job(pages, runs.RATE_SITE, None, workdir + "/rates"),
+                 lambda: jobs.factors_job(factors, None, workdir + "/factors")):
+        assert load().rows.count() > 0
+        assert load().rows.count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_reject_report_agrees_with_the_jobs(spark, request, folder, monkeypatch):
     base = request.getfixturevalue(folder)

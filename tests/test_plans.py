@@ -50,6 +50,12 @@ def test_option_quotes_reduce_per_contract_before_the_shuffle(spark, smallest):
     assert "partial_min" in text
 
 
+def test_daily_prices_scan_only_their_dates(spark, smallest):
+    for name in ("price_history", "eod_price_range"):
+        text = plan_text(getattr(runs, name)(spark, smallest))
+        assert "GreaterThanOrEqual(bar_time" in text and "LessThan(bar_time" in text
+
+
 def test_last_close_scans_only_its_window(spark, smallest):
     text = plan_text(bars.last_close(read_table(spark, smallest, "bar_feed"), runs.OPTION_AS_OF))
     assert "GreaterThanOrEqual(bar_time" in text and "LessThanOrEqual(bar_time" in text

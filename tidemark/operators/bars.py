@@ -99,17 +99,18 @@ def bar_normalize(bars: DataFrame, zoned: DataFrame, keep: tuple[str, ...] = ())
     )
 
 
-def intraday_candidates(feed: DataFrame, cut, as_of) -> DataFrame:
+def intraday_candidates(feed: DataFrame, cut, as_of, marks: DataFrame | None = None) -> DataFrame:
     """New '30m' bars of a daily load, one per bar (the latest landing wins).
 
     Stored bars landed before ``cut``; candidates landed in ``[cut, as_of]``
     with ``mark < bar_time <= as_of + 1 minute`` where the mark defaults to
-    ``as_of`` minus 59 days.
+    ``as_of`` minus 59 days.  With ``marks`` of a stored table those count
+    instead, and everything landed up to ``as_of`` is a candidate.
     """
-    as_of_c = _ts(as_of)
-    marks = symbol_marks(stored_bars(feed, cut))
-    landed = feed.where((F.col("interval") == "30m") & (F.col("fetched_at") >= _ts(cut))
-                        & (F.col("fetched_at") <= as_of_c))
+    landed = feed.where((F.col("interval") == "30m") & (F.col("fetched_at") <= _ts(as_of)))
+    if marks is None:
+        marks = symbol_marks(stored_bars(feed, cut))
+        landed = landed.where(F.col("fetched_at") >= _ts(cut))
     return latest_landing(bars_past_marks(landed, marks, as_of))
 
 
@@ -123,13 +124,20 @@ def bars_past_marks(landed: DataFrame, marks: DataFrame, as_of, time: str = "bar
             .drop("max_time"))
 
 
-def daily_prices(feed: DataFrame) -> DataFrame:
+def daily_prices(feed: DataFrame, start=None, end=None) -> DataFrame:
     """Daily prices from '1d' bars, the latest landing per bar.
 
     ``Date`` is the exchange-local trading date: a daily bar's time is the
     local midnight as an instant, so the UTC date of ``bar_time + 12 hours``.
+    Optional inclusive dates bound the bars that are read.
     """
-    daily = latest_landing(feed.where(F.col("interval") == "1d"))
+    noon = lambda date, days: F.timestamp_seconds((F.unix_date(F.lit(date).cast("date")) + days).cast("long") * 86400 + 43200)
+    landed = feed.where(F.col("interval") == "1d")
+    if start is not None:
+        landed = landed.where(F.col("bar_time") >= noon(start, -1))
+    if end is not None:
+        landed = landed.where(F.col("bar_time") < noon(end, 0))
+    daily = latest_landing(landed)
     return daily.select(
         utc_date(F.col("bar_time") + F.expr("INTERVAL 12 HOURS")).alias("Date"),
         F.col("symbol").alias("Symbol"),

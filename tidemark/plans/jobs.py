@@ -19,7 +19,7 @@ from .. import functions as fn
 from ..operators import bars, fx, news, options, quotes, rates, universe
 from ..sinks import append_sink, json_archive, read_snapshot, snapshot_replace
 from ..sinks.archive import document_rows, read_archive
-from ..session import scratch_path
+from ..session import checkpointed, scratch_path
 from ..sinks.files import read_or_empty
 
 #: Symbol lists with a daily load of intraday bars, in the order the loads run.
@@ -39,21 +39,31 @@ def _today_new_york(as_of: str) -> F.Column:
 
 
 def intraday_bars_rows(tickers: DataFrame, zones: DataFrame, feed: DataFrame, list_name: str,
-                       cut, as_of) -> tuple[DataFrame, DataFrame]:
-    """New 30-minute bars of a regional daily load and the rejected symbols."""
+                       cut, as_of, marks: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """New 30-minute bars of a regional daily load and the rejected symbols.
+
+    Other regions' bars are left out before bars are shuffled.
+    """
     zoned, rejected = universe.regional_symbols(tickers, zones, list_name)
-    candidates = bars.intraday_candidates(feed, cut, as_of)
+    regional = feed.join(zoned.select("symbol"), "symbol", "left_semi")
+    candidates = bars.intraday_candidates(regional, cut, as_of, marks)
     return bars.bar_normalize(candidates, zoned).select(*bars.BARS_COLUMNS), rejected
 
 
 def intraday_bars_job(tickers, zones, feed, list_name: str, cut, as_of, target: str) -> JobResult:
     """Append each regional symbol's bars past its high-water mark to ``target``.
 
+    Marks are those of the bars landed before ``cut``; with ``cut`` None they are
+    read from ``target`` itself, so a load that is run again adds nothing.
     The new rows are checkpointed first, so the append writes exactly the
     rows returned and a lost executor does not recompute the load.
     """
-    rows, rejected = intraday_bars_rows(tickers, zones, feed, list_name, cut, as_of)
-    new = rows.checkpoint()
+    marks = None
+    if cut is None:
+        stored = read_or_empty(feed.sparkSession, target, "Symbol STRING, UTCDatetime TIMESTAMP")
+        marks = bars.symbol_marks(stored, "Symbol", "UTCDatetime")
+    rows, rejected = intraday_bars_rows(tickers, zones, feed, list_name, cut, as_of, marks)
+    new = checkpointed(rows)
     append_sink(new, target)
     return JobResult(new, {"rejected": rejected})
 
@@ -105,19 +115,26 @@ def fx_snapshot_job(fx_bars: DataFrame, day, as_of, target: str) -> JobResult:
     return JobResult(read_snapshot(spark, target, version))
 
 
+def _after_stored(rows: DataFrame, stored_max, target: str) -> DataFrame:
+    """``rows``, without a given mark only those after the newest date in ``target``."""
+    if stored_max is not None:
+        return rows
+    return rates.rows_after_watermark(rows, read_or_empty(rows.sparkSession, target, "Date DATE"), "Date")
+
+
 def us_rates_job(pages: DataFrame, prefix: str, stored_max, target: str) -> JobResult:
-    """Append rate dates after ``stored_max`` to the wide rates table."""
+    """Append rate dates after ``stored_max`` (default: the newest date in ``target``) to the wide rates table."""
     wide, rejected = rates.us_rates(pages, prefix, stored_max)
-    new = wide.select("Date", *rates.RATE_SERIES).checkpoint()
+    new = checkpointed(_after_stored(wide.select("Date", *rates.RATE_SERIES), stored_max, target))
     append_sink(new, target)
     return JobResult(new, {"rejected": rejected})
 
 
 def factors_job(factor_rows: DataFrame, stored_max, target: str) -> JobResult:
-    """Append monthly factor rows dated after ``stored_max``."""
+    """Append monthly factor rows dated after ``stored_max`` (default: the newest date in ``target``)."""
     rows = rates.rows_after_mark(factor_rows, "date_ff_factors", stored_max).select(
         F.col("date_ff_factors").alias("Date"), "mkt_rf", "smb", "hml", "rf")
-    new = rows.checkpoint()
+    new = checkpointed(_after_stored(rows, stored_max, target))
     append_sink(new, target)
     return JobResult(new)
 
@@ -149,7 +166,7 @@ def fx_history_job(fx_bars: DataFrame, tickers: DataFrame, stored_path: str, as_
     """Append daily FX bars dated after the stored history's newest date to ``stored_path``."""
     spark = fx_bars.sparkSession
     stored = read_or_empty(spark, stored_path, "Date DATE")
-    rows = fx.fx_history(fx_bars, tickers, stored, as_of, first_date).checkpoint()
+    rows = checkpointed(fx.fx_history(fx_bars, tickers, stored, as_of, first_date))
     append_sink(rows, stored_path)
     return JobResult(rows)
 
@@ -175,7 +192,7 @@ def news_fundamentals_job(tickers: DataFrame, feed: DataFrame, pages: DataFrame,
     pending = lines.join(done.select("ticker").distinct(), "ticker", "left_anti")
     if start is not None:
         pending = pending.where(F.col("position") >= start)
-    batch = pending.orderBy("position").limit(batch_size).checkpoint()
+    batch = checkpointed(pending.orderBy("position").limit(batch_size))
     names = batch.select("ticker").distinct()
     responses = feed.where(F.col("run_date") == day).join(names, "ticker", "left_semi")
     rows = news.news_archive_rows(None, responses, pages, read_archive(spark, archive, "news"), source, ticker_filter=False)

@@ -273,12 +273,13 @@ def latest_row(spark: SparkSession, base: str) -> DataFrame:
 
 def price_history(spark: SparkSession, base: str) -> DataFrame:
     """Daily prices of every symbol between PRICE_START and PRICE_END, by date."""
-    return bars.price_history(bars.daily_prices(_t(spark, base, "bar_feed")), None, PRICE_START, PRICE_END)
+    return bars.price_history(bars.daily_prices(_t(spark, base, "bar_feed"), PRICE_START, PRICE_END),
+                              None, PRICE_START, PRICE_END)
 
 
 def eod_price_range(spark: SparkSession, base: str) -> DataFrame:
     """Daily prices of HISTORY_SYMBOL between HISTORY_START and HISTORY_END."""
-    return bars.eod_price_range(bars.daily_prices(_t(spark, base, "bar_feed")), HISTORY_SYMBOL,
+    return bars.eod_price_range(bars.daily_prices(_t(spark, base, "bar_feed"), HISTORY_START, HISTORY_END), HISTORY_SYMBOL,
                                 HISTORY_START, HISTORY_END)
 
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -70,6 +70,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once into the shared checkpoint folder, whether or not the session has set one."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
