@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import pytest
@@ -178,6 +179,22 @@ def test_licences_are_found_in_other_spellings(spark):
     assert {(r.doc_id, r.licence, r.entire_text) for r in got} == {(0, "ISC", True), (2, "MIT", False)}
 
 
+def test_licence_files_are_found_as_distributed(spark):
+    """Holders and surrounding sentences are made up for the test; terms are wrapped as in licence files."""
+    full = licences.full_texts()
+    holder = "Copyright (c) 2020 A. Person\n\n"
+    mit = "\n".join(textwrap.wrap(next(t for n, t in licences.known_licences() if n == "MIT" and len(t) > 500), 78))
+    texts = {("MIT", True): [f"MIT License\n\n{holder}{mit}\n", f"The MIT License (MIT)\n\n{holder}{mit}", holder + mit],
+             ("MIT", False): [f"# A tool\nIt prints words.\n\n{holder}{mit}\n"]}
+    for name, (title, terms, advice) in full.items():
+        texts[name, True] = ["\n\n".join([title, terms, advice]), terms, f"{title}\n\n{terms}"]
+        texts[name, False] = [f"These words are not part of it.\n\n{title}\n\n{terms}"]
+    rows = [(i, text, *want) for i, (want, text) in enumerate((want, t) for want, ts in texts.items() for t in ts)]
+    got = licences.scan(spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")).collect()
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-3-Clause"} <= set(full)
+    assert sorted((r.doc_id, r.licence, r.entire_text) for r in got) == [(i, name, entire) for i, _, name, entire in rows]
+
+
 def test_held_out_quality_and_language(spark, sf001):
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
     scores = runs.compression_quality_scores(spark, sf001).join(labels, "doc_id").where("held_out")
