@@ -147,15 +147,34 @@ def test_word_rules_match_plain_python(documents, rows):
 def test_mixture_keeps_every_source_within_one_block(spark):
     sizes, weights = {"a": 900, "b": 200, None: 130}, {"a": 5.0, "b": 3.0, None: 2.0}
     rows = [(i, s) for s, n in sizes.items() for i in range(n)]
-    placed = mixing.interleave(spark.createDataFrame(rows, "doc_id long, source string"), weights, block_documents=10, cycle_slots=20, bucket_rows=100)
+    placed = mixing.interleave(spark.createDataFrame(rows, "doc_id long, source string"), weights, block_documents=10, bucket_rows=100)
     got = placed.select("slot", "source", "doc_id", "place").collect()
     assert sorted(((r.doc_id, str(r.source)) for r in got)) == sorted((i, str(s)) for i, s in rows)
     assert len({(r.slot, r.place) for r in got}) == len(rows)
     order = [s for _, s in sorted({(r.slot, r.source) for r in got}, key=lambda x: x[0])]
-    shares = mixing.whole_shares(weights, 20)
     for end in range(1, 40):  # before any source runs out
-        for s, share in shares.items():
-            assert abs(order[:end].count(s) - end * share / 20) < 1
+        for s, weight in weights.items():
+            assert abs(order[:end].count(s) - end * weight / 10) < 1
+
+
+@pytest.mark.parametrize("weights", [[0.5, *[0.5 / 19] * 19], [1.0] * 1500, [k ** 0.5 for k in range(1, 40)]])
+def test_mixture_follows_exact_weights_at_any_length(weights):
+    total = sum(weights)
+    blocks = {str(i): int(30_000 * w / total) + 1 for i, w in enumerate(weights)}
+    slots = mixing.timetable(blocks, {str(i): w for i, w in enumerate(weights)})
+    assert sorted(slot for taken in slots.values() for slot in taken) == list(range(sum(blocks.values())))
+    for i, w in enumerate(weights):
+        before_any_ends = slots[str(i)][slots[str(i)] < 0.95 * min(n * total / w for n, w in zip(blocks.values(), weights, strict=True))]
+        number = range(len(before_any_ends))
+        assert all(abs(k - slot * w / total) < 1.001 and abs(k + 1 - (slot + 1) * w / total) < 1.001
+                   for k, slot in zip(number, before_any_ends, strict=True))
+
+
+def test_mixture_shares_the_flow_when_a_source_runs_out():
+    slots = mixing.timetable({"a": 10, "b": 100, "c": 100}, {"a": 2.0, "b": 1.0, "c": 1.0})
+    assert max(slots["a"]) < 20
+    for end in range(20, 210):
+        assert abs(sum(slots["b"] < end) - (end - 10) / 2) < 1.001
 
 
 def test_archives_give_every_page_back(spark):

@@ -1,65 +1,60 @@
 """Interleaving sources so that every stretch of the output holds their target shares.
 
 The output is a row of slots, each taken by one block of documents of one
-source.  A source of weight ``w`` must place its ``j``-th block (from 0) between
-its release time ``floor(j / w)`` and its deadline ``ceil((j + 1) / w)``, and the
-released block with the earliest deadline goes first.  At any slot every source
-is then less than one block away from its share.  Weights are whole numbers of
-blocks per cycle, so one cycle's timetable is enough for all data; when a
-source runs out, a new phase shares the slots among the rest.
+source.  Imagine all sources flowing in at once, each at its exact weight, and
+the rest sharing the flow when one runs out.  A block may take a slot once its
+first part flows in (its release) and must have one when its last part has (its
+deadline); the released block with the earliest deadline goes first.  The flow
+itself fits these limits, so whole blocks do too, and at any slot every source
+is less than one block away from its share, however many sources there are.
 """
 
 from __future__ import annotations
 
+import heapq
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Documents per block, and slots in one cycle of the timetable.
+#: Documents per block.
 BLOCK_DOCUMENTS = 16
-CYCLE_SLOTS = 1000
+#: Slots of one source that the timetable keeps in one row.
+ROW_SLOTS = 1024
 #: Rows that one task numbers on its own.
 BUCKET_ROWS = 20_000
-
-
-def whole_shares(weights: dict[str | None, float], slots: int) -> dict[str | None, int]:
-    """Slots per cycle of each source, at least one, adding up to ``slots`` (largest remainders first)."""
-    if len(weights) > slots:
-        raise ValueError(f"{len(weights)} sources need a cycle of at least as many slots, not {slots}")
-    total, spare = sum(weights.values()), slots - len(weights)
-    exact = {s: spare * w / total for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))[: slots - sum(shares.values())]:
-        shares[s] += 1
-    return shares
-
-
-def timetable(shares: dict[str | None, int]) -> dict[str | None, list[int]]:
-    """The slots of each source within one cycle, by earliest deadline among released blocks."""
-    slots = sum(shares.values())
-    taken: dict[str | None, list[int]] = {s: [] for s in shares}
-    for slot in range(slots):
-        ready = [(-(-(len(taken[s]) + 1) * slots // n), str(s), s) for s, n in shares.items()
-                 if len(taken[s]) < n and len(taken[s]) * slots // n <= slot]
-        taken[min(ready, key=lambda x: x[:2])[2]].append(slot)
-    return taken
-
-
-def phases(blocks: dict[str | None, int], weights: dict[str | None, float], slots: int) -> list[tuple]:
-    """``(source, from_block, to_block, first_slot, cycle, slots_in_cycle)``, a row per source and phase.
-
-    A phase ends with the slot in which a source places its last block.
-    """
-    left, done, start, rows = dict(blocks), dict.fromkeys(blocks, 0), 0, []
-    while left := {s: n for s, n in left.items() if n}:
-        table = timetable(whole_shares({s: weights[s] for s in left}, slots))
-        length = min((n - 1) // len(table[s]) * slots + table[s][(n - 1) % len(table[s])] + 1 for s, n in left.items())
-        for s in left:
-            placed = length // slots * len(table[s]) + sum(slot < length % slots for slot in table[s])
-            if placed:
-                rows.append((s, done[s], done[s] + placed, start, slots, table[s]))
-            done[s], left[s] = done[s] + placed, left[s] - placed
-        start += length
-    return rows
+#: Release times and deadlines this close to a whole slot are taken as whole.
+ROUNDING = 1e-6
+
+
+def timetable(blocks: dict[str | None, int], weights: dict[str | None, float]) -> dict[str | None, np.ndarray]:
+    """The slot of every block of each source, by earliest deadline among released blocks."""
+    sources = [s for s, n in blocks.items() if n]
+    if not sources:
+        return {}
+    n, w = np.array([blocks[s] for s in sources]), np.array([weights[s] for s in sources], dtype=float)
+    ends = np.unique(n / w)  # when each source runs out, in blocks per unit of weight
+    order = np.argsort(n / w)
+    at = np.searchsorted((n / w)[order], ends, side="right")
+    gone = np.concatenate([[0], np.cumsum(n[order])])[at]
+    left = np.concatenate([np.cumsum(w[order][::-1])[::-1], [0]])[at]
+    times, flowed = np.concatenate([[0], ends]), np.concatenate([[0], gone + left * ends])
+    owner = np.repeat(np.arange(len(n)), n)
+    number = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+    release = np.floor(np.interp(number / w[owner], times, flowed) + ROUNDING).astype(np.int64)
+    deadline = np.ceil(np.interp((number + 1) / w[owner], times, flowed) - ROUNDING).astype(np.int64)
+    total = len(owner)
+    coming, urgent = np.argsort(release, kind="stable"), deadline * total + np.arange(total)
+    starts, keys = release[coming].tolist(), urgent[coming].tolist()
+    ready: list[int] = []
+    taken, k = np.zeros(total, dtype=np.int64), 0
+    for slot in range(total):
+        while k < total and starts[k] <= slot:
+            heapq.heappush(ready, keys[k])
+            k += 1
+        taken[heapq.heappop(ready) % total] = slot
+    return dict(zip(sources, np.split(taken, np.cumsum(n)[:-1]), strict=True))
 
 
 def tempered(counts: dict[str | None, int], exponent: float = 0.5) -> dict[str | None, float]:
@@ -73,7 +68,7 @@ def named(source: Column) -> Column:
 
 
 def interleave(documents: DataFrame, weights: dict[str | None, float] | None = None, keep: tuple[str, ...] = (),
-               block_documents: int = BLOCK_DOCUMENTS, cycle_slots: int = CYCLE_SLOTS, bucket_rows: int = BUCKET_ROWS,
+               block_documents: int = BLOCK_DOCUMENTS, bucket_rows: int = BUCKET_ROWS,
                id_column: str = "doc_id", source_column: str = "source") -> DataFrame:
     """``(doc_id, source, slot, block, place)`` for every row, after the columns named in ``keep``.
 
@@ -87,8 +82,11 @@ def interleave(documents: DataFrame, weights: dict[str | None, float] | None = N
     sizes = {r[0]: r[1] for r in documents.groupBy(source).agg(F.count("*")).collect()}  # one row per source
     spark = documents.sparkSession
     target = tempered(sizes) | {s: w for s, w in (weights or {}).items() if s in sizes}
-    plan = phases({s: -(-n // block_documents) for s, n in sizes.items()}, target, cycle_slots)
-    plan = spark.createDataFrame(plan, "p_source string, from_block long, to_block long, first_slot long, cycle long, slots array<long>")
+    slots = timetable({s: -(-n // block_documents) for s, n in sizes.items()}, target)  # one number per block
+    parts = [(s, k, taken[k * ROW_SLOTS:(k + 1) * ROW_SLOTS]) for s, taken in slots.items() for k in range(-(-len(taken) // ROW_SLOTS))]
+    plan = spark.createDataFrame(pa.table({
+        "p_source": pa.array([s for s, _, _ in parts], pa.string()), "p_part": pa.array([k for _, k, _ in parts], pa.int64()),
+        "slots": pa.array([taken for _, _, taken in parts], pa.list_(pa.int64()))}))
     buckets = max(1, -(-max(sizes.values(), default=0) // bucket_rows))
     kept = [F.col(c).alias(f"_{i}") for i, c in enumerate(keep)]
     rows = documents.select(*kept, F.col(id_column).alias("doc_id"), source.cast("string").alias("source"),
@@ -100,11 +98,8 @@ def interleave(documents: DataFrame, weights: dict[str | None, float] | None = N
     placed = (rows.withColumn("number", number).join(before, ["name", "bucket"])
               .withColumn("number", F.col("number") + F.col("before")))
     placed = placed.withColumn("block", F.floor(F.col("number") / block_documents))
-    turn = F.col("block") - F.col("from_block")
-    slot = (F.col("first_slot") + F.floor(turn / F.size("slots")) * F.col("cycle")
-            + F.element_at("slots", (turn % F.size("slots") + 1).cast("int")))
-    plan = plan.withColumn("p_source", named(F.col("p_source")))
-    in_phase = (F.col("name") == F.col("p_source")) & (F.col("block") >= F.col("from_block")) & (F.col("block") < F.col("to_block"))
-    return (placed.join(F.broadcast(plan), in_phase)  # at most sources x sources rows of at most a cycle each
+    slot = F.element_at("slots", (F.col("block") % ROW_SLOTS + 1).cast("int"))
+    same = (F.col("name") == named(F.col("p_source"))) & (F.floor(F.col("block") / ROW_SLOTS) == F.col("p_part"))
+    return (placed.join(F.broadcast(plan), same)
             .select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(keep)], "doc_id", "source", slot.alias("slot"),
                     "block", (F.col("number") % block_documents).alias("place")))
