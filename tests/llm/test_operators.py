@@ -223,6 +223,20 @@ def test_held_out_quality_and_language(spark, sf001):
     assert languages.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_every_trusted_document_counts(spark, tmp_path):
+    documents = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("one").alias("text"))
+    labels = documents.select("doc_id", F.lit(1).alias("quality"))
+    folder = str(tmp_path)
+    documents.write.parquet(os.path.join(folder, "documents.parquet"))
+    labels.write.parquet(os.path.join(folder, "labels.parquet"))
+    counted = []
+    with pytest.MonkeyPatch.context() as patch:
+        given = target_likeness.log_ratios
+        patch.setattr(target_likeness, "log_ratios", lambda counts: counted.extend(counts.collect()) or given(counts))
+        runs.target_likeness_rules(spark, folder)
+    assert [(r.raw, r.target) for r in counted] == [(30_000, 30_000)]
+
+
 def test_empty_tables_and_missing_labels(spark, documents):
     empty, labels = documents.limit(0), spark.createDataFrame([], "doc_id long, quality int")
     assert similar_sets.similar_groups(empty).count() == 0

@@ -23,13 +23,12 @@ from . import (
     target_likeness,
     tokens,
 )
-from .samples import balanced_sample, is_fold
+from .samples import is_fold
 
 #: Folds of ids kept out of training: every fifth for quality labels, every fourth for languages.
 QUALITY_FOLDS, QUALITY_HELD_OUT = 5, 0
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 4, 2
 QUALITY_THRESHOLD = 0.3
-TRUSTED_ROWS = 20_000
 VOCABULARY = "byte_bpe_50k.json"
 
 
@@ -67,8 +66,7 @@ def compression_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def target_likeness_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by length, repetition and likeness to documents labelled good."""
     documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
-    trusted = balanced_sample(labels.where("quality = 1"), "quality", "doc_id", TRUSTED_ROWS)
-    ratios = target_likeness.log_ratios(target_likeness.ngram_counts(documents, trusted))
+    ratios = target_likeness.log_ratios(target_likeness.ngram_counts(documents, labels.where("quality = 1")))
     return target_likeness.judge(documents, ratios)
 
 

@@ -39,12 +39,12 @@ def _buckets(words: Words) -> tuple[np.ndarray, np.ndarray]:
 def ngram_counts(documents: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(bucket, raw, target)``: n-grams of all texts and of the trusted ones.
 
-    ``trusted`` names target documents by id and is broadcast: pass a bounded
-    set.  Every task sends at most one row per bucket.
+    ``trusted`` names target documents by id and may be of any size.  Every task
+    sends at most one row per bucket.
     """
     ids = trusted.select(F.col(id_column).alias("id")).where(F.col("id").isNotNull()).distinct().withColumn("chosen", F.lit(True))
     rows = (documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-            .join(F.broadcast(ids), "id", "left").select("text", F.coalesce("chosen", F.lit(False)).alias("chosen")))
+            .join(ids, "id", "left").select("text", F.coalesce("chosen", F.lit(False)).alias("chosen")))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, target = np.zeros(BUCKETS, dtype=np.int64), np.zeros(BUCKETS, dtype=np.int64)
