@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept and returns a
 DataFrame, which is stored before the next stage reads it.  All but the last
-return the columns they were given.
+return the columns they were given; the source mixture adds each document's
+``slot``, by which the last stage packs.
 """
 
 from __future__ import annotations
@@ -15,14 +16,14 @@ from pyspark.sql import functions as F
 from tidemark.llm import exact_duplicates, language_codes, mixing, packing, runs, similar_sets
 from tidemark.session import scratch_path
 
+#: Slots of the source mixture that are packed together.
+STRETCH_SLOTS = 256
 
-def _columns(found: DataFrame, given: DataFrame, keep: Callable[[list[Column]], Column] | None = None,
-             order: Callable[[list[Column]], list[Column]] | None = None) -> DataFrame:
+
+def _columns(found: DataFrame, given: DataFrame, keep: Callable[[list[Column]], Column]) -> DataFrame:
     """The first columns of ``found`` under the names of ``given``; conditions see the columns after them."""
     names = [f"_c{i}" for i in range(len(found.columns))]
-    rows, rest = found.toDF(*names), [F.col(n) for n in names[len(given.columns):]]
-    rows = rows.where(keep(rest)) if keep else rows
-    rows = rows.orderBy(*order(rest)) if order else rows
+    rows = found.toDF(*names).where(keep([F.col(n) for n in names[len(given.columns):]]))
     return rows.select(*[F.col(n).alias(c) for n, c in zip(names, given.columns, strict=False)])
 
 
@@ -52,13 +53,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Order the documents so that every stretch holds the sources in their target shares."""
     found = mixing.interleave(docs, keep=tuple(docs.columns))
-    return _columns(found, docs, order=lambda rest: [rest[2], rest[4]])
+    added = ["_id", "_source", "slot", "_block", "_place"]
+    return found.toDF(*docs.columns, *added).orderBy("slot", "_place").select(*docs.columns, "slot")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 1024 tokens; one row per piece."""
+    """Pack all documents into sequences of 1024 tokens that follow the source mixture; one row per piece."""
     runs.let_workers_import(spark)
-    return packing.pack(docs, runs.vocabulary_path())
+    return packing.pack_stretches(docs, runs.vocabulary_path(), F.floor(F.col("slot") / STRETCH_SLOTS))
 
 
 STAGES = [

@@ -12,6 +12,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm import (archives, compression_quality, exact_duplicates, language_codes, licences, mixing, packing,
                           runs, similar_sets, target_likeness, tokens)
 from tidemark.llm.components import components
@@ -177,6 +178,26 @@ def test_mixture_shares_the_flow_when_a_source_runs_out():
         assert abs(sum(slots["b"] < end) - (end - 10) / 2) < 1.001
 
 
+def test_packed_sequences_follow_the_source_mixture(spark):
+    """Made-up texts; the small source has long texts, which would otherwise fill the first sequences."""
+    rows = [(i, f"{i} " + "word " * (300 if i % 10 == 0 else 20), "rare" if i % 10 == 0 else "common") for i in range(20_000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, documents, "").localCheckpoint()
+    pieces = corpus_pipeline.pack_sequences(spark, mixed, "").collect()
+    assert sorted(p.doc_id for p in pieces if p.piece == 0) == list(range(20_000))
+    filled: dict[int, list[tuple[int, int]]] = {}
+    for p in pieces:
+        filled.setdefault(p.sequence_id, []).append((p.offset, p.length))
+    assert sorted(filled) == list(range(len(filled)))
+    for places in filled.values():
+        assert all(a + n == b for (a, n), (b, _) in zip(sorted(places), sorted(places)[1:], strict=False)) and sum(n for _, n in places) <= 1024
+    stretch = {r.doc_id: r.slot // corpus_pipeline.STRETCH_SLOTS for r in mixed.select("doc_id", "slot").collect()}
+    in_order = [stretch[p.doc_id] for p in sorted(pieces, key=lambda p: p.sequence_id)]
+    assert in_order == sorted(in_order) and in_order[-1] > 2
+    first = [p.doc_id % 10 == 0 for p in pieces if stretch[p.doc_id] == 0]
+    assert abs(sum(first) / len(first) - 0.25) < 0.01  # weights of 2000 ** 0.5 and 18000 ** 0.5
+
+
 def test_archives_give_every_page_back(spark):
     pages = [(i, f"https://www.Site{i % 7}.org/p?q={i % 11}", html) for i, html in
              enumerate(["<p>one</p>", "", None, "<p>one</p>", "é" * 50_000, "<p>one</p>", *[f"page {i}" for i in range(1200)]])]
