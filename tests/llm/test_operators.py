@@ -258,6 +258,19 @@ def test_every_trusted_document_counts(spark, tmp_path):
     assert [(r.raw, r.target) for r in counted] == [(30_000, 30_000)]
 
 
+def test_models_learn_from_the_ends_of_long_texts(spark):
+    """Made-up texts that differ only after a long common beginning."""
+    draw = random.Random(3)
+    words = [["".join(draw.choices(letters, k=6)) for _ in range(200)] for letters in ("abcdefgh", "qrstuvwx")]
+    common = "1234567 " * 1100
+    rows = [(i, common + " ".join(draw.choices(words[i // 2 % 2], k=800)), ["xa", "xb"][i // 2 % 2], i // 2 % 2) for i in range(80)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    ends = documents.withColumn("text", F.substring("text", len(common) + 1, 10_000))
+    scores = compression_quality.score(ends, compression_quality.fit(documents, documents.select("doc_id", "quality"))).collect()
+    assert all(r.predicted == r.doc_id // 2 % 2 for r in scores)
+    assert all(r.lang_pred == ["xa", "xb"][r.doc_id // 2 % 2] for r in language_codes.identify(ends, language_codes.fit(documents)).collect())
+
+
 def test_empty_tables_and_missing_labels(spark, documents):
     empty, labels = documents.limit(0), spark.createDataFrame([], "doc_id long, quality int")
     assert similar_sets.similar_groups(empty).count() == 0

@@ -25,9 +25,8 @@ from .words import groups_by_bytes
 WINDOW_BYTES = 512
 DICTIONARY_BYTES = 64 * 1024
 LEVEL = 3
-#: Labelled texts used to fit, per class, and the characters read of each.
+#: Labelled texts used to fit, per class; each is read as a whole, as its label judges it.
 FIT_ROWS = 2000
-FIT_CHARS = 8000
 
 
 def _windows(text: bytes) -> list[bytes]:
@@ -90,8 +89,8 @@ def _rising_curve(x: np.ndarray, good: np.ndarray, prior: float) -> tuple[np.nda
 
 
 def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-        label_column: str = "quality", fit_rows: int = FIT_ROWS, fit_chars: int = FIT_CHARS) -> CompressionQuality:
-    """Fit on about ``fit_rows`` texts of each label, ``fit_chars`` characters of each.
+        label_column: str = "quality", fit_rows: int = FIT_ROWS) -> CompressionQuality:
+    """Fit on about ``fit_rows`` whole texts of each label.
 
     ``labels`` holds ids with 1 (good) or 0 (bad); other labels, null ids and
     ids without a document are not used.  Half of the texts build the
@@ -103,7 +102,7 @@ def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
     good_share = known.agg(F.avg("label")).first()[0]
     prior = 0.5 if good_share is None else float(good_share)
     chosen = balanced_sample(known, "label", "id", fit_rows)
-    rows = (documents.select(F.col(id_column).alias("id"), F.substring(text_column, 1, fit_chars).alias("text"))
+    rows = (documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
             .join(F.broadcast(chosen.dropDuplicates(["id"])), "id").where(F.length("text") > 0).collect())
     rows = sorted((r.id, r.text.encode(), r.label) for r in rows)
     build, curve = rows[::2], rows[1::2]

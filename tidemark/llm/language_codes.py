@@ -22,9 +22,8 @@ from .words import Texts, groups_by_bytes
 
 UNDETERMINED = "und"
 FEATURES = 2048
-#: Texts used to fit, per language, and the characters read of each.
+#: Texts used to fit, per language; each is read as a whole.
 FIT_ROWS = 1000
-FIT_CHARS = 4000
 #: Mean loss by which the best codeword must lead the next one.
 MIN_LEAD = 0.1
 RIDGE = 1.0
@@ -89,14 +88,14 @@ class LanguageCodes:
 
 
 def fit(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang",
-        fit_rows: int = FIT_ROWS, fit_chars: int = FIT_CHARS) -> LanguageCodes:
-    """Learn from about ``fit_rows`` texts per language, ``fit_chars`` characters of each.
+        fit_rows: int = FIT_ROWS) -> LanguageCodes:
+    """Learn from about ``fit_rows`` whole texts per language.
 
     Rows without a language, an id or a letter are not used; no such row at all
     gives a model that knows no language.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(language_column).alias("language"),
-                            F.substring(text_column, 1, fit_chars).alias("text"))
+                            F.col(text_column).alias("text"))
     rows = balanced_sample(rows.where(F.col("id").isNotNull() & F.col("language").isNotNull()), "language", "id", fit_rows)
     found = sorted((r.language, r.id, r.text) for r in rows.where(F.col("text").rlike(r"\p{L}")).collect())
     languages = tuple(sorted({language for language, _, _ in found}))
