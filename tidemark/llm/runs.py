@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..session import join_path
 from . import (
     archives,
+    common_lines,
     compression_quality,
     exact_duplicates,
     language_codes,
@@ -112,3 +113,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_codes.fit(documents.where(~held_out))
     found = language_codes.identify(documents, model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove the lines that three or more documents share from all but the newest of them."""
+    cleaned = common_lines.drop_common_lines(table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
