@@ -1,6 +1,6 @@
 """Scans of landed vendor data: symbol lists, lookups, payloads, messages, pages."""
 
-from .html import article_text_extract, html_table_extract, html_text, unescape_html
+from .html import article_text_extract, html_table_extract, html_text
 from .lists import feed_union, lookup_scan, symbol_list_scan
 from .payloads import QUOTE_FIELDS, vendor_feed_scan
 from .sql import jdbc_table_scan, sql_table_scan
@@ -8,6 +8,6 @@ from .tagged import TAG_NAMES, tagged_message_decode
 
 __all__ = [
     "QUOTE_FIELDS", "TAG_NAMES", "article_text_extract", "feed_union", "html_table_extract",
-    "html_text", "jdbc_table_scan", "lookup_scan", "sql_table_scan", "symbol_list_scan", "tagged_message_decode", "unescape_html",
+    "html_text", "jdbc_table_scan", "lookup_scan", "sql_table_scan", "symbol_list_scan", "tagged_message_decode",
     "vendor_feed_scan",
 ]
