@@ -7,6 +7,8 @@ import pytest
 from tidemark import runs
 from tidemark.functions import new_york_date
 from tidemark.operators import bars, options, quotes, rates, universe
+from tidemark.plans import jobs
+from tidemark.sources import vendor_feed_scan
 from tidemark.tables import read_table
 
 from .rowcompare import duck_rows
@@ -72,3 +74,25 @@ def test_bad_payloads_of_the_round_are_quarantined(spark, request, folder):
           AND NOT coalesce(json_valid(payload) AND json_type(payload) = 'OBJECT', false)
     """, base)
     assert quarantined.count() == want[0][0]
+
+
+def test_jobs_write_their_reports(spark, sf001, workdir):
+    t = lambda name: read_table(spark, sf001, name)
+    path = lambda name: f"{workdir}/{name}"
+    jobs.intraday_bars_job(t("tickers"), t("exchange_zones"), t("bar_feed"), runs.REGION, runs.LOAD_CUT, runs.LOAD_AS_OF, path("bars"), path("rejected"))
+    jobs.quote_snapshot_job(t("quote_polls"), runs.QUOTE_AS_OF, path("quotes"), path("bad"), path("missing"))
+    jobs.option_snapshot_job(t("option_positions"), t("option_chains"), t("bar_feed"), runs.OPTION_AS_OF, path("options"), report=path("duplicates"))
+    vendor_feed_scan(t("quote_polls"), path("unparsed"))
+    read = lambda name, *columns: sorted(map(tuple, spark.read.parquet(path(name)).select(*columns).collect()))
+    _, rejected = universe.regional_symbols(t("tickers"), t("exchange_zones"), runs.REGION)
+    _, _, missing = quotes.quote_snapshot(t("quote_polls"), runs.QUOTE_AS_OF)
+    assert read("rejected", "symbol") == sorted(map(tuple, rejected.select("symbol").collect())) != []
+    assert read("missing", *missing.columns) == sorted(map(tuple, missing.collect()))
+    assert read("duplicates", "dup_count") != [] and {str(r[0]) for r in read("duplicates", "as_of")} == {runs.OPTION_AS_OF}
+    assert len(read("unparsed", "requested")) == vendor_feed_scan(t("quote_polls")).where("NOT ok").count() > 0
+
+
+def test_cells_without_a_header_stay(spark):
+    cells = spark.createDataFrame([("u", 0, None, "1"), ("u", 0, "Instruments", "x"), ("u", 0, "2025*", "2"), ("u", 1, None, "3")],
+                                  "url string, row_pos int, col_header string, cell string")
+    assert [r.cell for r in rates.rate_cell_filter(cells).collect()] == ["1"]

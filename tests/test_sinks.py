@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.sinks import (append_sink, csv_export, current_version, json_archive, read_archive,
-                            read_snapshot, snapshot_replace)
+                            read_snapshot, replaced_versions, snapshot_replace)
 from tidemark.sinks.archive import document_rows
 from tidemark.sinks.files import read_csv_text
 
@@ -34,6 +35,20 @@ def test_failed_write_leaves_the_old_snapshot_current(spark, workdir):
         snapshot_replace(broken, path, keep="all")
     assert current_version(spark, path) == 1
     assert [r.Symbol for r in read_snapshot(spark, path).collect()] == ["AAA"]
+    snapshot_replace(spark.createDataFrame([("CCC", 1.0)], SNAP), path, keep="all")
+    assert [r.Symbol for r in read_snapshot(spark, path).collect()] == ["CCC"]
+
+
+def test_replaced_versions_can_be_removed(spark, workdir):
+    path = os.path.join(workdir, "snap")
+    for last in range(1, 5):
+        snapshot_replace(spark.createDataFrame([("AAA", float(last)), ("1", float(last))], SNAP), path)
+    assert [p[-1] for p in replaced_versions(spark, path)] == ["1", "2"]
+    for old in replaced_versions(spark, path, keep=0):
+        shutil.rmtree(old)
+    assert current_version(spark, path) == 4 and sorted(os.listdir(path))[-1] == "version=0000000004"
+    assert snapshot_replace(spark.createDataFrame([], SNAP), path) == 5
+    assert [r.Symbol for r in read_snapshot(spark, path).collect()] == ["1"] * 4
 
 
 def test_empty_result_replaces_the_old_snapshot(spark, workdir):

@@ -73,10 +73,9 @@ def rate_cells(pages: DataFrame) -> DataFrame:
 
 
 def rate_cell_filter(cells: DataFrame) -> DataFrame:
-    """Drop heading rows, the label column and ``*``-marked date columns."""
-    return cells.where(~F.col("row_pos").isin(list(HEADING_ROWS))
-                       & (F.col("col_header") != LABEL_HEADER)
-                       & ~F.col("col_header").contains("*"))
+    """Drop heading rows, the label column and ``*``-marked date columns; cells without a header stay."""
+    header = F.coalesce("col_header", F.lit(""))
+    return cells.where(~F.col("row_pos").isin(list(HEADING_ROWS)) & (header != LABEL_HEADER) & ~header.contains("*"))
 
 
 def rate_cell_parse(cells: DataFrame) -> DataFrame:

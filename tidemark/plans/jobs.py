@@ -34,6 +34,13 @@ class JobResult:
     side: dict[str, DataFrame] = field(default_factory=dict)
 
 
+def _reported(rows: DataFrame, as_of, path: str | None) -> DataFrame:
+    """``rows``, appended with the run's time to the report table at ``path`` when one is given."""
+    if path is not None:
+        append_sink(rows.withColumn("as_of", fn.instant(as_of)), path)
+    return rows
+
+
 def _today_new_york(as_of: str) -> F.Column:
     return fn.new_york_date(as_of)
 
@@ -50,9 +57,11 @@ def intraday_bars_rows(tickers: DataFrame, zones: DataFrame, feed: DataFrame, li
     return bars.bar_normalize(candidates, zoned).select(*bars.BARS_COLUMNS), rejected
 
 
-def intraday_bars_job(tickers, zones, feed, list_name: str, cut, as_of, target: str) -> JobResult:
+def intraday_bars_job(tickers, zones, feed, list_name: str, cut, as_of, target: str, report: str | None = None) -> JobResult:
     """Append each regional symbol's bars past its high-water mark to ``target``.
 
+    Symbols without an exchange or a zone are appended to ``report`` when given.
+
     Marks are those of the bars landed before ``cut``; with ``cut`` None they are
     read from ``target`` itself, so a load that is run again adds nothing.
     The new rows are checkpointed first, so the append writes exactly the
@@ -65,14 +74,15 @@ def intraday_bars_job(tickers, zones, feed, list_name: str, cut, as_of, target:
     rows, rejected = intraday_bars_rows(tickers, zones, feed, list_name, cut, as_of, marks)
     new = checkpointed(rows)
     append_sink(new, target)
-    return JobResult(new, {"rejected": rejected})
+    return JobResult(new, {"rejected": _reported(rejected, as_of, report)})
 
 
-def quote_snapshot_job(polls: DataFrame, as_of, target: str, quarantine: str | None = None) -> JobResult:
+def quote_snapshot_job(polls: DataFrame, as_of, target: str, quarantine: str | None = None,
+                       report: str | None = None) -> JobResult:
     """Replace the equity quote snapshot from the poll round ending at ``as_of``.
 
-    Payloads that are not JSON objects are appended to ``quarantine`` when
-    given (and returned as a side output either way).
+    Payloads that are not JSON objects are appended to ``quarantine`` and requested
+    symbols without a row to ``report`` when given (both are side outputs either way).
     """
     snapshot, quarantined, missing = quotes.quote_snapshot(polls, as_of)
     if quarantine is not None:
@@ -80,7 +90,7 @@ def quote_snapshot_job(polls: DataFrame, as_of, target: str, quarantine: str | N
     version = snapshot_replace(snapshot, target, keep="symbol")
     spark = polls.sparkSession
     written = read_snapshot(spark, target, version)
-    return JobResult(written, {"quarantined": quarantined, "missing": missing})
+    return JobResult(written, {"quarantined": quarantined, "missing": _reported(missing, as_of, report)})
 
 
 def tagged_snapshot_job(messages: DataFrame, as_of, target: str) -> JobResult:
@@ -93,8 +103,8 @@ def tagged_snapshot_job(messages: DataFrame, as_of, target: str) -> JobResult:
 
 
 def option_snapshot_job(positions, chains, feed, as_of, target: str,
-                        fallback_quotes: DataFrame | None = None) -> JobResult:
-    """Replace the option snapshot and report duplicate position keys.
+                        fallback_quotes: DataFrame | None = None, report: str | None = None) -> JobResult:
+    """Replace the option snapshot and append duplicate position keys to ``report`` when given.
 
     ``fallback_quotes`` opts in to filling unmatched contracts from a second vendor.
     """
@@ -104,7 +114,7 @@ def option_snapshot_job(positions, chains, feed, as_of, target: str,
     version = snapshot_replace(snapshot, target, keep="symbol")
     spark = positions.sparkSession
     written = read_snapshot(spark, target, version)
-    return JobResult(written, {"duplicates": duplicates})
+    return JobResult(written, {"duplicates": _reported(duplicates, as_of, report)})
 
 
 def fx_snapshot_job(fx_bars: DataFrame, day, as_of, target: str) -> JobResult:
@@ -264,7 +274,8 @@ def resumed_rates_load(staged: DataFrame, date: dt.date, target: str) -> None:
 def staged_by_day(rows: DataFrame) -> tuple[DataFrame, list[dt.date]]:
     """``rows`` written once with a folder per ``load_date``, and these dates in order."""
     path = scratch_path(rows.sparkSession, "staged")
-    rows.repartition("load_date").write.partitionBy("load_date").parquet(path)
+    # A folder's rows are brought together, and a day that outgrows a task is split.
+    rows.hint("rebalance", F.col("load_date")).write.partitionBy("load_date").parquet(path)
     staged = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return staged, sorted(row.load_date for row in staged.select("load_date").distinct().collect())  # one row per calendar day
 

@@ -80,14 +80,15 @@ def job_intraday_bars(spark: SparkSession, base: str) -> DataFrame:
     """Daily load of the regional universe's new 30-minute bars."""
     result = jobs.intraday_bars_job(_t(spark, base, "tickers"), _t(spark, base, "exchange_zones"),
                                     _t(spark, base, "bar_feed"), REGION, LOAD_CUT, LOAD_AS_OF,
-                                    scratch_path(spark, "bars"))
+                                    scratch_path(spark, "bars"), scratch_path(spark, "rejected"))
     return result.rows
 
 
 def job_quote_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """Equity quote snapshot of the latest poll round."""
     result = jobs.quote_snapshot_job(_t(spark, base, "quote_polls"), QUOTE_AS_OF,
-                                     scratch_path(spark, "quotes"), scratch_path(spark, "quarantine"))
+                                     scratch_path(spark, "quotes"), scratch_path(spark, "quarantine"),
+                                     scratch_path(spark, "missing"))
     return result.rows.select(*quotes.SNAPSHOT_COLUMNS)
 
 
@@ -102,7 +103,7 @@ def job_option_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """Option snapshot of live positions."""
     result = jobs.option_snapshot_job(_t(spark, base, "option_positions"),
                                       _t(spark, base, "option_chains"), _t(spark, base, "bar_feed"),
-                                      OPTION_AS_OF, scratch_path(spark, "options"))
+                                      OPTION_AS_OF, scratch_path(spark, "options"), report=scratch_path(spark, "duplicates"))
     return result.rows.select(*options.SNAPSHOT_COLUMNS)
 
 
@@ -201,8 +202,9 @@ def exchange_resolve(spark: SparkSession, base: str) -> DataFrame:
 
 
 def timezone_attach(spark: SparkSession, base: str) -> DataFrame:
-    """Resolved 'global' symbols with the IANA zone of their exchange."""
-    zoned, _ = universe.timezone_attach(exchange_resolve(spark, base), _t(spark, base, "exchange_zones"))
+    """Resolved 'global' symbols with the IANA zone of their exchange; the others are written to a report."""
+    zoned, rejected = universe.timezone_attach(exchange_resolve(spark, base), _t(spark, base, "exchange_zones"))
+    sink.append_sink(rejected, scratch_path(spark, "rejected"))
     return zoned
 
 
@@ -313,8 +315,8 @@ def csv_export(spark: SparkSession, base: str) -> DataFrame:
 # -- quotes ---------------------------------------------------------------------------------
 
 def vendor_feed_scan(spark: SparkSession, base: str) -> DataFrame:
-    """Every landed quote payload parsed, with bad payloads marked."""
-    return _vendor_feed_scan(_t(spark, base, "quote_polls"))
+    """Every landed quote payload parsed, with bad payloads marked and put in quarantine."""
+    return _vendor_feed_scan(_t(spark, base, "quote_polls"), scratch_path(spark, "quarantine"))
 
 
 def _normalized_quotes(spark: SparkSession, base: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from .files import append_sink, csv_export, keyed_json_export
 from .archive import json_archive, read_archive
-from .snapshot import current_version, read_snapshot, snapshot_replace
+from .snapshot import current_version, read_snapshot, replaced_versions, snapshot_replace
 
 __all__ = ["append_sink", "csv_export", "current_version", "json_archive", "keyed_json_export",
-           "read_archive", "read_snapshot", "snapshot_replace"]
+           "read_archive", "read_snapshot", "replaced_versions", "snapshot_replace"]

@@ -1,17 +1,21 @@
 """Snapshot tables replaced by writing a new version.
 
-A snapshot lives in ``<path>/version=NNNNNNNNNN/``.  A version counts once
-its ``_SUCCESS`` marker exists, which the committer writes last, so readers
-always see either the old or the new snapshot, never a half-written one, and
-a failed write leaves the old version in place.
+A snapshot lives in ``<path>/version=NNNNNNNNNN/``, and the small file
+``<path>/_current`` names the version that readers see.  A new version is written
+in full before the file is exchanged for one that names it, so readers see
+either the old or the new snapshot, and a failed write leaves the old
+one in place.  The next write takes a number above every folder there, finished or not.
 """
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_PREFIX = "version="
+_PREFIX, _POINTER = "version=", "_current"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -20,25 +24,53 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed version numbers of a snapshot table, oldest first."""
+def written_versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """Version numbers that have a folder, in order, and whether their write finished."""
     fs, jpath, jvm = _fs(spark, path)
     if not fs.exists(jpath):
-        return []
-    found = []
+        return {}
+    found = {}
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(_PREFIX):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                found.append(int(name[len(_PREFIX):]))
-    return sorted(found)
+            found[int(name[len(_PREFIX):])] = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+    return dict(sorted(found.items()))
 
 
 def current_version(spark: SparkSession, path: str) -> int | None:
-    """The newest committed version, or None for a table never written."""
-    versions = committed_versions(spark, path)
-    return versions[-1] if versions else None
+    """The version that ``_current`` names, without that file the newest finished one; None for a table never written."""
+    fs, jpath, jvm = _fs(spark, path)
+    pointer = jvm.org.apache.hadoop.fs.Path(jpath, _POINTER)
+    if fs.exists(pointer):
+        with closing(fs.open(pointer)) as stream:
+            return int(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finished = [v for v, done in written_versions(spark, path).items() if done]
+    return finished[-1] if finished else None
+
+
+def _point_to(spark: SparkSession, path: str, version: int) -> None:
+    """Exchange ``_current`` in one step for a file that names ``version``."""
+    fs, jpath, jvm = _fs(spark, path)
+    new = jvm.org.apache.hadoop.fs.Path(jpath, f"{_POINTER}-{uuid.uuid4().hex}")
+    with closing(fs.create(new)) as stream:
+        stream.write(str(version).encode())
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(new), fs.makeQualified(jvm.org.apache.hadoop.fs.Path(jpath, _POINTER)), options)
+
+
+def replaced_versions(spark: SparkSession, path: str, keep: int = 1) -> list[str]:
+    """Folders of versions that no reader needs: unfinished ones and all but the newest ``keep`` before the current one.
+
+    The table's owner may delete them once jobs that began to read them have ended.
+    Versions after the current one may still be in the making and are never listed.
+    """
+    current = current_version(spark, path)
+    older = {v: done for v, done in written_versions(spark, path).items() if current is not None and v < current}
+    kept = [v for v, done in older.items() if done][-keep:] if keep else []
+    return [version_path(path, v) for v in older if v not in kept]
 
 
 def version_path(path: str, version: int) -> str:
@@ -62,19 +94,18 @@ def snapshot_replace(new: DataFrame, path: str, keep: str = "symbol", version: i
     replayed stream batch rewrite its own version instead of adding one.
     """
     spark = new.sparkSession
-    versions = committed_versions(spark, path)
-    base = [v for v in versions if version is None or v < version]
-    old = read_snapshot(spark, path, base[-1]) if base else None
+    written = written_versions(spark, path)
+    finished = [v for v, done in written.items() if done and v < version] if version is not None else []
+    base = current_version(spark, path) if version is None else finished[-1] if finished else None
+    old = read_snapshot(spark, path, base) if base is not None else None
     rows = new
     if keep == "symbol" and old is not None:
         kept = old.where(F.col("Symbol").isNull() | (F.col("Symbol") == "1"))
         rows = kept.unionByName(new.select(*old.columns))
     elif keep not in ("symbol", "all"):
         raise ValueError(f"keep must be 'symbol' or 'all', not {keep!r}")
-    if version is not None:
-        # A replayed stream batch rewrites the version it wrote itself.
-        rows.write.mode("overwrite").parquet(version_path(path, version))
-        return version
-    target = versions[-1] + 1 if versions else 1
-    rows.write.mode("errorifexists").parquet(version_path(path, target))
+    # A replayed stream batch rewrites the version it wrote itself.
+    target = max(written, default=0) + 1 if version is None else version
+    rows.write.mode("errorifexists" if version is None else "overwrite").parquet(version_path(path, target))
+    _point_to(spark, path, target)
     return target

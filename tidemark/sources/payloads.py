@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sinks.files import append_sink
+
 TEXT_FIELDS = ("symbol", "quoteType", "longName")
 NUMBER_FIELDS = ("previousClose", "currentPrice", "open", "dayHigh", "dayLow", "volume",
                  "bid", "ask", "bidSize", "askSize")
@@ -52,8 +54,14 @@ def parse_payloads(polls: DataFrame, payload: str = "payload",
     return parsed.select(*out)
 
 
-def vendor_feed_scan(polls: DataFrame) -> DataFrame:
-    """One row per landed poll: ``ok`` and the typed header and price fields."""
+def vendor_feed_scan(polls: DataFrame, quarantine: str | None = None) -> DataFrame:
+    """One row per landed poll: ``ok`` and the typed header and price fields.
+
+    Polls whose payload is not a JSON object are appended, as they landed, to the
+    table at ``quarantine`` when given.
+    """
+    if quarantine is not None:
+        append_sink(polls.where(~is_json_object(F.col("payload"))), quarantine)
     parsed = parse_payloads(polls, number_fields=("previousClose", "currentPrice", "bid",
                                                   "ask", "bidSize"))
     return parsed.select("requested", "polled_at", "ok", "symbol", "quoteType", "longName",

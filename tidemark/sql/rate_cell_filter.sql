@@ -24,6 +24,6 @@ WITH tables AS (
     SELECT url, fetched_at, row_pos, col_header, cell FROM cells
     WHERE n_rows = 38 AND url LIKE '${RATE_SITE}%'
       AND row_pos NOT IN (1, 2, 6, 12, 13, 18, 19, 31)
-      AND col_header <> 'Instruments' AND strpos(col_header, '*') = 0
+      AND coalesce(col_header, '') <> 'Instruments' AND strpos(coalesce(col_header, ''), '*') = 0
 )
 SELECT * FROM filtered
