@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import join_path
+from ..session import join_path, let_workers_import
 from . import (
     archives,
     common_lines,
@@ -33,18 +33,6 @@ QUALITY_THRESHOLD = 0.3
 VOCABULARY = "byte_bpe_50k.json"
 
 
-def let_workers_import(spark: SparkSession) -> None:
-    """Let Python workers import this library from where the driver found it.
-
-    On machines without that folder the library must be installed or sent with
-    ``spark-submit --py-files``.
-    """
-    home = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-    known = spark.sparkContext.environment.get("PYTHONPATH", "")
-    if home not in known.split(os.pathsep):
-        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [known, home]))
-
-
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     let_workers_import(spark)
     return spark.read.parquet(join_path(folder, f"{name}.parquet"))
