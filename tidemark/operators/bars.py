@@ -160,6 +160,15 @@ def price_history(daily: DataFrame, symbol: str | None = None, start=None, end=N
     return out.orderBy("Date", "Symbol")
 
 
+def prediction_history(predictions: DataFrame, symbol: str | None = None, start=None, end=None) -> DataFrame:
+    """Stored predictions with the same bounds as :func:`price_history` and all their columns, by date.
+
+    A prediction's ``Date`` is the UTC date of ``last_time``, the last bar it is based on.
+    """
+    dated = predictions.select(utc_date(F.col("last_time")).alias("Date"), "*")
+    return price_history(dated, symbol, start, end)
+
+
 def eod_price_range(daily: DataFrame, symbol: str, start, end) -> DataFrame:
     """All daily-price columns of one symbol between two inclusive dates, by date."""
     return price_history(daily, symbol, start, end)
