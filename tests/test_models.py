@@ -107,8 +107,8 @@ def test_regimes_of_made_up_prices_are_recovered():
     returns = draw.standard_normal(1200) * np.where(wild, 0.01, 0.002)
     model, history = regimes.train(returns)
     assert np.diff(np.array(history), axis=0).min() > -1e-6
-    assert np.sqrt(model.variances[0]) == pytest.approx([0.002, 0.01], rel=0.15) and model.moves[0].diagonal().min() > 0.9
-    assert (regimes.expect(returns, model)[1][:, 0].argmax(axis=1) == wild).mean() > 0.95
+    assert np.sqrt(model.variances[:, 0]) == pytest.approx([0.002, 0.01], rel=0.15) and model.moves[:, :, 0].diagonal().min() > 0.9
+    assert (regimes.expect(returns, model)[1][:, :, 0].argmax(axis=0) == wild).mean() > 0.95
 
 
 def test_regimes_are_trained_once_a_month(spark, workdir):

@@ -22,7 +22,7 @@ from .series import MIN_RETURNS, closes, per_symbol
 REGIMES = 2
 #: Months of returns that a model is trained on, the last one included.
 MONTHS = 24
-STARTS, MAX_ROUNDS = 4, 200
+STARTS, MAX_ROUNDS = 4, 100
 #: Training ends when a round adds less than this to every log-likelihood.
 ENOUGH = 1e-3
 #: Least share of the overall variance that a regime's variance may have.
@@ -33,7 +33,10 @@ SCHEMA = ("month date, returns long, rounds int, log_likelihood double, means ar
 
 @dataclass
 class Regimes:
-    """Models trained side by side: the first axis is the model, the next ones are its regimes."""
+    """Models trained side by side.
+
+    The last axis is the model, the first ones are its regimes: arithmetic then runs over long rows of returns and models.
+    """
 
     start: np.ndarray
     moves: np.ndarray
@@ -41,47 +44,59 @@ class Regimes:
     variances: np.ndarray
 
     def pick(self, model: int, order: np.ndarray) -> Regimes:
-        return Regimes(self.start[[model]][:, order], self.moves[[model]][:, order][:, :, order], self.means[[model]][:, order], self.variances[[model]][:, order])
+        """One of the models, with its regimes in ``order``."""
+        return Regimes(self.start[order][:, [model]], self.moves[order][:, order][:, :, [model]], self.means[order][:, [model]], self.variances[order][:, [model]])
 
 
 def _add_logs(values: np.ndarray, axis: int) -> np.ndarray:
-    most = values.max(axis=axis, keepdims=True)
-    return (np.log(np.exp(values - most).sum(axis=axis, keepdims=True)) + most).squeeze(axis)
+    """The logarithm of the sum of numbers given by their logarithms."""
+    most = np.maximum(values.max(axis=axis, keepdims=True), -1e300)
+    with np.errstate(divide="ignore"):
+        return (np.log(np.exp(values - most).sum(axis=axis, keepdims=True)) + most).squeeze(axis)
+
+
+def _chained(steps: np.ndarray) -> np.ndarray:
+    """The products of the first 1, 2, 3 ... matrices, whose entries are logarithms; spans double each time."""
+    done, span = steps.copy(), 1
+    while span < done.shape[2]:
+        done[:, :, span:] = _add_logs(done[:, :, None, :-span] + done[None, :, :, span:], axis=1)
+        span *= 2
+    return done
 
 
 def expect(returns: np.ndarray, model: Regimes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Log-likelihoods, chances of each regime at each return, expected moves, and the chances given the past only (for the last return)."""
-    fits = -0.5 * (np.log(2 * np.pi * model.variances) + (returns[:, None, None] - model.means) ** 2 / model.variances)
+    """Log-likelihoods, chances of each regime at each return, expected moves, and the chances at the last return."""
+    means, variances = model.means[:, None], model.variances[:, None]
+    fits = -0.5 * (np.log(2 * np.pi * variances) + (returns[:, None] - means) ** 2 / variances)
     with np.errstate(divide="ignore"):
         start, moves = np.log(model.start), np.log(model.moves)
-    forward, backward = np.empty_like(fits), np.zeros_like(fits)
-    forward[0] = start + fits[0]
-    for t in range(1, len(returns)):
-        forward[t] = fits[t] + _add_logs(forward[t - 1][:, :, None] + moves, 1)
-    for t in range(len(returns) - 2, -1, -1):
-        backward[t] = _add_logs(moves + (fits[t + 1] + backward[t + 1])[:, None, :], 2)
-    total = _add_logs(forward[-1], 1)
-    chances = np.exp(forward + backward - total[:, None])
-    joint = forward[:-1, :, :, None] + moves + (fits[1:] + backward[1:])[:, :, None, :] - total[:, None, None]
-    return total, chances, np.exp(joint).sum(axis=0), np.exp(forward[-1] - total[:, None])
+    first, steps = start + fits[:, 0], moves[:, :, None] + fits[None, :, 1:]
+    forward = np.concatenate([first[:, None], _add_logs(first[:, None, None] + _chained(steps), axis=0)], axis=1)
+    later = _add_logs(_chained(steps[:, :, ::-1].swapaxes(0, 1)), axis=0)[:, ::-1]
+    backward = np.concatenate([later, np.zeros_like(fits[:, :1])], axis=1)
+    total = _add_logs(forward[:, -1], axis=0)
+    chances = np.exp(forward + backward - total)
+    moved = np.exp(forward[:, None, :-1] + steps + backward[None, :, 1:] - total).sum(axis=2)
+    return total, chances, moved, chances[:, -1]
 
 
 def improve(returns: np.ndarray, chances: np.ndarray, moved: np.ndarray, least: float) -> Regimes:
     """The likeliest models given the chances of each regime; no regime's variance falls below ``least``."""
-    weight = np.maximum(chances.sum(axis=0), 1e-300)
-    means = (chances * returns[:, None, None]).sum(axis=0) / weight
-    variances = np.maximum((chances * (returns[:, None, None] - means) ** 2).sum(axis=0) / weight, least)
-    return Regimes(chances[0], moved / np.maximum(moved.sum(axis=2, keepdims=True), 1e-300), means, variances)
+    weight = np.maximum(chances.sum(axis=1), 1e-300)
+    means = (chances * returns[:, None]).sum(axis=1) / weight
+    variances = np.maximum((chances * (returns[:, None] - means[:, None]) ** 2).sum(axis=1) / weight, least)
+    return Regimes(chances[:, 0], moved / np.maximum(moved.sum(axis=1, keepdims=True), 1e-300), means, variances)
 
 
 def train(returns: np.ndarray, regimes: int = REGIMES) -> tuple[Regimes, list[np.ndarray]]:
     """The likeliest trained model, calm regime first, and the log-likelihoods of all starting points after every round."""
     variance, draw = returns.var(), np.random.default_rng(0)
-    spread = np.sort(np.exp(draw.uniform(-2, 1.5, (STARTS, regimes))), axis=1)
-    spread[0] = np.geomspace(0.4, 2.5, regimes)
-    stay = np.full((STARTS, regimes, regimes), 0.1 / max(regimes - 1, 1)) + np.eye(regimes) * (0.9 - 0.1 / max(regimes - 1, 1))
-    means = returns.mean() + draw.standard_normal((STARTS, regimes)) * np.array([0, 0.3, 0.3, 1])[np.arange(STARTS) % 4][:, None] * returns.std()
-    model, history = Regimes(np.full((STARTS, regimes), 1 / regimes), stay / stay.sum(axis=2, keepdims=True), means, variance * spread), []
+    spread = np.exp(draw.uniform(-2, 1.5, (regimes, STARTS)))
+    spread[:, 0] = np.geomspace(0.4, 2.5, regimes)
+    shift = draw.standard_normal((regimes, STARTS)) * np.linspace(0, 1, STARTS)
+    moves = np.repeat((np.eye(regimes) * 0.9 + 0.1 / regimes)[:, :, None], STARTS, axis=2)
+    model = Regimes(np.full((regimes, STARTS), 1 / regimes), moves, returns.mean() + shift * variance ** 0.5, variance * spread)
+    history: list[np.ndarray] = []
     for _ in range(MAX_ROUNDS):
         total, chances, moved, _ = expect(returns, model)
         history.append(total)
@@ -89,7 +104,7 @@ def train(returns: np.ndarray, regimes: int = REGIMES) -> tuple[Regimes, list[np
             break
         model = improve(returns, chances, moved, LEAST_VARIANCE * variance)
     best = int(expect(returns, model)[0].argmax())
-    return model.pick(best, np.argsort(model.variances[best], kind="stable")), history
+    return model.pick(best, np.argsort(model.variances[:, best], kind="stable")), history
 
 
 def _month_ends(times: np.ndarray) -> list[tuple[dt.date, int, int]]:
@@ -117,9 +132,9 @@ def regime_training(feed: DataFrame, regimes: int = REGIMES, after: dt.date | No
                 continue
             model, history = train(seen, regimes)
             total, chances, _, now = expect(seen, model)
-            rows.append({"month": month, "returns": len(seen), "rounds": len(history), "log_likelihood": float(total[0]), "means": model.means[0].tolist(),
-                         "volatilities": np.sqrt(model.variances[0]).tolist(), "moves": model.moves[0].tolist(), "current": int(now[0].argmax()),
-                         "certainty": float(now[0].max()), "shares": chances[:, 0].mean(axis=0).tolist()})
+            rows.append({"month": month, "returns": len(seen), "rounds": len(history), "log_likelihood": float(total[0]), "means": model.means[:, 0].tolist(),
+                         "volatilities": np.sqrt(model.variances[:, 0]).tolist(), "moves": model.moves[:, :, 0].tolist(), "current": int(now[:, 0].argmax()),
+                         "certainty": float(now.max()), "shares": chances[:, :, 0].mean(axis=1).tolist()})
         return rows
 
     return per_symbol(closes(feed), fitted, SCHEMA)
