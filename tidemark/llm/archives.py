@@ -34,11 +34,14 @@ CRLF = b"\r\n"
 
 
 def capture_key(url: Column) -> Column:
-    """A URL with its host reversed and lower-cased: ``org,example)/path?query``; null counts as empty."""
-    address = F.regexp_replace(F.coalesce(url, F.lit("")), "^[A-Za-z][A-Za-z0-9+.-]*://", "")
+    """A URL with its host reversed and lower-cased: ``org,example)/path?query``.
+
+    White space counts as ``%20`` and null as empty.
+    """
+    address = F.regexp_replace(F.regexp_replace(F.coalesce(url, F.lit("")), "^[A-Za-z][A-Za-z0-9+.-]*://", ""), r"\s", "%20")
     host = F.lower(F.regexp_extract(address, "^([^/?#]*)", 1))
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"),
-                    F.regexp_replace(F.regexp_extract(address, "^[^/?#]*(.*)$", 1), r"\s", "%20"))
+                    F.regexp_extract(address, "^[^/?#]*(.*)$", 1))
 
 
 def payload_digest(payload: bytes) -> str:

@@ -74,10 +74,12 @@ def interleave(documents: DataFrame, weights: dict[str | None, float] | None = N
 
     ``slot`` orders the blocks, ``block`` numbers them within their source and
     ``place`` orders the documents of a block.  Sources missing from ``weights``
-    (all, without it) weigh by :func:`tempered` size; rows without a source form
+    (all, without it) weigh by :func:`tempered` size; weights must be above zero; rows without a source form
     one of their own.  No row is dropped or repeated.  Within a source the order is
     by a hash of the id.  Rows that repeat an id take places next to each other.
     """
+    if any(not w > 0 for w in (weights or {}).values()):
+        raise ValueError("every weight must be above zero; leave out the documents of sources that are not wanted")
     source, key = F.col(source_column), F.xxhash64(F.col(id_column).cast("string"))
     sizes = {r[0]: r[1] for r in documents.groupBy(source).agg(F.count("*")).collect()}  # one row per source
     spark = documents.sparkSession

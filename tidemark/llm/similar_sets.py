@@ -149,8 +149,10 @@ def index_rows(documents: DataFrame, words_per_ngram: int, percent: int) -> Data
     return documents.mapInArrow(indexed, "key long, whole long, id long")
 
 
-def set_rows(documents: DataFrame, wanted: DataFrame, words_per_ngram: int) -> DataFrame:
-    """``(id, size, sketch, members)``: the wanted documents' sets with a parity sketch of each.
+def set_rows(documents: DataFrame, wanted: DataFrame, words_per_ngram: int, whole: bool) -> DataFrame:
+    """``(id, size, sketch)`` of the wanted documents' sets, or ``(id, members)`` of ``whole`` ones.
+
+    A parity sketch bounds from below in how many members two sets differ.
 
     The wanted ids are sent as a bit map of their hashes, which needs no shuffle of the
     texts.  It never exceeds ``MAX_MAP_BITS``; ids that share a bit with a wanted one
@@ -169,33 +171,39 @@ def set_rows(documents: DataFrame, wanted: DataFrame, words_per_ngram: int) -> D
             batch = batch.filter(pa.array((bitmap[at // 64] >> (at % 64) & 1).astype(bool)))
             for group in groups_by_bytes(batch, "text"):
                 value, sizes = ngram_sets(group["text"], words_per_ngram)
+                if whole:
+                    ends = np.concatenate([[0], np.cumsum(sizes)])
+                    yield pa.record_batch([group["id"], pa.array([value[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())], names=["id", "members"])
+                    continue
                 owner = np.repeat(np.arange(len(sizes)), sizes)
                 bits = np.bincount(owner * SKETCH_WORDS * 64 + (value % np.uint64(SKETCH_WORDS * 64)).astype(np.int64), minlength=len(sizes) * SKETCH_WORDS * 64)
                 sketch = np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
-                ends = np.concatenate([[0], np.cumsum(sizes)])
                 yield pa.record_batch(
                     [group["id"], pa.array(sizes.astype(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * SKETCH_WORDS), pa.array(sketch)),
-                     pa.array([value[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())],
-                    names=["id", "size", "sketch", "members"])
+                     pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * SKETCH_WORDS), pa.array(sketch))], names=["id", "size", "sketch"])
+
+    return documents.select("id", "text", place.alias("place")).mapInArrow(described, "id long, members binary" if whole else "id long, size long, sketch array<long>")
+
 
-    return documents.select("id", "text", place.alias("place")).mapInArrow(described, "id long, size long, sketch array<long>, members binary")
+def ends_of(pairs: DataFrame) -> DataFrame:
+    """The ids that occur in pairs."""
+    return pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def linked(pairs: DataFrame, sketches: DataFrame, documents: DataFrame, words_per_ngram: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets reach the threshold.
 
-    Sizes and sketches exclude most others before whole sets are moved.  A pivot in
+    Sizes and sketches exclude most others before whole sets are made and moved.  A pivot in
     very many pairs has its set copied once per ``PIVOT_ROWS`` of them.
     """
-    small = sets.select("id", "size", "sketch")
-    side = lambda c: small.select(F.col("id").alias(c), F.struct("size", "sketch").alias(f"set_{c}"))
+    side = lambda c: sketches.select(F.col("id").alias(c), F.struct("size", "sketch").alias(f"set_{c}"))
     sizes = F.col("set_a.size") + F.col("set_b.size")
     differ = F.aggregate(F.zip_with("set_a.sketch", "set_b.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
     near = (pairs.join(side("a"), "a").join(side("b"), "b")
             .where((100 * F.least("set_a.size", "set_b.size") >= percent * F.greatest("set_a.size", "set_b.size"))
                    & ((100 + percent) * differ <= (100 - percent) * sizes)).select("a", "b"))
     near = stored(near, "near-pairs")
+    sets = stored(set_rows(documents, ends_of(near), words_per_ngram, whole=True), "sets").dropDuplicates(["id"])
     copies = near.groupBy("a").agg(F.ceil(F.count("*") / PIVOT_ROWS).cast("int").alias("copies"))
     pivots = (copies.join(sets.select(F.col("id").alias("a"), F.col("members").alias("of_a")), "a")
               .select("a", "of_a", "copies", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")))
@@ -227,7 +235,13 @@ def several_groups(lists: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.where("least <> most").select("key", "id", "component", "block", "blocks")
 
 
-def search(lists: DataFrame, sets: DataFrame, percent: int, partners: int) -> DataFrame:
+def different_lists(lists: DataFrame) -> DataFrame:
+    """The lists ``(key, id)`` without those whose members another list has too."""
+    members = lists.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("a"), F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("b"))
+    return lists.join(members.groupBy("n", "a", "b").agg(F.min("key").alias("key")).select("key"), "key", "left_semi")
+
+
+def search(lists: DataFrame, sketches: DataFrame, percent: int, partners: int) -> DataFrame:
     """``(a, b, more)``: pairs of different groups in one list that size and sketch leave open.
 
     Every set reports its ``partners`` nearest; ``more`` marks one that has others.
@@ -236,13 +250,14 @@ def search(lists: DataFrame, sets: DataFrame, percent: int, partners: int) -> Da
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     placed = lists.select("key", "id", "component", "block", other.alias("other")).select(
         F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("place"), "id", "component")
-    rows = placed.join(sets.select("id", "size", "sketch"), "id").select("place", "id", "component", "size", "sketch")
+    rows = placed.join(sketches, "id").select("place", "id", "component", "size", "sketch")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, groups, sizes, sketch in _places(batches):
             order = np.argsort(sizes, kind="stable")
-            ids, groups, sizes = ids[order], groups[order], sizes[order]
-            signs = np.unpackbits(sketch[order].view(np.uint8), axis=1).astype(np.float32) * 2 - 1
+            ids, groups, sizes, sketch = ids[order], groups[order], sizes[order], sketch[order]
+            folded = np.ascontiguousarray(np.bitwise_xor.reduce(sketch.reshape(len(sketch), -1, FOLDED_WORDS), axis=1))
+            signs = np.unpackbits(folded.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
             reach = np.searchsorted(sizes, sizes * 100 // percent, side="right")
             for start in range(0, len(ids), 256):
                 stop = min(start + 256, len(ids))
@@ -251,6 +266,11 @@ def search(lists: DataFrame, sets: DataFrame, percent: int, partners: int) -> Da
                 allowed = (100 - percent) * (sizes[start:stop, None] + sizes[None, near])
                 may = ((100 + percent) * distance <= allowed) & (groups[start:stop, None] != groups[None, near])
                 may &= np.arange(start, near.stop)[None] > np.arange(start, stop)[:, None]
+                one, two = np.nonzero(may)
+                for part in range(0, len(one), BLOCK_ROWS):  # most pairs that folded sketches leave open differ on whole ones
+                    a, b = one[part:part + BLOCK_ROWS], two[part:part + BLOCK_ROWS]
+                    distance[a, b] = np.bitwise_count(sketch[start + a] ^ sketch[start + b]).sum(axis=1)
+                may[one, two] = (100 + percent) * distance[one, two] <= allowed[one, two]
                 more = may.sum(axis=1) > partners
                 for row in np.flatnonzero(more):
                     far = np.argsort(np.where(may[row], distance[row], np.inf), kind="stable")[partners:]
@@ -270,8 +290,7 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...
         if not len(batch):
             continue
         now = [batch[c].to_numpy() for c in ("place", "id", "component", "size")]
-        words = batch["sketch"].flatten().to_numpy().reshape(len(batch), -1, FOLDED_WORDS)
-        now.append(np.bitwise_xor.reduce(words, axis=1))
+        now.append(batch["sketch"].flatten().to_numpy().reshape(len(batch), -1))
         held = now if held is None else [np.concatenate(x) for x in zip(held, now, strict=True)]
         ends = np.flatnonzero(held[0][1:] != held[0][:-1]) + 1
         for start, end in zip(np.concatenate([[0], ends[:-1]]), ends, strict=True) if len(ends) else ():
@@ -302,16 +321,16 @@ def similar_groups(documents: DataFrame, words_per_ngram: int = NGRAM_WORDS, per
     open_lists = shared.where("whole = 0").join(copies.select("id"), "id", "left_anti").select("key", "id", "pivot")
     links = copies.select(F.col("id").alias("a"), F.col("first").alias("b"))
     pairs = stored(open_lists.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
-    sets = stored(set_rows(named, wanted, words_per_ngram), "sets").dropDuplicates(["id"])
-    links = stored(links.union(linked(pairs, sets, percent)), "links")
+    sketches = stored(set_rows(named, ends_of(pairs), words_per_ngram, whole=False), "sketches").dropDuplicates(["id"])
+    links = stored(links.union(linked(pairs, sketches, named, words_per_ngram, percent)), "links")
     groups = stored(components(links), "groups")
-    open_lists, partners, more = open_lists.where("id <> pivot").select("key", "id"), FIRST_PARTNERS, True
+    open_lists = different_lists(stored(open_lists.where("id <> pivot").select("key", "id"), "long-lists"))
+    partners, more = FIRST_PARTNERS, True
     while more:
         open_lists = stored(several_groups(open_lists, groups), "open-lists")
-        found = stored(search(open_lists, sets, percent, partners), "open-pairs")
+        found = stored(search(open_lists, sketches, percent, partners), "open-pairs")
         more, partners = not found.where("more").isEmpty(), partners * 8
-        links = stored(links.union(linked(found.select("a", "b").distinct(), sets, percent)), "links")
+        links = stored(links.union(linked(found.select("a", "b").distinct(), sketches, named, words_per_ngram, percent)), "links")
         groups = stored(components(links), "groups")
         open_lists = open_lists.select("key", "id")
     sizes = (shared.where("whole <> 0").groupBy("id").agg(F.max(F.col("whole").bitwiseAND(SIZE_BITS)).alias("size"))

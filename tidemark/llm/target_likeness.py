@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .components import stored
+from .listed_rows import listed_rows
 from .words import Texts, Words, groups_by_bytes, lines, repeats
 
 #: Hash buckets of the two multinomials.
@@ -36,29 +38,30 @@ def _buckets(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([words.text, words.text[at]]), (hashes % np.uint64(BUCKETS)).astype(np.int64)
 
 
+def _counted(texts: DataFrame) -> DataFrame:
+    """``(bucket, n)``: the n-grams of all texts; every task sends at most one row per bucket."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BUCKETS, dtype=np.int64)
+        for batch in batches:
+            for group in groups_by_bytes(batch, "text"):
+                total += np.bincount(_buckets(Words(Texts(group["text"])))[1], minlength=BUCKETS)
+        seen = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], names=["bucket", "n"])
+
+    return texts.mapInArrow(counted, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+
+
 def ngram_counts(documents: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(bucket, raw, target)``: n-grams of all texts and of the trusted ones.
 
-    ``trusted`` names target documents by id and may be of any size.  Every task
-    sends at most one row per bucket.
+    ``trusted`` names target documents by id and may be of any size.  Nearly all
+    texts are counted where they lie.
     """
-    ids = trusted.select(F.col(id_column).alias("id")).where(F.col("id").isNotNull()).distinct().withColumn("chosen", F.lit(True))
-    rows = (documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-            .join(ids, "id", "left").select("text", F.coalesce("chosen", F.lit(False)).alias("chosen")))
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, target = np.zeros(BUCKETS, dtype=np.int64), np.zeros(BUCKETS, dtype=np.int64)
-        for batch in batches:
-            for group in groups_by_bytes(batch, "text"):
-                owner, bucket = _buckets(Words(Texts(group["text"])))
-                chosen = group["chosen"].to_numpy(zero_copy_only=False)
-                raw += np.bincount(bucket, minlength=BUCKETS)
-                target += np.bincount(bucket[chosen[owner]], minlength=BUCKETS)
-        seen = np.flatnonzero(raw)
-        yield pa.record_batch([pa.array(seen), pa.array(raw[seen]), pa.array(target[seen])], names=["bucket", "raw", "target"])
-
-    return (rows.mapInArrow(counted, "bucket long, raw long, target long")
-            .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")))
+    ids = stored(trusted.select(F.col(id_column).alias("id")).where(F.col("id").isNotNull()).distinct(), "trusted")
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    target = _counted(listed_rows(rows, ids, "id").select("text")).withColumnRenamed("n", "target")
+    return (_counted(rows.select("text")).withColumnRenamed("n", "raw").join(target, "bucket", "left")
+            .select("bucket", "raw", F.coalesce("target", F.lit(0)).alias("target")))
 
 
 def log_ratios(counts: DataFrame) -> np.ndarray:

@@ -3,19 +3,20 @@
 Texts are encoded in Arrow batches and only lengths come back.  Long texts are
 cut where the vocabulary's own splitting always cuts (before a single blank
 between two non-blank characters), so the pieces' lengths add up exactly, and
-pieces are encoded in runs of similar byte size.
+pieces are encoded in batches of about the same number of characters.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ from .words import groups_by_bytes
 #: Longer texts are encoded in pieces of about this many characters.
 PIECE_CHARS = 64 * 1024
 
+#: Pieces that hold no such place for this many characters go to the slower of two encoders, which takes any length.
+MOST_CHARS = 4 * PIECE_CHARS
 #: How byte-level BPE vocabularies of this family split text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -49,13 +52,24 @@ class Tokenizer:
         of = _byte_of_character()
         ranks = {bytes(of[c] for c in token): n for token, n in described["model"]["vocab"].items() if token not in special}
         self._encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self._path, self._any_length = path, None
         self._special = re.compile("|".join(map(re.escape, special))) if special else None
 
     def encode(self, text: str) -> list[int]:
+        if len(text) > MOST_CHARS:
+            if self._any_length is None:
+                self._any_length = tokenizers.Tokenizer.from_file(self._path)
+                self._any_length.no_truncation()
+                self._any_length.no_padding()
+            return self._any_length.encode(text, add_special_tokens=False).ids
         if self._special and self._special.search(text):
             return self._encoding.encode(text, allowed_special="all")
         return self._encoding.encode_ordinary(text)
 
+    def lengths(self, texts: Sequence[str]) -> list[int]:
+        """The number of tokens of every text of a batch."""
+        return [len(self.encode(text)) for text in texts]
+
 
 @lru_cache(maxsize=2)
 def load_tokenizer(path: str) -> Tokenizer:
@@ -75,6 +89,20 @@ def safe_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+def piece_batches(texts: list[str | None], size: int = PIECE_CHARS) -> Iterator[list[tuple[int, str]]]:
+    """The pieces of all texts with their text's place, in batches of ``size`` characters or one piece more."""
+    batch, held = [], 0
+    for place, text in enumerate(texts):
+        for piece in safe_pieces(text or "", size):
+            batch.append((place, piece))
+            held += len(piece)
+            if held >= size:
+                yield batch
+                batch, held = [], 0
+    if batch:
+        yield batch
+
+
 def token_ids(tokenizer: Tokenizer, text: str | None) -> np.ndarray:
     """All token ids of a text; null has none."""
     pieces = [np.array(tokenizer.encode(piece), dtype=np.uint32) for piece in safe_pieces(text or "")]
@@ -92,9 +120,11 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int = 1024,
         tokenizer = load_tokenizer(tokenizer_path)
         for batch in batches:
             for group in groups_by_bytes(batch, "text"):
-                counts = [sum(len(tokenizer.encode(piece)) for piece in safe_pieces(text or ""))
-                          for text in group["text"].to_pylist()]
-                yield pa.record_batch([group["id"], group["n_bytes"], pa.array(counts, pa.int64())],
+                counts = np.zeros(len(group), dtype=np.int64)
+                for pieces in piece_batches(group["text"].to_pylist()):
+                    places, texts = zip(*pieces, strict=True)
+                    np.add.at(counts, list(places), tokenizer.lengths(texts))
+                yield pa.record_batch([group["id"], group["n_bytes"], pa.array(counts)],
                                       names=["doc_id", "n_bytes", "n_tokens"])
 
     kind = documents.schema[id_column].dataType.simpleString()
