@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import functions as fn
-from .operators import bars, fx, news, options, quotes, rates, reaction, universe
+from .operators import bars, fx, news, options, quotes, rates, reaction, risk, universe
 from .plans import jobs
 from .session import scratch_path
 from . import sinks as sink
@@ -38,6 +38,7 @@ EARLIER_QUOTE_AS_OF = "2025-03-06 22:30:00"
 TAGGED_AS_OF = "2025-03-08 00:00:00"
 REJECTS_AS_OF = "2025-02-03 09:00:00"
 OPTION_AS_OF = "2025-02-20 21:00:00"
+STRESS_AS_OF = "2025-02-03 21:00:00"
 OPTION_TODAY = "2025-02-20"
 CONTRACT_LIMIT = 100
 FX_DAY = "2025-03-06"
@@ -162,6 +163,14 @@ def job_position_marks(spark: SparkSession, base: str) -> DataFrame:
     return options.position_marks(_t(spark, base, "option_positions"), _t(spark, base, "option_chains"))
 
 
+def job_book_stress(spark: SparkSession, base: str) -> DataFrame:
+    """What each past day's price moves would do to the option book of STRESS_AS_OF."""
+    names = ("option_positions", "option_chains", "bar_feed")
+    positions, chains, feed = (_t(spark, base, n) for n in names)
+    snapshot = jobs.option_snapshot_job(positions, chains, feed, STRESS_AS_OF, scratch_path(spark, "options"), report=scratch_path(spark, "duplicates")).rows
+    return risk.book_stress(positions, snapshot, bars.daily_prices(feed), fn.new_york_date(STRESS_AS_OF))
+
+
 def job_news_reaction(spark: SparkSession, base: str) -> DataFrame:
     """Price reaction to every article of a ticker with 30-minute bars."""
     return reaction.news_reaction(_t(spark, base, "news_feed"), _t(spark, base, "bar_feed"))
