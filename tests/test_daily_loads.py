@@ -8,8 +8,9 @@ import os
 import pytest
 
 from tidemark import runs
-from tidemark.operators import options
+from tidemark.operators import bars, options
 from tidemark.plans import jobs
+from tidemark.sinks import read_snapshot
 from tidemark.tables import read_table
 
 UTC = dt.timezone.utc
@@ -48,6 +49,21 @@ def test_each_load_resumes_from_its_table(spark, tables, workdir):
     assert spark.read.parquet(paths[0]).count() == 4
 
 
+def test_repair_adds_late_bars_and_corrections(spark, tables, workdir):
+    tickers, zones, feed, pages = tables
+    late = spark.createDataFrame([("US1", "30m", at(2, 14), 9.0, at(4, 1)), ("US1", "30m", at(3, 15), None, at(5, 1)), ("NONE", "30m", at(2, 14), 1.0, at(4, 1)),
+                                  ("AA.HK", "30m", at(2, 4), None, at(4, 1))], "symbol string, interval string, bar_time timestamp, close double, fetched_at timestamp")
+    feed = feed.unionByName(late, allowMissingColumns=True)
+    loaded, repaired = os.path.join(workdir, "bars"), os.path.join(workdir, "repaired")
+    jobs.daily_loads_job(tickers, zones, feed, pages, "https://rates/", loaded, workdir + "/rates", workdir + "/rejected")
+    repair = lambda stored: jobs.bar_repair_job(tickers, zones, feed, stored, repaired).rows.collect()
+    changes = {(r.Symbol, r.UTCDatetime.day, r.UTCDatetime.hour): (r.action, r.old_close, r.new_close) for r in repair(spark.read.parquet(loaded))}
+    assert changes == {("US1", 2, 15): ("update", 3.0, 4.0), ("US1", 2, 14): ("insert", None, 9.0)}
+    table = read_snapshot(spark, repaired)
+    assert sorted((r.Symbol, r.Close) for r in table.collect() if r.Close) == [("AA.HK", 1.0), ("BOTH.HK", 2.0), ("US1", 4.0), ("US1", 5.0), ("US1", 9.0)]
+    assert table.columns == list(bars.BARS_COLUMNS) and repair(table) == []
+
+
 @pytest.mark.parametrize("region, closes", [("asia", [1.0, 2.0]), ("us", [2.0, 4.0, 5.0])])
 def test_a_repeated_bar_load_adds_nothing(spark, tables, workdir, region, closes):
     tickers, zones, feed, _ = tables

@@ -124,6 +124,29 @@ def bars_past_marks(landed: DataFrame, marks: DataFrame, as_of, time: str = "bar
             .drop("max_time"))
 
 
+def right_bars(feed: DataFrame) -> DataFrame:
+    """One row per symbol and 30-minute bar, as the vendor has it by now.
+
+    The last landing with a close counts, or the last one if none has any; of
+    equally late ones the row with the highest close.
+    """
+    rows = feed.where(F.col("interval") == "30m")
+    priced = F.col("close").isNotNull() & ~F.isnan("close")
+    others = [c for c in rows.columns if c not in ("symbol", "bar_time", "fetched_at", "close")]
+    best = F.max(F.struct(priced.alias("priced"), "fetched_at", "close", *others)).alias("best")
+    return rows.groupBy("symbol", "bar_time").agg(best).select(*[c if c in ("symbol", "bar_time") else F.col(f"best.{c}").alias(c) for c in rows.columns])
+
+
+def bar_changes(stored: DataFrame, right: DataFrame) -> DataFrame:
+    """``(Symbol, UTCDatetime, action, old_close, new_close)`` of the right bars that the stored table lacks or holds with other values."""
+    values = ["Open", "High", "Low", "Close", "AdjClose", "Volume"]
+    old = stored.select("Symbol", "UTCDatetime", F.struct(*values).alias("old"))
+    both = right.select("Symbol", "UTCDatetime", F.struct(*values).alias("new")).join(old, ["Symbol", "UTCDatetime"], "left")
+    return both.where(~F.col("new").eqNullSafe(F.col("old"))).select(
+        "Symbol", "UTCDatetime", F.when(F.col("old").isNull(), "insert").otherwise("update").alias("action"),
+        F.col("old.Close").alias("old_close"), F.col("new.Close").alias("new_close"))
+
+
 def daily_prices(feed: DataFrame, start=None, end=None) -> DataFrame:
     """Daily prices from '1d' bars, the latest landing per bar.
 

@@ -336,6 +336,21 @@ def daily_loads_job(tickers: DataFrame, zones: DataFrame, feed: DataFrame, pages
     return JobResult(log, {"rejected": spark.read.parquet(report_target)})
 
 
-__all__ = ["JobResult", "daily_loads_job", "factors_job", "financials_archive_job", "fx_history_job", "fx_snapshot_job",
+def bar_repair_job(tickers: DataFrame, zones: DataFrame, feed: DataFrame, stored: DataFrame, target: str) -> JobResult:
+    """Write the bars of all regions as they should be to a new version of the table at ``target``.
+
+    ``stored`` holds the bars as the daily loads left them, without those that landed too
+    late and without later corrections.  The result lists what changes; repairing the
+    repaired table changes nothing, and a failed repair leaves the last version in place.
+    """
+    zoned = reduce(DataFrame.union, [universe.regional_symbols(tickers, zones, name)[0].select("symbol", "exchange", "timezone") for name in REGIONS]).distinct()
+    regional = feed.join(zoned.select("symbol"), "symbol", "left_semi")
+    right = checkpointed(bars.bar_normalize(bars.right_bars(regional), zoned).select(*bars.BARS_COLUMNS))
+    changes = checkpointed(bars.bar_changes(stored, right))
+    snapshot_replace(right, target, keep="all")
+    return JobResult(changes)
+
+
+__all__ = ["bar_repair_job", "JobResult", "daily_loads_job", "factors_job", "financials_archive_job", "fx_history_job", "fx_snapshot_job",
            "intraday_bars_job", "intraday_bars_rows", "news_archive_job", "news_fundamentals_job",
            "option_snapshot_job", "quote_snapshot_job", "reject_report_job", "reject_rows", "tagged_snapshot_job", "us_rates_job"]

@@ -144,13 +144,26 @@ def job_financials_archive(spark: SparkSession, base: str) -> DataFrame:
     return result.rows
 
 
-def job_daily_loads(spark: SparkSession, base: str) -> DataFrame:
-    """Log of every day's bar and rate loads into tables that start empty."""
+def _daily_loads(spark: SparkSession, base: str, bars_path: str) -> DataFrame:
+    """Run every day's loads, the bars into ``bars_path``, and return their log."""
     return jobs.daily_loads_job(_t(spark, base, "tickers"), _t(spark, base, "exchange_zones"), _t(spark, base, "bar_feed"),
-                                _t(spark, base, "web_pages"), RATE_SITE, scratch_path(spark, "bars"),
+                                _t(spark, base, "web_pages"), RATE_SITE, bars_path,
                                 scratch_path(spark, "rates"), scratch_path(spark, "rejected")).rows
 
 
+def job_daily_loads(spark: SparkSession, base: str) -> DataFrame:
+    """Log of every day's bar and rate loads into tables that start empty."""
+    return _daily_loads(spark, base, scratch_path(spark, "bars"))
+
+
+def job_bar_repair(spark: SparkSession, base: str) -> DataFrame:
+    """What a repair changes in the bars that the daily loads have stored."""
+    loaded = scratch_path(spark, "bars")
+    _daily_loads(spark, base, loaded)
+    return jobs.bar_repair_job(_t(spark, base, "tickers"), _t(spark, base, "exchange_zones"), _t(spark, base, "bar_feed"),
+                               spark.read.parquet(loaded), scratch_path(spark, "repaired")).rows
+
+
 def job_reject_report(spark: SparkSession, base: str) -> DataFrame:
     """What the loads run at REJECTS_AS_OF leave out, and why."""
     names = ("tickers", "exchange_zones", "quote_polls", "option_positions", "option_chains", "web_pages")
