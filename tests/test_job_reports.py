@@ -82,14 +82,15 @@ def test_jobs_write_their_reports(spark, sf001, workdir):
     jobs.intraday_bars_job(t("tickers"), t("exchange_zones"), t("bar_feed"), runs.REGION, runs.LOAD_CUT, runs.LOAD_AS_OF, path("bars"), path("rejected"))
     jobs.quote_snapshot_job(t("quote_polls"), runs.QUOTE_AS_OF, path("quotes"), path("bad"), path("missing"))
     jobs.option_snapshot_job(t("option_positions"), t("option_chains"), t("bar_feed"), runs.OPTION_AS_OF, path("options"), report=path("duplicates"))
-    vendor_feed_scan(t("quote_polls"), path("unparsed"))
+    broken = spark.createDataFrame([("MADE-UP", None, '{"symbol": "MADE-')], t("quote_polls").schema)  # cut off for the test
+    vendor_feed_scan(t("quote_polls").union(broken), path("unparsed"))
     read = lambda name, *columns: sorted(map(tuple, spark.read.parquet(path(name)).select(*columns).collect()))
     _, rejected = universe.regional_symbols(t("tickers"), t("exchange_zones"), runs.REGION)
     _, _, missing = quotes.quote_snapshot(t("quote_polls"), runs.QUOTE_AS_OF)
     assert read("rejected", "symbol") == sorted(map(tuple, rejected.select("symbol").collect())) != []
     assert read("missing", *missing.columns) == sorted(map(tuple, missing.collect()))
     assert read("duplicates", "dup_count") != [] and {str(r[0]) for r in read("duplicates", "as_of")} == {runs.OPTION_AS_OF}
-    assert len(read("unparsed", "requested")) == vendor_feed_scan(t("quote_polls")).where("NOT ok").count() > 0
+    assert len(read("unparsed", "requested")) == vendor_feed_scan(t("quote_polls")).where("NOT ok").count() + 1
 
 
 def test_cells_without_a_header_stay(spark):
