@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import archive_key, instant, ticker_clean
@@ -161,6 +161,42 @@ def pending_batch(tickers: DataFrame, feed: DataFrame, run_date, n: int = 20, st
     return pending.orderBy("position").limit(n).select("position", "ticker")
 
 
+def numbered_runs(pending: DataFrame, batch_size: int) -> DataFrame:
+    """``(position, ticker, run)``: the pending news lines as runs of ``batch_size`` lines take them.
+
+    A run takes the next lines whose ticker no earlier run has done, so a ticker listed twice
+    is taken twice only within one run.  Where runs start depends on the lines before, so it
+    is found in one pass over the positions of the hand-typed list.
+    """
+    first = pending.groupBy("ticker").agg(F.min("position").alias("first"))
+    lines = pending.join(first, "ticker")
+    state = F.struct(F.array().cast("array<bigint>").alias("starts"), F.lit(0).alias("taken"))
+
+    def step(s, line):
+        new = line["first"] == line["position"]
+        same_run = line["first"] >= F.try_element_at(s["starts"], F.lit(-1))
+        full = (F.size(s["starts"]) == 0) | (s["taken"] == batch_size)
+        begun = F.struct(F.concat(s["starts"], F.array(line["position"])).alias("starts"), F.lit(1).alias("taken"))
+        grown = F.struct(s["starts"].alias("starts"), (s["taken"] + 1).alias("taken"))
+        return F.when(full & new, begun).when(~full & same_run, grown).otherwise(s)
+
+    listed = F.array_sort(F.collect_list(F.struct("position", "first")))
+    starts = lines.agg(F.aggregate(listed, state, step)["starts"].alias("starts"))
+    run = lambda position: F.size(F.filter("starts", lambda s: s <= position))
+    full_runs = Window.partitionBy("run").orderBy("position")
+    return (lines.crossJoin(F.broadcast(starts)).withColumn("run", run(F.col("position")))
+            .where(run(F.col("first")) == F.col("run")).withColumn("place", F.row_number().over(full_runs))
+            .where(F.col("place") <= batch_size).select("position", "ticker", "run"))
+
+
+def run_contents(batch: DataFrame) -> DataFrame:
+    """``(run, done, last)``: each run's tickers in list order and its last position; one run without tickers for no lines."""
+    listed = F.array_sort(F.collect_list(F.struct("position", "ticker")))
+    runs = batch.groupBy("run").agg(F.transform(listed, lambda x: x["ticker"]).alias("done"), F.max("position").alias("last"))
+    one = batch.sparkSession.range(1).select(F.lit(1).alias("run"))
+    return one.join(runs, "run", "full").select("run", F.coalesce("done", F.array().cast("array<string>")).alias("done"), "last")
+
+
 def statement_cells_clean(cells: DataFrame) -> DataFrame:
     """One value per (ticker, statement, quarter, item): the maximum non-null, NaN as null."""
     value = F.when(~F.isnan("value"), F.col("value"))

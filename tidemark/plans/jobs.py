@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from .. import functions as fn
 from ..operators import bars, fx, news, options, quotes, rates, universe
 from ..sinks import append_sink, json_archive, read_snapshot, snapshot_replace
-from ..sinks.archive import document_rows, read_archive
+from ..sinks.archive import archived_keys, document_rows
 from ..session import checkpointed, scratch_path
 from ..sinks.files import read_or_empty
+from ..sinks.marks import renew_marks, stored_marks
 
 #: Symbol lists with a daily load of intraday bars, in the order the loads run.
 REGIONS = ("asia", "us")
+#: Days of a replay after which the marks of the bars table are written anew.
+MARK_DAYS = 16
 
 
 @dataclass
@@ -63,17 +66,16 @@ def intraday_bars_job(tickers, zones, feed, list_name: str, cut, as_of, target:
     Symbols without an exchange or a zone are appended to ``report`` when given.
 
     Marks are those of the bars landed before ``cut``; with ``cut`` None they are
-    read from ``target`` itself, so a load that is run again adds nothing.
+    those kept with ``target`` itself, so a load that is run again adds nothing
+    and reads no bars but those stored since the marks were written.
     The new rows are checkpointed first, so the append writes exactly the
     rows returned and a lost executor does not recompute the load.
     """
-    marks = None
-    if cut is None:
-        stored = read_or_empty(feed.sparkSession, target, "Symbol STRING, UTCDatetime TIMESTAMP")
-        marks = bars.symbol_marks(stored, "Symbol", "UTCDatetime")
+    marks = stored_marks(feed.sparkSession, target) if cut is None else None
     rows, rejected = intraday_bars_rows(tickers, zones, feed, list_name, cut, as_of, marks)
     new = checkpointed(rows)
     append_sink(new, target)
+    renew_marks(feed.sparkSession, target)
     return JobResult(new, {"rejected": _reported(rejected, as_of, report)})
 
 
@@ -155,7 +157,7 @@ def news_archive_job(tickers, feed, pages, archive: str, source: str, ledger: st
     The archive path encodes the key, so items already stored are skipped by
     the archive writer itself.
     """
-    rows = news.news_archive_rows(tickers, feed, pages, read_archive(feed.sparkSession, archive, "news"), source)
+    rows = news.news_archive_rows(tickers, feed, pages, archived_keys(feed.sparkSession, archive), source)
     written = json_archive(document_rows(rows, "news", source, name_col="id"), archive)
     processed = (feed.join(news.news_tickers(tickers).select("ticker").distinct(), "ticker", "left_semi")
                  .select("run_date", "ticker").distinct())
@@ -184,8 +186,8 @@ def fx_history_job(fx_bars: DataFrame, tickers: DataFrame, stored_path: str, as_
 def news_fundamentals_job(tickers: DataFrame, feed: DataFrame, pages: DataFrame, cells: DataFrame,
                           polls: DataFrame, run_date, archive: str, source: str, ledger: str,
                           batch_size: int = 20, start: int | None = None,
-                          quarter_start: bool | None = None) -> JobResult:
-    """One hourly news run over the next batch of news tickers not yet done today.
+                          quarter_start: bool | None = None, all_runs: bool = False) -> JobResult:
+    """One hourly news run over the next batch of news tickers not yet done today, or all that are left.
 
     The batch is the next ``batch_size`` cleaned news lines, from ``start``
     (default: the first line not done), whose ticker the ledger does not list
@@ -194,6 +196,9 @@ def news_fundamentals_job(tickers: DataFrame, feed: DataFrame, pages: DataFrame,
     statistics are archived too.  The ledger records the batch, and the
     result is the run's response: run date, status, processed tickers,
     quarter flag, next index and total.
+
+    ``all_runs`` works off the rest of the list at once.  It stores what single runs
+    would, and returns the responses that they would give, one row per run.
     """
     spark = feed.sparkSession
     day = F.lit(run_date).cast("date")
@@ -202,10 +207,13 @@ def news_fundamentals_job(tickers: DataFrame, feed: DataFrame, pages: DataFrame,
     pending = lines.join(done.select("ticker").distinct(), "ticker", "left_anti")
     if start is not None:
         pending = pending.where(F.col("position") >= start)
-    batch = checkpointed(pending.orderBy("position").limit(batch_size))
+    if all_runs:
+        batch = checkpointed(news.numbered_runs(pending, batch_size))
+    else:
+        batch = checkpointed(pending.orderBy("position").limit(batch_size).withColumn("run", F.lit(1)))
     names = batch.select("ticker").distinct()
     responses = feed.where(F.col("run_date") == day).join(names, "ticker", "left_semi")
-    rows = news.news_archive_rows(None, responses, pages, read_archive(spark, archive, "news"), source, ticker_filter=False)
+    rows = news.news_archive_rows(None, responses, pages, archived_keys(spark, archive, [run_date]), source, ticker_filter=False)
     json_archive(document_rows(rows, "news", source, name_col="id"), archive)
     quarterly = quarter_start
     if quarterly is None:
@@ -218,17 +226,22 @@ def news_fundamentals_job(tickers: DataFrame, feed: DataFrame, pages: DataFrame,
         json_archive(document_rows(stat_docs, "statistics", source, name="statistics"), archive)
     append_sink(batch.select(day.alias("run_date"), "ticker"), ledger)
     total = lines.agg(F.count(F.lit(1)).alias("total_tickers"))
-    summary = batch.agg(
-        F.sort_array(F.collect_list(F.struct("position", "ticker"))).alias("__done"),
-        F.max("position").alias("__last"))
-    response = summary.crossJoin(total).select(
+    summary = news.run_contents(batch).crossJoin(F.broadcast(total))
+    next_index = F.when(F.col("last") + 1 < F.col("total_tickers"), F.col("last") + 1)
+    if all_runs:
+        # The last run that found lines still names a next one when only lines done before follow it.
+        newest = F.max("run").over(Window.partitionBy(F.lit(1)))
+        more = F.size("done").cast("boolean") & (F.col("run") == newest) & next_index.isNotNull()
+        nothing = F.struct((F.col("run") + 1).alias("run"), F.array().cast("array<string>").alias("done"), F.lit(None).cast("bigint").alias("last"))
+        found = F.struct("run", "done", "last")
+        summary = (summary.withColumn("responses", F.when(more, F.array(found, nothing)).otherwise(F.array(found)))
+                   .select("total_tickers", F.explode("responses").alias("response")).select("total_tickers", "response.*"))
+    response = summary.select(
         day.alias("run_date"),
-        F.when(F.size("__done") > 0, F.lit("success")).otherwise(F.lit("no_tickers_processed")).alias("status"),
-        F.transform("__done", lambda x: x["ticker"]).alias("processed_tickers"),
-        F.lit(bool(quarterly)).alias("quarter_start"),
-        F.when(F.col("__last") + 1 < F.col("total_tickers"), F.col("__last") + 1).alias("next_index"),
-        "total_tickers")
-    return JobResult(response, {"batch": batch})
+        F.when(F.size("done") > 0, F.lit("success")).otherwise(F.lit("no_tickers_processed")).alias("status"),
+        F.col("done").alias("processed_tickers"),
+        F.lit(bool(quarterly)).alias("quarter_start"), next_index.alias("next_index"), "total_tickers")
+    return JobResult(response, {"batch": batch.select("position", "ticker")})
 
 
 def reject_rows(tickers: DataFrame, zones: DataFrame, polls: DataFrame, positions: DataFrame, chains: DataFrame,
@@ -259,8 +272,7 @@ def reject_report_job(tickers, zones, polls, positions, chains, pages, prefix: s
 
 def resumed_bars_load(staged: DataFrame, date: dt.date, target: str) -> None:
     """Append ``date``'s staged bars past each symbol's newest bar in the table at ``target``."""
-    stored = read_or_empty(staged.sparkSession, target, "Symbol STRING, UTCDatetime TIMESTAMP")
-    marks = bars.symbol_marks(stored, "Symbol", "UTCDatetime")
+    marks = stored_marks(staged.sparkSession, target)
     today = staged.where(F.col("load_date") == F.lit(date))
     append_sink(bars.bars_past_marks(today, marks, date + dt.timedelta(days=1), time="UTCDatetime"), target)
 
@@ -317,8 +329,10 @@ def daily_loads_job(tickers: DataFrame, zones: DataFrame, feed: DataFrame, pages
 
     with ThreadPoolExecutor(1) as beside:
         rates_done = beside.submit(load_rates)
-        for date in bar_days:
+        for number, date in enumerate(bar_days, 1):
             resumed_bars_load(new_bars, date, bars_target)
+            if number % MARK_DAYS == 0:
+                renew_marks(spark, bars_target)
         rates_done.result()
 
     added = F.count("newest").alias("rows_added"), F.max("newest").alias("newest")

@@ -613,24 +613,11 @@ def sql_table_scan(spark: SparkSession, base: str) -> DataFrame:
 
 
 def job_news_fundamentals(spark: SparkSession, base: str) -> DataFrame:
-    """Hourly runs of the news and fundamentals job on a forced quarter start until the list is done.
+    """Responses of the news and fundamentals runs that work off the news list on a forced quarter start.
 
-    Each run takes the next NEWS_BATCH news tickers not yet done on
-    NEWS_RUN_DATE; runs repeat while the last one reports a next position.
-    One response row per run.
+    Each run takes the next NEWS_BATCH news tickers not yet done on NEWS_RUN_DATE; one row per run.
     """
-    archive, ledger = scratch_path(spark, "archive"), scratch_path(spark, "ledger")
-    args = (_t(spark, base, "tickers"), _t(spark, base, "news_feed"),
-            article_pages(_t(spark, base, "web_pages")), _t(spark, base, "statement_cells"),
-            _t(spark, base, "quote_polls"), NEWS_RUN_DATE, archive, NEWS_SOURCE, ledger)
-    responses = []
-    while True:
-        response = jobs.news_fundamentals_job(*args, batch_size=NEWS_BATCH, quarter_start=True).rows.checkpoint()
-        responses.append(response)
-        last = response.first()
-        if last.status != "success" or last.next_index is None:
-            break
-    result = responses[0]
-    for response in responses[1:]:
-        result = result.unionByName(response)
-    return result
+    return jobs.news_fundamentals_job(
+        _t(spark, base, "tickers"), _t(spark, base, "news_feed"), article_pages(_t(spark, base, "web_pages")),
+        _t(spark, base, "statement_cells"), _t(spark, base, "quote_polls"), NEWS_RUN_DATE, scratch_path(spark, "archive"),
+        NEWS_SOURCE, scratch_path(spark, "ledger"), batch_size=NEWS_BATCH, quarter_start=True, all_runs=True).rows

@@ -5,6 +5,11 @@ ticker, which would make many small files).  Each line holds the
 document's relative key ``path`` (``kind/source/run_date/ticker/name.json``)
 and the ``document`` as UTF-8 JSON text with nulls kept.  A key already
 stored is skipped unless ``overwrite``; an empty document is never written.
+
+The keys also stand in a small Parquet index, ``_keys``, so that no document is
+opened to find out whether a key is stored.  A write adds its keys after its
+documents.  Documents younger than the index therefore come from a write that was
+cut off in between; the next use of the index reads them once and adds their keys.
 """
 
 from __future__ import annotations
@@ -14,22 +19,52 @@ from pyspark.sql import functions as F
 
 from ..functions import archive_key
 from ..session import checkpoint_root
+from .snapshot import files_since, finished_at
 
 ARCHIVE_SCHEMA = "path STRING, document STRING, kind STRING, source STRING, run_date DATE"
 PARTITIONS = ("kind", "source", "run_date")
+KEY_SCHEMA = "path STRING, run_date DATE"
 
 
-def read_archive(spark: SparkSession, base: str, kind: str | None = None) -> DataFrame:
-    """The stored documents: ``path, document`` and the partition columns."""
+def _documents(spark: SparkSession, base: str) -> DataFrame | None:
+    """The stored documents; None before the first write."""
     try:
-        stored = spark.read.schema(ARCHIVE_SCHEMA).json(base)
+        return spark.read.schema(ARCHIVE_SCHEMA).json(base)
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
+        return None
+
+
+def read_archive(spark: SparkSession, base: str, kind: str | None = None) -> DataFrame:
+    """The stored documents: ``path, document`` and the partition columns."""
+    stored = _documents(spark, base)
+    if stored is None:
         return spark.createDataFrame([], ARCHIVE_SCHEMA)
     return stored.where(F.col("kind") == kind) if kind else stored
 
 
+def _keys_path(base: str) -> str:
+    return f"{base.rstrip('/')}/_keys"
+
+
+def _add_keys(keys: DataFrame, base: str) -> None:
+    keys.select("path", "run_date").hint("rebalance", F.col("run_date")).write.mode("append").partitionBy("run_date").parquet(_keys_path(base))
+
+
+def archived_keys(spark: SparkSession, base: str, days: list | None = None) -> DataFrame:
+    """``path, run_date`` of every stored document, or of those of the run dates in ``days``."""
+    documents = _documents(spark, base)
+    if documents is None:
+        return spark.createDataFrame([], KEY_SCHEMA)
+    listed = finished_at(spark, _keys_path(base))
+    unlisted = files_since(documents, listed)
+    if listed is None or not unlisted.isEmpty():
+        _add_keys(unlisted, base)
+    keys = spark.read.schema(KEY_SCHEMA).parquet(_keys_path(base))
+    return keys if days is None else keys.where(F.col("run_date").isin(days))
+
+
 def document_rows(docs: DataFrame, kind: str, source: str, name: str | None = None,
                   name_col: str | None = None) -> DataFrame:
     """Archive lines for documents that carry ``run_date`` and ``ticker`` columns.
@@ -50,7 +85,7 @@ def json_archive(lines: DataFrame, base: str, overwrite: bool = False) -> DataFr
     """Write archive lines; return the lines that were new or replaced.
 
     Without ``overwrite`` keys already stored are skipped (an anti join with
-    the stored keys of the run dates being written) and the rest are
+    the key index of the run dates being written) and the rest are
     appended.  The new lines are checkpointed to the shared checkpoint
     folder first, so the documents are computed once, the write survives a
     lost executor without recomputing them, and the returned rows are fixed
@@ -61,21 +96,22 @@ def json_archive(lines: DataFrame, base: str, overwrite: bool = False) -> DataFr
     spark = lines.sparkSession
     checkpoint_root(spark)
     fresh = lines.where(F.col("document").isNotNull() & (F.col("document") != "{}"))
-    stored = read_archive(spark, base)
-    # Only the run dates being written can hold a clashing key: read just
-    # those partitions.  The list is bounded by the days in one write, and
-    # needs only the key columns of the lines, not their documents.
+    # Only the run dates being written can hold a clashing key.  The list is
+    # bounded by the days in one write, and needs only the key columns of the
+    # lines, not their documents.
     days = [r[0] for r in lines.select("run_date").distinct().collect()]
-    same_days = stored.where(F.col("run_date").isin(days))
+    keys = archived_keys(spark, base, days)
     if not overwrite:
-        new = fresh.join(same_days.select("path"), "path", "left_anti").checkpoint()
+        new = fresh.join(keys.select("path"), "path", "left_anti").checkpoint()
         new.write.mode("append").option("encoding", "UTF-8").partitionBy(*PARTITIONS).json(base)
+        _add_keys(new, base)
         return new
     fresh = fresh.checkpoint()
     touched = fresh.select(*PARTITIONS).distinct()
-    kept = (same_days.join(touched, list(PARTITIONS), "left_semi")
+    kept = (read_archive(spark, base).where(F.col("run_date").isin(days)).join(touched, list(PARTITIONS), "left_semi")
             .join(fresh.select("path"), "path", "left_anti"))
     merged = fresh.select(*kept.columns).unionByName(kept).checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("encoding", "UTF-8").partitionBy(*PARTITIONS).json(base))
+    _add_keys(fresh.join(keys.select("path"), "path", "left_anti"), base)
     return fresh

@@ -84,9 +84,9 @@ def read_keyed_json(spark: SparkSession, path: str, key: str = "Symbol") -> Data
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
-    """A table that may not exist yet: its rows, or no rows of ``schema``."""
+    """The columns of ``schema`` of a table that may not exist yet."""
     try:
-        return spark.read.format(fmt).load(path)
+        return spark.read.schema(schema).format(fmt).load(path)
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise

@@ -37,6 +37,18 @@ def written_versions(spark: SparkSession, path: str) -> dict[int, bool]:
     return dict(sorted(found.items()))
 
 
+def finished_at(spark: SparkSession, folder: str) -> int | None:
+    """When the last write to a folder finished, in milliseconds by its file system's clock; None before the first."""
+    fs, jpath, jvm = _fs(spark, folder)
+    marker = jvm.org.apache.hadoop.fs.Path(jpath, "_SUCCESS")
+    return fs.getFileStatus(marker).getModificationTime() if fs.exists(marker) else None
+
+
+def files_since(rows: DataFrame, millis: int | None) -> DataFrame:
+    """The rows of those files of a table that were written at ``millis`` or later; other files are not opened."""
+    return rows if millis is None else rows.where(F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(millis)))
+
+
 def current_version(spark: SparkSession, path: str) -> int | None:
     """The version that ``_current`` names, without that file the newest finished one; None for a table never written."""
     fs, jpath, jvm = _fs(spark, path)

@@ -1,9 +1,9 @@
 """The news archive as a stream of polled responses.
 
 Every micro-batch archives the first arrival of each (run date, ticker,
-item id) that is not stored yet; the archive's own keys are the state, so a
+item id) that is not stored yet; the archive's key index is the state, so a
 batch replayed after a failure finds its items already stored and writes
-nothing twice.  Documents land in the write-once JSON archive, partitioned
+nothing twice, and no batch opens stored documents.  Documents land in the write-once JSON archive, partitioned
 by kind, source and run date.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import news
-from ..sinks.archive import document_rows, json_archive, read_archive
+from ..sinks.archive import archived_keys, document_rows, json_archive, read_archive
 from .common import landed_stream
 
 
@@ -24,7 +24,8 @@ def news_archive_stream(spark: SparkSession, landing: str, pages: DataFrame, arc
     """Start the stream that stores each news item once per run date and ticker."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        rows = news.news_archive_rows(None, batch, pages, read_archive(spark, archive, "news"), source, ticker_filter=False)
+        days = [row.run_date for row in batch.select("run_date").distinct().collect()]
+        rows = news.news_archive_rows(None, batch, pages, archived_keys(spark, archive, days), source, ticker_filter=False)
         json_archive(document_rows(rows, "news", source, name_col="id"), archive)
 
     stream = landed_stream(spark, "news_feed", landing, max_files_per_trigger)
