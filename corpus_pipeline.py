@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import components, exact_duplicates, language_codes, mixing, packing, runs, similar_sets
 from tidemark.llm.listed_rows import split_by_ids
-from tidemark.session import let_workers_import, scratch_path
+from tidemark.session import let_workers_import, limit_batches, scratch_path
 
 #: Slots of the source mixture that are packed together.
 STRETCH_SLOTS = 256
@@ -33,6 +33,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Without any known language only texts without a letter go.
     """
     let_workers_import(spark)
+    limit_batches(spark)
     found = language_codes.identify(docs, language_codes.fit(docs), keep=tuple(docs.columns))
     names = [f"_c{i}" for i in range(len(docs.columns))]
     rows = found.toDF(*names, "_doc", "_language", "_score", "_ambiguous")
@@ -53,6 +54,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group linked by similar word sets."""
     let_workers_import(spark)
+    limit_batches(spark)
     groups = similar_sets.similar_groups(docs)
     return _without(docs, components.stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies"))
 
@@ -68,6 +70,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens that follow the source mixture; one row per piece."""
     let_workers_import(spark)
+    limit_batches(spark)
     return packing.pack_stretches(docs, runs.vocabulary_path(), F.floor(F.col(SLOT) / STRETCH_SLOTS))
 
 

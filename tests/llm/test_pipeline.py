@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tidemark.llm import archives, listed_rows, mixing, runs, tokens
+from tidemark.session import BATCH_BYTES
 
 SCHEMA = "doc_id long, text string, lang string, source string, slot string"
 
@@ -39,6 +41,13 @@ def test_pipeline_takes_an_empty_table(spark, workdir):
     assert _packed(spark, [], workdir) == []
 
 
+def test_workers_get_long_texts_in_small_batches(spark):
+    corpus_pipeline.identify_language(spark, spark.createDataFrame(_rows(), SCHEMA), "")
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch([pa.array([len(b) * 10_000])], names=["size"]) for b in batches), "size long").collect()
+    assert sum(r.size for r in sizes) == 30_000_000 and max(r.size for r in sizes) < 2 * BATCH_BYTES
+
+
 def test_texts_between_languages_are_dropped(spark):
     """Two made-up languages with different letters, and texts that mix them half and half."""
     draw = random.Random(3)

@@ -123,16 +123,17 @@ def identify(documents: DataFrame, model: LanguageCodes, id_column: str = "doc_i
     for a model that knows no language.
     """
     fields = {name: documents.schema[name].dataType for name in keep}
-    rows = documents.select(*[F.col(c).alias(f"_{i}") for i, c in enumerate(keep)], F.col(id_column).alias("_id"),
-                            F.col(text_column).alias("_text"),
+    sent = list(dict.fromkeys([*keep, id_column, text_column]))  # each column once: texts fill the batches
+    ids, texts = f"_{sent.index(id_column)}", f"_{sent.index(text_column)}"
+    rows = documents.select(*[F.col(c).alias(f"_{i}") for i, c in enumerate(sent)],
                             F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for group in groups_by_bytes(batch, "_text"):
+            for group in groups_by_bytes(batch, texts):
                 known = group["_letters"].to_numpy(zero_copy_only=False)
                 if model.languages:
-                    best, share, lead = model.decide(features(group["_text"]))
+                    best, share, lead = model.decide(features(group[texts]))
                     names = np.where(known, np.array(model.languages, dtype=object)[best], UNDETERMINED)
                     share, unsure = np.where(known, share, 0.0), known & (lead < MIN_LEAD)
                 else:
@@ -140,7 +141,7 @@ def identify(documents: DataFrame, model: LanguageCodes, id_column: str = "doc_i
                     unsure = np.zeros(len(group), dtype=bool)
                 kept = [group[f"_{i}"] for i in range(len(keep))]
                 yield pa.record_batch(
-                    [*kept, group["_id"], pa.array(names, pa.string()), pa.array(share, pa.float64()), pa.array(unsure)],
+                    [*kept, group[ids], pa.array(names, pa.string()), pa.array(share, pa.float64()), pa.array(unsure)],
                     names=[*[f"_{i}" for i in range(len(keep))], "_doc", "_pred", "_score", "_ambiguous"])
 
     kinds = [f"_{i} {kind.simpleString()}" for i, kind in enumerate(fields.values())]
