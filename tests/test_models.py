@@ -66,6 +66,15 @@ def test_volatility_fit_is_as_likely_as_a_fine_search(spark, sf001):
         assert max(volatility.log_likelihoods(returns ** 2, *p)[0].max(initial=-np.inf) for p in (some, near)) < fit.log_likelihood + 0.05
 
 
+def test_volatility_fit_tries_few_parameters(monkeypatch):
+    tried, parameters = [], volatility._parameters
+    monkeypatch.setattr(volatility, "_parameters", lambda points, scale: tried.append(points.shape[1]) or parameters(points, scale))
+    for returns in (np.random.default_rng(7).standard_normal(500), np.random.default_rng(8).standard_t(3, 500)):
+        tried.clear()
+        volatility.fit(returns * 0.01)
+        assert sum(tried) < 12_000
+
+
 def test_scaled_prices_change_only_prices(spark):
     prices = _prices(np.random.default_rng(3).standard_normal(200) * 0.01)
     feed = _feed(spark, {"A": prices, "B": [4 * p for p in prices], "SHORT": prices[:50], "FLAT": [2.0] * 150, "GAPS": [None, *prices[:150], float("nan"), -1.0]})

@@ -2,8 +2,8 @@
 
 The variance of the next return is ``omega + alpha * return**2 + beta * variance``.
 Its likelihood can have several peaks, so a coarse lattice over all allowed
-parameters picks starting points in every range of persistence, and a
-search around each of them, all at once, closes in on its peak.
+parameters picks its own peaks and the best point for every persistence and
+every share of alpha; damped scoring steps climb from all of them at once.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ from .series import MIN_RETURNS, closes, per_symbol
 MIN_OMEGA = 1e-12
 #: The sum of alpha and beta stays below one by this much.
 MARGIN = 1e-9
-#: Points tried around each starting point in one step of the search, and the number of steps.
-TRIES, STEPS = 40, 80
+#: Most steps of the search; it ends when a step adds less than ``ENOUGH`` to every log-likelihood.
+STEPS, ENOUGH = 80, 1e-4
+#: Distance between the points that a slope is taken from.
+NUDGE = 1e-6
 SCHEMA = ("returns long, last_time timestamp, prev_close double, omega double, alpha double, beta double, "
           "log_likelihood double, volatility double")
 
@@ -39,6 +41,30 @@ def _parameters(points: np.ndarray, scale: float) -> np.ndarray:
     return np.array([np.maximum(scale * np.exp(level) * np.exp(-lack), MIN_OMEGA), persistence * share, persistence * (1 - share)])
 
 
+def _variances(squares: np.ndarray, omega: np.ndarray, alpha: np.ndarray, beta: np.ndarray) -> np.ndarray:
+    """The variance of every return for each set of parameters, summed over spans of time that double."""
+    variance = np.empty((len(squares), len(omega)))
+    variance[0] = squares.mean()
+    variance[1:] = omega + alpha * squares[:-1, None]
+    span, weight = 1, beta
+    while span < len(squares) and weight.max() > 1e-18:
+        variance[span:] += weight * variance[:-span]
+        span, weight = 2 * span, weight * weight
+    return variance
+
+
+def _slopes(squares: np.ndarray, points: np.ndarray, high: np.ndarray, scale: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The log-likelihood at each point, up to a constant, with its slope and its expected curvature."""
+    shift = np.where(points + NUDGE > high, -NUDGE, NUDGE)
+    near = points[:, None] + np.eye(3, 4, 1)[:, :, None] * shift[:, None]
+    variance = _variances(squares, *_parameters(near.reshape(3, -1), scale)).reshape(len(squares), 4, -1)
+    now = variance[:, 0]
+    change = (variance[:, 1:] / now[:, None] - 1) / shift
+    excess = squares[:, None] / now
+    return (-0.5 * (np.log(now) + excess).sum(axis=0), 0.5 * ((excess - 1)[:, None] * change).sum(axis=0),
+            0.5 * np.einsum("tik,tjk->ijk", change, change))
+
+
 def fit(returns: np.ndarray) -> tuple[float, float, float, float, float]:
     """``(omega, alpha, beta, log_likelihood, next variance)`` of centred returns that are not all zero."""
     squares = returns ** 2
@@ -46,25 +72,32 @@ def fit(returns: np.ndarray) -> tuple[float, float, float, float, float]:
     lacks = -np.log([1, 0.8, 0.6, 0.4, 0.25, 0.15, 0.08, 0.04, 0.02, 0.005, 1e-3, 1e-6])
     grid = np.array(np.meshgrid(np.log([1e-4, 0.02, 0.1, 0.3, 0.6, 1, 1.5, 4]), lacks, [0, 0.01, 0.03, 0.08, 0.15, 0.3, 0.5, 0.8, 1], indexing="ij"))
     value = log_likelihoods(squares, *_parameters(grid.reshape(3, -1), scale))[0].reshape(grid.shape[1:])
-    best = value.transpose(1, 0, 2).reshape(len(lacks), -1).argmax(axis=1)
-    here = np.array([grid[:, i // grid.shape[3], k, i % grid.shape[3]] for k, i in enumerate(best)]).T
-    reached = value.max(axis=(0, 2))
-    draw = np.random.default_rng(0)
-    width, low, high = np.array([[1.0], [0.7], [0.2]]) * np.ones_like(here), np.array([[-25], [0], [0]]), np.array([[10], [25], [1]])
-    last = np.zeros_like(here)
+    peaks = np.ones(value.shape, dtype=bool)
+    for axis in np.eye(3, dtype=int):
+        rises = np.diff(value, axis=axis.argmax()) > 0
+        peaks &= np.pad(rises, [(n, 0) for n in axis], constant_values=True) & np.pad(~rises, [(0, n) for n in axis], constant_values=True)
+    for others in ((0, 2), (0, 1)):
+        peaks |= value == value.max(axis=others, keepdims=True)
+    peaks[:, 0, 1:] = False  # without persistence all shares are the same
+    here = grid[:, peaks]
+    low, high = np.array([[-25.0], [0], [0]]), np.array([[10.0], [25], [1]])
+    value, slope, bend = _slopes(squares, here, high, scale)
+    damping = np.full(here.shape[1], 0.01)
     for _ in range(STEPS):
-        moves = draw.standard_normal((3, TRIES, here.shape[1])) * width[:, None] * np.exp(1.5 * draw.standard_normal((3, TRIES, 1)))  # long and short ones, also along single axes
-        moves[:, 0] = last  # where the last step led, further on
-        points = np.clip(here[:, None] + moves, low[:, None], high[:, None])
-        value = log_likelihoods(squares, *_parameters(points.reshape(3, -1), scale))[0].reshape(TRIES, -1)
-        best = value.argmax(axis=0)
-        columns = np.arange(here.shape[1])
-        better = value[best, columns] > reached
-        moved = np.where(better, points[:, best, columns], here)
-        width *= np.where(better, 1.2, 0.8)
-        # Steps follow the shape of what has improved: each direction keeps some of its last success.
-        last, here, reached = np.where(better, 2 * (moved - here), last / 2), moved, np.maximum(reached, value[best, columns])
-    omega, alpha, beta = _parameters(here[:, [reached.argmax()]], scale)
+        # A coordinate at its bound stays there while the likelihood rises beyond it.
+        free = ~((here <= low) & (slope < 0) | (here >= high) & (slope > 0))
+        curve = bend * free[:, None] * free[None]
+        curve[range(3), range(3)] += damping * (curve[range(3), range(3)] + 1e-3) + ~free
+        step = np.linalg.solve(curve.transpose(2, 0, 1), (slope * free).T[:, :, None])[:, :, 0].T
+        there = np.clip(here + np.clip(step, -3, 3), low, high)
+        found = _slopes(squares, there, high, scale)
+        better = found[0] > value
+        gain = np.where(better, found[0] - value, 0)
+        here, value, slope, bend = (np.where(better, new, old) for new, old in zip((there, *found), (here, value, slope, bend), strict=True))
+        damping = np.where(better, damping / 5, damping * 4)
+        if ((gain < ENOUGH) & (better | (damping > 1e3))).all():
+            break
+    omega, alpha, beta = _parameters(here[:, [value.argmax()]], scale)
     likelihood, variance = log_likelihoods(squares, omega, alpha, beta)
     return float(omega[0]), float(alpha[0]), float(beta[0]), float(likelihood[0]), float(variance[0])
 
