@@ -120,6 +120,21 @@ def test_regimes_of_made_up_prices_are_recovered():
     assert (regimes.expect(returns, model)[1][:, :, 0].argmax(axis=0) == wild).mean() > 0.95
 
 
+def test_regimes_need_no_logarithms_of_chances(monkeypatch):
+    """Long histories with far outliers give what logarithms give; only a ruled-out move needs them."""
+    returns = np.random.default_rng(9).standard_t(2, 3000)
+    model = regimes.Regimes(np.full((2, 2), 0.5), np.repeat(np.array([[0.99, 0.01], [0.1, 0.9]])[:, :, None], 2, axis=2),
+                            np.array([[0, 0.1], [0, -0.2]]), np.array([[0.01, 1], [40, 30]]))
+    slow, add_logs = regimes._expect_in_logs(returns, model), regimes._add_logs
+    calls = []
+    monkeypatch.setattr(regimes, "_add_logs", lambda *a, **k: calls.append(1) or add_logs(*a, **k))
+    for got, wanted in zip(regimes.expect(returns, model), slow, strict=True):
+        assert got == pytest.approx(wanted, rel=1e-9, abs=1e-9)
+    assert not calls
+    model.moves[0, :, 0] = [1, 0]
+    assert np.isfinite(regimes.expect(returns, model)[0]).all() and calls
+
+
 def test_regimes_are_trained_once_a_month(spark, workdir):
     prices = _prices(np.random.default_rng(6).standard_normal(48 * 40) * 0.01)
     first = regimes.regime_training_job(_feed(spark, {"A": prices[:1000]}), f"{workdir}/regimes").collect()

@@ -25,6 +25,10 @@ MONTHS = 24
 STARTS, MAX_ROUNDS = 4, 100
 #: Training ends when a round adds less than this to every log-likelihood.
 ENOUGH = 1e-3
+#: Scaled chances are used while every move between regimes is at least this likely.
+LEAST_MOVE = 1e-50
+#: Steps after which chances are scaled again; so few cannot underflow.
+SCALED_STEPS = 4
 #: Least share of the overall variance that a regime's variance may have.
 LEAST_VARIANCE = 1e-3
 SCHEMA = ("month date, returns long, rounds int, log_likelihood double, means array<double>, volatilities array<double>, "
@@ -64,8 +68,8 @@ def _chained(steps: np.ndarray) -> np.ndarray:
     return done
 
 
-def expect(returns: np.ndarray, model: Regimes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Log-likelihoods, chances of each regime at each return, expected moves, and the chances at the last return."""
+def _expect_in_logs(returns: np.ndarray, model: Regimes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What ``expect`` returns, for models with moves of any small chance."""
     means, variances = model.means[:, None], model.variances[:, None]
     fits = -0.5 * (np.log(2 * np.pi * variances) + (returns[:, None] - means) ** 2 / variances)
     with np.errstate(divide="ignore"):
@@ -80,6 +84,67 @@ def expect(returns: np.ndarray, model: Regimes) -> tuple[np.ndarray, np.ndarray,
     return total, chances, moved, chances[:, -1]
 
 
+def _shares(chances: np.ndarray) -> np.ndarray:
+    """Chances, summed over the first axis to one."""
+    return chances / chances.sum(axis=0)
+
+
+def _directions(first: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Relative chances of the regimes given the returns up to each one, and of the later returns given each regime.
+
+    The second kind is the first one's with time and moves turned round, so both run together.  ``steps``
+    are cut into about as many stretches as each has steps.  All stretches advance side by side, first as
+    whole products and then again from the chances at their borders.
+    """
+    regimes, count, models = len(first), steps.shape[2], steps.shape[3]
+    length = int(np.ceil(count ** 0.5))
+    stretches = -(-count // length)
+    both = np.zeros((2, regimes, regimes, stretches * length, models))
+    both[:, range(regimes), range(regimes), count:] = 1
+    both[0, :, :, :count], both[1, :, :, :count] = steps, steps[:, :, ::-1].swapaxes(0, 1)
+    both = np.ascontiguousarray(both.reshape(2, regimes, regimes, stretches, length, models).transpose(4, 1, 2, 3, 0, 5))
+    whole = both[0]
+    for i in range(1, length):
+        whole = (whole[:, :, None] * both[i]).sum(axis=1)
+        if i % SCALED_STEPS == 0:
+            whole /= whole.max(axis=(0, 1))
+    whole /= whole.max(axis=(0, 1))
+    at = np.empty((stretches, regimes, 2, models))
+    at[0, :, 0], at[0, :, 1] = first, 1
+    for i in range(1, stretches):
+        at[i] = _shares((at[i - 1][:, None] * whole[:, :, i - 1]).sum(axis=0))
+    now, reached = at.swapaxes(0, 1), np.empty((length, regimes, stretches, 2, models))
+    for i in range(length):
+        now = np.sum(now[:, None] * both[i], axis=0, out=reached[i])
+        if i % SCALED_STEPS == 0:
+            now /= now.sum(axis=0)
+    reached = _shares(reached.transpose(1, 2, 0, 3, 4).reshape(regimes, -1, 2, models)[:, :count])
+    ends = np.stack([first, np.ones_like(first)], axis=1)[:, None]
+    forward, backward = np.moveaxis(np.concatenate([ends, reached], axis=1), 2, 0)
+    return forward, backward[:, ::-1]
+
+
+def expect(returns: np.ndarray, model: Regimes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Log-likelihoods, chances of each regime at each return, expected moves, and the chances at the last return.
+
+    Chances are scaled every few returns, so long histories do not underflow.  That is exact as long as every move
+    has some chance; models that rule one out are worked through in logarithms.
+    """
+    means, variances = model.means[:, None], model.variances[:, None]
+    fits = -0.5 * (np.log(2 * np.pi * variances) + (returns[:, None] - means) ** 2 / variances)
+    most = fits.max(axis=0)
+    fits = np.exp(fits - most)
+    first, steps = model.start * fits[:, 0], model.moves[:, :, None] * fits[None, :, 1:]
+    if len(returns) < 2 or min(model.moves.min(), first.sum(axis=0).min()) < LEAST_MOVE:
+        return _expect_in_logs(returns, model)
+    forward, backward = _directions(_shares(first), steps)
+    moved = forward[:, None, :-1] * steps
+    total = np.log(first.sum(axis=0)) + np.log(moved.sum(axis=(0, 1))).sum(axis=0) + most.sum(axis=0)
+    moved *= backward[None, :, 1:]
+    chances = _shares(forward * backward)
+    return total, chances, (moved / moved.sum(axis=(0, 1))).sum(axis=2), chances[:, -1]
+
+
 def improve(returns: np.ndarray, chances: np.ndarray, moved: np.ndarray, least: float) -> Regimes:
     """The likeliest models given the chances of each regime; no regime's variance falls below ``least``."""
     weight = np.maximum(chances.sum(axis=1), 1e-300)
