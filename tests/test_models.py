@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.models import next_price, regimes, runs, volatility
+from tidemark.models import next_price, regimes, runs, series, volatility
 from tidemark.session import let_workers_import
 from tidemark.tables import read_table
 
@@ -86,6 +86,12 @@ def test_scaled_prices_change_only_prices(spark):
                 assert got["B"][name] == (pytest.approx(4 * value) if name in scaled else value if name in ("returns", "last_time") else pytest.approx(value, rel=1e-3, abs=1e-5))
 
 
+def test_fits_of_short_series_are_spread_over_tasks(spark):
+    feed = _feed(spark, {f"S{i}": [1.0, 2.0, 3.0] for i in range(12)})
+    rows = series.per_symbol(series.closes(feed), lambda times, values: [{"n": len(values)}], "n long").withColumn("task", F.spark_partition_id()).collect()
+    assert [r.n for r in rows] == [3] * 12 and len({r.task for r in rows}) > 2
+
+
 def test_price_forecast_reaches_the_least_objective():
     """The dual problem's coordinate steps bound the objective from below."""
     draw = np.random.default_rng(4)
