@@ -75,3 +75,17 @@ def test_hedge_peers_match_plain_python(spark, request, folder, block):
     got = risk.hedge_peers(bars.daily_prices(read_table(spark, base, "bar_feed")), block_symbols=block)
     assert {(r.Symbol, r.peer): tuple(r)[2:] for r in got.collect()} == want
     assert model_runs.job_hedge_peers(spark, base).count() == len(want)
+
+
+@pytest.mark.parametrize("block", [512, 4])
+def test_equally_strong_peers_go_by_text_and_unusable_prices_are_left_out(spark, block):
+    let_workers_import(spark)
+    day = lambda k: dt.date(2025, 1, 1) + dt.timedelta(days=k)
+    price = lambda k: 100.0 + (k * 7) % 11
+    rows = [(day(k), f"S{s:02d}", price(k) * (s + 1)) for s in range(14) for k in range(30)]
+    rows += [(day(40), "S00", None), (day(41), "S00", float("nan")), (day(42), "S00", -1.0)]
+    rows += [(day(k), "FLAT", 5.0) for k in range(30)] + [(day(k), "SHORT", price(k)) for k in range(20)]
+    got = risk.hedge_peers(spark.createDataFrame(rows, "Date date, Symbol string, AdjClose double"), block_symbols=block).collect()
+    names = [f"S{s:02d}" for s in range(14)]
+    assert {(r.Symbol, r.place): r.peer for r in got} == {(a, k): b for a in names for k, b in enumerate([b for b in names if b != a][:10], 1)}
+    assert {r.days for r in got} == {29} and all(r.correlation == pytest.approx(1) and r.hedge_ratio == pytest.approx(1) for r in got)
