@@ -8,8 +8,9 @@ import time
 
 from pyspark.sql import functions as F
 
-from tidemark.streaming import (LANDED_SCHEMAS, incremental_bars_stream, quote_snapshot_stream,
-                                read_stream_bars, read_stream_snapshot, run_available_now)
+from tidemark.sinks import archive as archive_sink, read_archive
+from tidemark.streaming import (LANDED_SCHEMAS, archive as archive_stream, incremental_bars_stream, news_archive_stream,
+                                quote_snapshot_stream, read_stream_bars, read_stream_snapshot, run_available_now)
 from tidemark.streaming.bars import MARK_SCHEMA, RECENT_SCHEMA, new_bars_in_batch
 
 D = dt.datetime
@@ -101,3 +102,26 @@ def test_snapshot_stream_keeps_only_the_newest_round(spark, workdir):
     rows = read_stream_snapshot(spark, target).collect()
     assert [(r.Symbol, r.last, r.timestamp) for r in rows] == [("AAA", 4.0, "2025/03/07-11:00:00")]
     assert read_stream_snapshot(spark, target).where(F.col("Symbol") == "BBB").count() == 0
+
+
+def test_news_stream_stores_items_once_and_looks_stored_keys_up_once_a_batch(spark, workdir, monkeypatch):
+    landing, archive, ckpt = (os.path.join(workdir, n) for n in ("landing", "archive", "ckpt"))
+    pages = spark.createDataFrame([("http://a", D(2025, 3, 3), "<article><p>Made-up text.</p></article>")], "url string, fetched_at timestamp, html string")
+    lookups, keys = [], archive_sink.archived_keys
+
+    def counted(*given):
+        lookups.append(given)
+        return keys(*given)
+
+    monkeypatch.setattr(archive_sink, "archived_keys", counted)
+    monkeypatch.setattr(archive_stream, "archived_keys", counted)
+    item = lambda uuid, title, link=None: (uuid, title, link, None, None, None)
+    polls = [[item("a", "first", "http://a"), item("a", "again"), item("b", None)],
+             [item("a", "late", "http://a"), item("c", "new", "http://none")],
+             [item("b", "late"), item("c", "late")]]
+    for i, items in enumerate(polls):  # one restart per file; the last has nothing new
+        _land(spark, [("AAA", dt.date(2025, 3, 3), D(2025, 3, 3, 10 + i), items)], LANDED_SCHEMAS["news_feed"], landing, f"f{i}", time.time() - 3600 + i)
+        run_available_now(news_archive_stream(spark, landing, pages, archive, "src", ckpt, 1))
+    stored = read_archive(spark, archive).select(F.from_json("document", "id string, title string, full_text string").alias("d")).select("d.*")
+    assert sorted((r.id, r.title, r.full_text) for r in stored.collect()) == [("a", "first", "Made-up text."), ("b", None, ""), ("c", "new", "")]
+    assert len(lookups) == len(polls)

@@ -81,31 +81,39 @@ def document_rows(docs: DataFrame, kind: str, source: str, name: str | None = No
         F.lit(kind).alias("kind"), F.lit(source).alias("source"), F.col("run_date"))
 
 
-def json_archive(lines: DataFrame, base: str, overwrite: bool = False) -> DataFrame:
+def _append(new: DataFrame, base: str) -> DataFrame:
+    new = new.checkpoint()
+    new.write.mode("append").option("encoding", "UTF-8").partitionBy(*PARTITIONS).json(base)
+    _add_keys(new, base)
+    return new
+
+
+def json_archive(lines: DataFrame, base: str, overwrite: bool = False, only_new: bool = False) -> DataFrame:
     """Write archive lines; return the lines that were new or replaced.
 
     Without ``overwrite`` keys already stored are skipped (an anti join with
     the key index of the run dates being written) and the rest are
-    appended.  The new lines are checkpointed to the shared checkpoint
-    folder first, so the documents are computed once, the write survives a
-    lost executor without recomputing them, and the returned rows are fixed
-    before the archive changes.  With ``overwrite`` the touched run-date
+    appended.  ``only_new`` says that the caller has left out the keys in
+    ``archived_keys`` already, so they are not looked up again.  The new
+    lines are checkpointed to the shared checkpoint folder first, so the
+    documents are computed once, the write survives a lost executor without
+    recomputing them, and the returned rows are fixed before the archive
+    changes.  With ``overwrite`` the touched run-date
     partitions are rewritten: new documents replace stored ones of the same
     key, other stored documents stay.
     """
     spark = lines.sparkSession
     checkpoint_root(spark)
     fresh = lines.where(F.col("document").isNotNull() & (F.col("document") != "{}"))
+    if only_new and not overwrite:
+        return _append(fresh, base)
     # Only the run dates being written can hold a clashing key.  The list is
     # bounded by the days in one write, and needs only the key columns of the
     # lines, not their documents.
     days = [r[0] for r in lines.select("run_date").distinct().collect()]
     keys = archived_keys(spark, base, days)
     if not overwrite:
-        new = fresh.join(keys.select("path"), "path", "left_anti").checkpoint()
-        new.write.mode("append").option("encoding", "UTF-8").partitionBy(*PARTITIONS).json(base)
-        _add_keys(new, base)
-        return new
+        return _append(fresh.join(keys.select("path"), "path", "left_anti"), base)
     fresh = fresh.checkpoint()
     touched = fresh.select(*PARTITIONS).distinct()
     kept = (read_archive(spark, base).where(F.col("run_date").isin(days)).join(touched, list(PARTITIONS), "left_semi")

@@ -26,7 +26,7 @@ def news_archive_stream(spark: SparkSession, landing: str, pages: DataFrame, arc
     def store(batch: DataFrame, batch_id: int) -> None:
         days = [row.run_date for row in batch.select("run_date").distinct().collect()]
         rows = news.news_archive_rows(None, batch, pages, archived_keys(spark, archive, days), source, ticker_filter=False)
-        json_archive(document_rows(rows, "news", source, name_col="id"), archive)
+        json_archive(document_rows(rows, "news", source, name_col="id"), archive, only_new=True)
 
     stream = landed_stream(spark, "news_feed", landing, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
