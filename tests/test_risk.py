@@ -73,6 +73,7 @@ def test_hedge_peers_match_plain_python(spark, request, folder, block):
                 found.append((-round(abs(np.corrcoef(x, y)[0, 1]), 12), b, np.corrcoef(x, y)[0, 1], len(days), np.cov(x, y)[0, 1] / y.var(ddof=1)))
         want |= {(a, b): (k, pytest.approx(c), n, pytest.approx(ratio)) for k, (_, b, c, n, ratio) in enumerate(sorted(found)[:10], 1)}
     got = risk.hedge_peers(bars.daily_prices(read_table(spark, base, "bar_feed")), block_symbols=block)
+    assert "FileScan" not in got._jdf.queryExecution().toString()  # the bars were read once, before the blocks were dealt
     assert {(r.Symbol, r.peer): tuple(r)[2:] for r in got.collect()} == want
     assert model_runs.job_hedge_peers(spark, base).count() == len(want)
 
